@@ -1,11 +1,13 @@
-"""Task-side enrichment scores of one ranking's sets under its permutations.
+"""Task-side enrichment scores of one ranking's sets under a block of its
+permutations.
 
-Used by ``significance.null_scores_grouped``: Spark computes every
-permutation (as the original positions in hash order) and co-partitions it
-with the ranking's tested members; this helper folds the scores of all sets
-of one ranking for each permutation with NumPy.  Sets are processed in
-size buckets as padded matrices, so the running sums are plain sequential
-``cumsum`` along each set's row and equal the JVM fold's arithmetic.
+Used by ``significance.null_scores_grouped``: Spark computes each
+permutation (the original positions in hash order, JVM-side) and
+co-groups one block of permutations with the ranking's tested sets; this
+helper folds the scores of all those sets for each permutation of the block
+with NumPy.  Sets are processed in size buckets as padded matrices, so the
+running sums are plain sequential ``cumsum`` along each set's row and equal
+the JVM fold's arithmetic.
 """
 
 from __future__ import annotations
@@ -23,22 +25,23 @@ def _empty() -> pd.DataFrame:
 
 
 def _bucket_layout(sizes: np.ndarray):
-    """Group set indices by power-of-two size bucket."""
+    """Set indices grouped by power-of-two size bucket."""
     buckets = np.floor(np.log2(np.maximum(sizes, 1))).astype(int)
-    return {b: np.nonzero(buckets == b)[0] for b in np.unique(buckets)}
+    return [np.nonzero(buckets == b)[0] for b in np.unique(buckets)]
 
 
-def null_scores_of_ranking(members: pd.DataFrame, perms: pd.DataFrame) -> pd.DataFrame:
-    """ES of every set in ``members`` under every permutation in ``perms``.
+def null_scores_of_block(sets: pd.DataFrame, perms: pd.DataFrame) -> pd.DataFrame:
+    """ES of every set in ``sets`` under every permutation in ``perms``.
 
-    ``members``: one ranking's tested member rows (``rid, lid, sid, pos,
-    set_size, n_genes``).  ``perms``: one row per permutation with ``order``
-    (original positions in permuted order) and one row with ``scores``
-    (the ranking's scores by position).
+    ``sets``: one ranking's tested sets (``rid, lid, sid, positions``, the
+    members' original 1-based positions).  ``perms``: one row per
+    permutation with ``order`` (original positions in permuted order) and
+    one row (``order`` null) with ``scores``, the ranking's scores by
+    position.
     """
-    if members.empty or perms.empty:
+    if sets.empty or perms.empty:
         return _empty()
-    rid = int(members["rid"].iat[0])
+    rid = int(sets["rid"].iat[0])
     score_rows = perms[perms["order"].isna()]
     perm_rows = perms[perms["order"].notna()].sort_values("perm")
     if score_rows.empty or perm_rows.empty:
@@ -47,19 +50,19 @@ def null_scores_of_ranking(members: pd.DataFrame, perms: pd.DataFrame) -> pd.Dat
     n = scores.shape[0]
     w_ext = np.append(np.abs(scores), 0.0)
 
-    m = members.sort_values(["lid", "sid", "pos"], kind="stable")
-    sets = m.groupby(["lid", "sid"], sort=True)
-    keys = sets.size().reset_index(name="k")
-    k = keys["k"].to_numpy()
-    pos_lists = [g.to_numpy(dtype=np.int64) for _, g in sets["pos"]]
-
+    pos_lists = [np.asarray(p, dtype=np.int64) for p in sets["positions"]]
+    k = np.fromiter((p.size for p in pos_lists), dtype=np.int64, count=len(pos_lists))
     layouts = []
-    for _, idx in _bucket_layout(k).items():
+    for idx in _bucket_layout(k):
         kmax = int(k[idx].max())
+        # Padding points at the extra zero-weight slot n + 1.
         mat = np.zeros((idx.size, kmax), dtype=np.int64)
         for row, s in enumerate(idx):
             mat[row, :k[s]] = pos_lists[s]
-        layouts.append((idx, mat, kmax))
+        kk = k[idx]
+        j = np.arange(1, kmax + 1, dtype=np.int64)
+        layouts.append((idx, mat, kk, j, j[None, :] > kk[:, None],
+                        (n - kk).astype(np.float64)[:, None]))
 
     n_sets = k.shape[0]
     perm_ids = perm_rows["perm"].to_numpy(dtype=np.int32)
@@ -70,18 +73,15 @@ def null_scores_of_ranking(members: pd.DataFrame, perms: pd.DataFrame) -> pd.Dat
         for p_i, order in enumerate(perm_rows["order"]):
             order = np.asarray(order, dtype=np.int64)
             newpos[order] = np.arange(1, n + 1, dtype=np.int64)
-            for idx, mat, kmax in layouts:
-                kk = k[idx]
+            for idx, mat, kk, j, pad, n_miss in layouts:
                 ppos = np.sort(newpos[mat], axis=1)
                 w = w_ext[ppos - 1]
                 c = np.cumsum(w, axis=1)
-                c_prev = np.concatenate([np.zeros((idx.size, 1)), c[:, :-1]], axis=1)
                 total = c[np.arange(idx.size), kk - 1]
-                j = np.arange(1, kmax + 1, dtype=np.int64)
-                miss = (ppos - j).astype(np.float64) / (n - kk).astype(np.float64)[:, None]
+                miss = (ppos - j).astype(np.float64) / n_miss
                 hi = c / total[:, None] - miss
+                c_prev = np.concatenate([np.zeros((idx.size, 1)), c[:, :-1]], axis=1)
                 lo = c_prev / total[:, None] - miss
-                pad = j[None, :] > kk[:, None]
                 hi[pad] = -np.inf
                 lo[pad] = np.inf
                 mx = hi.max(axis=1)
@@ -92,8 +92,8 @@ def null_scores_of_ranking(members: pd.DataFrame, perms: pd.DataFrame) -> pd.Dat
 
     return pd.DataFrame({
         "rid": np.int64(rid),
-        "lid": np.tile(keys["lid"].to_numpy(dtype=np.int64), perm_ids.size),
-        "sid": np.tile(keys["sid"].to_numpy(dtype=np.int64), perm_ids.size),
+        "lid": np.tile(sets["lid"].to_numpy(dtype=np.int64), perm_ids.size),
+        "sid": np.tile(sets["sid"].to_numpy(dtype=np.int64), perm_ids.size),
         "perm": np.repeat(perm_ids, n_sets),
         "es": es_out.reshape(-1),
     })

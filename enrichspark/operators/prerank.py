@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,14 +13,16 @@ from enrichspark.operators.scoring import observed_scores
 from enrichspark.operators.sets import (
     MAX_SIZE,
     MIN_SIZE,
+    RANKING_KEY,
     RUN_IDS,
     SET_IDS,
+    hit_rows,
     indexed_members,
     indexed_ranking,
-    match_hits,
     ranking_index,
+    set_hits,
     set_index,
-    tested_hits,
+    tested_sets,
     with_names,
 )
 from enrichspark.operators.significance import (
@@ -62,50 +65,90 @@ class Prerank:
     """
 
     def __init__(self, ranking: DataFrame, sets: DataFrame,
-                 params: PrerankParams | None = None):
+                 params: PrerankParams | None = None, key=RANKING_KEY,
+                 runs: DataFrame | None = None):
         self.params = params or PrerankParams()
         self.sets = sets
+        self.key = list(key)
         self.named_ranking = cut_lineage(ranking)
-        self.keys = ranking_index(self.named_ranking)
-        self.ranking = indexed_ranking(self.named_ranking, self.keys)
+        self.keys = ranking_index(self.named_ranking, self.key)
+        self.ranking = indexed_ranking(self.named_ranking, self.keys, self.key)
         self.index = set_index(sets)
         self.members = indexed_members(sets, self.index)
+        self.runs = None if runs is None else self._run_ids(runs)
         self._hits = None
+        self._observed = None
+        self._nulls = None
         self._nes = None
 
+    def _run_ids(self, runs: DataFrame) -> DataFrame:
+        """``rid, lid`` of the requested runs (ranking key plus ``library``)."""
+        libs = self.index.select("library", "lid").distinct()
+        return (
+            runs.select(*self.key, "library").distinct()
+            .join(self.keys, self.key).join(libs, "library")
+            .select("rid", "lid")
+        )
+
     def named(self, df: DataFrame) -> DataFrame:
         """``df`` with ids replaced by sample, cluster, library and term."""
         return with_names(df, self.keys, self.index)
 
     @property
-    def hits(self) -> DataFrame:
-        """All matched member rows, with set_size (no size filter)."""
+    def sets_hit(self) -> DataFrame:
+        """Every run's matched sets, one row each with its hits array (no
+        size filter), materialised once: all later stages read it."""
         if self._hits is None:
-            self._hits = match_hits(self.ranking, self.members)
+            hits = set_hits(self.ranking, self.members)
+            if self.runs is not None:
+                hits = hits.join(self.runs, RUN_IDS, "left_semi")
+            self._hits = cut_lineage(hits)
         return self._hits
 
+    @property
+    def tested_sets(self) -> DataFrame:
+        """Matched sets within the size bounds."""
+        return tested_sets(self.sets_hit, self.params.min_size, self.params.max_size)
+
+    @property
+    def hits(self) -> DataFrame:
+        """All matched member rows, with set_size (no size filter)."""
+        return hit_rows(self.sets_hit)
+
     @property
     def tested(self) -> DataFrame:
-        return tested_hits(self.hits, self.params.min_size, self.params.max_size)
+        """Member rows of the tested sets."""
+        return hit_rows(self.tested_sets)
 
     def observed(self) -> DataFrame:
-        return observed_scores(self.tested)
+        """ES, peak and leading edge of every tested set, materialised once:
+        the statistics and the result rows all read it."""
+        if self._observed is None:
+            self._observed = cut_lineage(observed_scores(self.tested_sets))
+        return self._observed
 
     def nulls(self) -> DataFrame:
-        p = self.params
-        method = null_scores_grouped if p.null_method == "grouped" else null_scores
-        return method(self.tested, self.ranking, p.n_perm, p.seed)
+        """Null ES of every tested set and permutation, materialised once:
+        it holds the permutation work, and the statistics read it twice."""
+        if self._nulls is None:
+            p = self.params
+            method = null_scores_grouped if p.null_method == "grouped" else null_scores
+            self._nulls = cut_lineage(
+                method(self.tested_sets, self.ranking, p.n_perm, p.seed))
+        return self._nulls
 
     def nes(self) -> DataFrame:
-        """Observed and null NES (plus observed nominal p), checkpointed once:
-        three statistics read it, and it holds the permutation work."""
+        """Observed and null NES (plus observed nominal p).  It is cached:
+        three statistics read it, and a lost block is rebuilt from the
+        materialised nulls, not from the permutations."""
         if self._nes is None:
-            self._nes = cut_lineage(normalized_scores(self.observed(), self.nulls()))
+            self._nes = normalized_scores(self.observed(), self.nulls()).persist(
+                StorageLevel.MEMORY_AND_DISK)
         return self._nes
 
     def tested_per_run(self) -> DataFrame:
         """``sample, cluster, library, n_tested`` for runs with a tested set."""
-        per_run = self.tested.groupBy(*RUN_IDS).agg(F.countDistinct("sid").alias("n_tested"))
+        per_run = self.tested_sets.groupBy(*RUN_IDS).agg(F.count(F.lit(1)).alias("n_tested"))
         return self.named(per_run)
 
     def results(self) -> DataFrame:
@@ -117,12 +160,18 @@ class Prerank:
             .join(fdr_qvalues(nes), SET_IDS, "left")
             .join(fwer_pvalues(nes), SET_IDS, "left")
         )
-        return order_report(self.named(joined)).select(*RESULT_COLUMNS)
+        ordered = order_report(self.named(joined), self.key)
+        return ordered.select(*_result_columns(self.key))
+
+
+def _result_columns(key) -> list[str]:
+    extra = [k for k in key if k not in RESULT_COLUMNS]
+    return extra + RESULT_COLUMNS
 
 
-def order_report(results: DataFrame) -> DataFrame:
+def order_report(results: DataFrame, key=RANKING_KEY) -> DataFrame:
     """``report_rank``: 1.. by |nes| descending, null last, then term."""
-    w = Window.partitionBy("sample", "cluster", "library").orderBy(
+    w = Window.partitionBy(*key, "library").orderBy(
         F.abs("nes").desc_nulls_last(), F.col("term"))
     return results.withColumn("report_rank", F.row_number().over(w))
 

@@ -71,22 +71,15 @@ def es_fold(hits: Column, k: Column, n: Column, total: Column) -> Column:
     return F.when(valid, folded)
 
 
-def observed_scores(tested: DataFrame) -> DataFrame:
+def observed_scores(sets: DataFrame) -> DataFrame:
     """ES, peak and leading edge of every run and tested set.
 
-    ``tested``: ``rid, lid, sid, gene, pos, score, n_genes, set_size``.
-    Returns ``rid, lid, sid, es, peak_pos, set_size, n_genes, lead_genes,
-    lead_size, gene_frac``.
+    ``sets``: one row per tested set with its sorted ``hits`` array (see
+    ``sets.set_hits``).  Returns ``rid, lid, sid, es, peak_pos, set_size,
+    n_genes, lead_genes, lead_size, gene_frac``.  No shuffle: the fold runs
+    on each set's row.
     """
-    grouped = tested.groupBy("rid", "lid", "sid").agg(
-        F.sort_array(F.collect_list(F.struct(
-            F.col("pos").cast("int").alias("pos"),
-            F.abs("score").alias("w"),
-            F.col("gene").alias("gene"),
-        ))).alias("hits"),
-        F.first("set_size").alias("set_size"),
-        F.first("n_genes").alias("n_genes"),
-    )
+    grouped = sets.select("rid", "lid", "sid", "hits", "set_size", "n_genes")
     k = F.col("set_size")
     n = F.col("n_genes")
     scored = (

@@ -24,6 +24,8 @@ from enrichspark.session import cut_lineage
 from enrichspark.sources.gmt import gmt_members
 
 RUN_KEY = ["sample", "cluster", "library"]
+#: Columns that name one ranking by default.
+RANKING_KEY = ("sample", "cluster")
 #: Compact run and run-set keys of the heavy stages.
 RUN_IDS = ["rid", "lid"]
 SET_IDS = ["rid", "lid", "sid"]
@@ -46,9 +48,9 @@ def set_index(sets: DataFrame) -> DataFrame:
     return cut_lineage(index.withColumn("sid", F.monotonically_increasing_id()))
 
 
-def ranking_index(ranking: DataFrame) -> DataFrame:
-    """``sample, cluster, rid``: a stable integer id per ranking."""
-    keys = ranking.select("sample", "cluster").distinct()
+def ranking_index(ranking: DataFrame, key=RANKING_KEY) -> DataFrame:
+    """The ranking key columns and ``rid``, a stable integer id per ranking."""
+    keys = ranking.select(*key).distinct()
     return cut_lineage(keys.withColumn("rid", F.monotonically_increasing_id()))
 
 
@@ -64,11 +66,17 @@ def ranking_partitions(spark, n_rankings: int) -> int:
     return max(1, min(n_rankings, 4 * cores))
 
 
-def indexed_ranking(ranking: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rid, gene, pos, score, n_genes``, hash-partitioned by ``rid``."""
-    n = ranking_partitions(ranking.sparkSession, keys.count())
+def indexed_ranking(ranking: DataFrame, keys: DataFrame, key=RANKING_KEY) -> DataFrame:
+    """``rid, gene, pos, score, n_genes``, hash-partitioned by ``rid``.
+
+    ``keys`` has one row per ranking; it is broadcast only after its counted
+    size is checked (see ``broadcast_if_small``).
+    """
+    n_rankings = keys.count()
+    n = ranking_partitions(ranking.sparkSession, n_rankings)
+    small = F.broadcast(keys) if n_rankings <= BROADCAST_ROWS else keys
     return (
-        ranking.join(F.broadcast(keys), ["sample", "cluster"])
+        ranking.join(small, list(key))
         .select("rid", "gene", F.col("pos").cast("int").alias("pos"), "score", "n_genes")
         .repartition(n, "rid")
     )
@@ -93,22 +101,39 @@ def run_grid(ranking: DataFrame, sets: DataFrame) -> DataFrame:
     return rankings.crossJoin(F.broadcast(libraries)).select(*RUN_KEY)
 
 
-def match_hits(ranking: DataFrame, members: DataFrame) -> DataFrame:
-    """Matched member rows of every run and set.
+def set_hits(ranking: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per run and matched set, its hits as one sorted array.
 
-    ``ranking`` is an ``indexed_ranking``.  Columns: ``rid, lid, sid, gene,
-    pos, score, n_genes, set_size``.  The member join is a broadcast hash
-    join, so the rows keep the ranking's ``rid`` partitioning and the size
-    count and its join back need no further shuffle.
+    ``ranking`` is an ``indexed_ranking``.  Columns: ``rid, lid, sid,
+    n_genes, set_size`` and ``hits``, an array of ``struct(pos, w, gene,
+    score)`` in position order, ``w = |score|``.  The member join is a
+    broadcast hash join (after a size check), so the hit rows keep the
+    ranking's ``rid`` partitioning and the per-set grouping needs no further
+    shuffle.  A group is one set of one run: at most the set's size.
     """
-    hits = ranking.join(broadcast_if_small(members), "gene")
-    sizes = hits.groupBy(*SET_IDS).agg(F.count(F.lit(1)).cast("int").alias("set_size"))
-    return hits.join(sizes, SET_IDS)
+    joined = ranking.join(broadcast_if_small(members), "gene")
+    return (
+        joined.groupBy(*SET_IDS).agg(
+            F.sort_array(F.collect_list(F.struct(
+                F.col("pos").cast("int").alias("pos"), F.abs("score").alias("w"),
+                F.col("gene").alias("gene"), F.col("score").alias("score"),
+            ))).alias("hits"),
+            F.first("n_genes").alias("n_genes"),
+        )
+        .withColumn("set_size", F.size("hits").cast("int"))
+    )
+
+
+def tested_sets(sets: DataFrame, min_size: int = MIN_SIZE, max_size: int = MAX_SIZE) -> DataFrame:
+    """Sets whose matched size lies within the bounds, inclusive."""
+    return sets.filter(F.col("set_size").between(min_size, max_size))
 
 
-def tested_hits(hits: DataFrame, min_size: int = MIN_SIZE, max_size: int = MAX_SIZE) -> DataFrame:
-    """Rows of sets whose matched size lies within the bounds, inclusive."""
-    return hits.filter(F.col("set_size").between(min_size, max_size))
+def hit_rows(sets: DataFrame) -> DataFrame:
+    """One row per matched member: ``rid, lid, sid, gene, pos, score,
+    n_genes, set_size``."""
+    return sets.select(*SET_IDS, "n_genes", "set_size", F.inline("hits")).select(
+        *SET_IDS, "gene", "pos", "score", "n_genes", "set_size")
 
 
 def with_names(df: DataFrame, keys: DataFrame, index: DataFrame) -> DataFrame:

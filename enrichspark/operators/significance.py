@@ -61,14 +61,16 @@ def permuted_positions(ranking: DataFrame, n_perm: int = N_PERM,
 
 def null_scores(tested: DataFrame, ranking: DataFrame, n_perm: int = N_PERM,
                 seed: int = DEFAULT_SEED) -> DataFrame:
-    """ES of every tested set under every permutation.
+    """ES of every tested set under every permutation, with joins and
+    aggregates only (slower than ``null_scores_grouped``; kept to check it).
 
-    ``tested``: tested hits (``rid, lid, sid, gene, set_size, n_genes``);
+    ``tested``: one row per tested set with its ``hits`` array;
     ``ranking``: an indexed ranking.  Returns ``rid, lid, sid, perm, es``.
     """
     used = ranking.join(tested.select("rid").distinct(), "rid", "left_semi")
     moved = permuted_positions(used, n_perm, seed)
-    members = tested.select("rid", "lid", "sid", "gene", "set_size", "n_genes")
+    members = tested.select("rid", "lid", "sid", "set_size", "n_genes",
+                            F.explode(F.transform("hits", lambda h: h["gene"])).alias("gene"))
     hits = members.join(moved, ["rid", "gene"])
     grouped = hits.groupBy(*RUN_SET, "perm").agg(
         F.sort_array(F.collect_list(F.struct(
@@ -85,21 +87,28 @@ def null_scores(tested: DataFrame, ranking: DataFrame, n_perm: int = N_PERM,
     )
 
 
+#: Permutations folded per grouped task.
+PERM_BLOCK = 10
+
+
 def permutation_orders(ranking: DataFrame, n_perm: int = N_PERM,
-                       seed: int = DEFAULT_SEED) -> DataFrame:
-    """Per (ranking, perm) the original positions in permuted order, plus one
-    row per ranking (``perm`` 0, ``order`` null) with its scores by position.
+                       seed: int = DEFAULT_SEED, block: int = PERM_BLOCK) -> DataFrame:
+    """Per (ranking, perm) the original positions in permuted order, keyed
+    by ``rid`` and permutation block ``blk``; plus, for every block, one row
+    (``order`` null) with the ranking's scores by position.
 
-    Grouping by ``rid`` leaves the result hash-partitioned on it, so it
-    co-partitions with hits built from a ranking partitioned the same way.
+    Each permutation is built once, JVM-side: the ranking's genes sorted by
+    md5('<seed>|<perm>|<gene>') then gene.
     """
     arrays = ranking.groupBy("rid").agg(
         F.sort_array(F.collect_list(F.struct(
             F.col("pos").cast("int").alias("pos"), F.col("gene"), F.col("score")
         ))).alias("entries")
     )
+    n_blocks = (n_perm + block - 1) // block
     scores = arrays.select(
-        "rid", F.lit(0).alias("perm"),
+        "rid", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("blk"),
+        F.lit(0).alias("perm"),
         F.lit(None).cast("array<int>").alias("order"),
         F.transform("entries", lambda e: e["score"]).alias("scores"),
     )
@@ -115,35 +124,43 @@ def permutation_orders(ranking: DataFrame, n_perm: int = N_PERM,
         )),
         lambda x: x["pos"],
     )
-    perms = per_perm.select("rid", "perm", order.alias("order"),
-                            F.lit(None).cast("array<double>").alias("scores"))
+    perms = per_perm.select(
+        "rid", F.floor((F.col("perm") - 1) / F.lit(block)).cast("int").alias("blk"),
+        "perm", order.alias("order"), F.lit(None).cast("array<double>").alias("scores"))
     return perms.unionByName(scores)
 
 
 def null_scores_grouped(tested: DataFrame, ranking: DataFrame, n_perm: int = N_PERM,
-                        seed: int = DEFAULT_SEED) -> DataFrame:
-    """The same null scores as ``null_scores``, folded per ranking in tasks.
-
-    Each ranking's tested members meet its permutation orders in one
-    co-grouped task; the member rows keep the ``rid`` partitioning
-    they were built with, so only the compact permutation arrays move.
-    A group is one ranking: bounded by the genome and the libraries, never
-    by the number of samples.
+                        seed: int = DEFAULT_SEED, block: int = PERM_BLOCK) -> DataFrame:
+    """The same null scores as ``null_scores``, folded in grouped tasks.
+
+    ``tested``: one row per tested set with its sorted ``hits`` array.
+
+    Each task gets one ranking's tested sets (one row per set holding its
+    members' positions) and one block of that ranking's permutations.  A
+    task's work is bounded by one ranking's matched members (the genome and
+    the libraries) times ``block`` permutations, never by the number of
+    samples, and a ranking's permutations spread over ceil(n_perm / block)
+    tasks.
     """
     from enrichspark.operators import null_kernel
-    from enrichspark.operators.null_kernel import OUTPUT_SCHEMA, null_scores_of_ranking
+    from enrichspark.operators.null_kernel import OUTPUT_SCHEMA, null_scores_of_block
     from enrichspark.session import ship_by_value
 
     ship_by_value(null_kernel)
 
-    members = tested.select("rid", "lid", "sid", "pos", "set_size", "n_genes")
+    n_blocks = (n_perm + block - 1) // block
+    sets = tested.select(
+        "rid", "lid", "sid", F.transform("hits", lambda h: h["pos"]).alias("positions"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("blk"))
     used = ranking.join(tested.select("rid").distinct(), "rid", "left_semi")
-    # Both sides descend from the ranking; a distinct key name keeps the
+    # Both sides descend from the ranking; distinct key names keep the
     # co-group's two inputs apart for the analyser.
-    orders = permutation_orders(used, n_perm, seed).withColumnRenamed("rid", "perm_rid")
-    out = members.groupBy("rid").cogroup(
-        orders.groupBy("perm_rid")
-    ).applyInPandas(null_scores_of_ranking, OUTPUT_SCHEMA)
+    orders = (permutation_orders(used, n_perm, seed, block)
+              .withColumnRenamed("rid", "o_rid").withColumnRenamed("blk", "o_blk"))
+    out = sets.groupBy("rid", "blk").cogroup(
+        orders.groupBy("o_rid", "o_blk")
+    ).applyInPandas(null_scores_of_block, OUTPUT_SCHEMA)
     return out.withColumn("es", F.when(~F.isnan("es"), F.col("es")))
 
 

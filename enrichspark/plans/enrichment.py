@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichspark.functions import terms as term_fns
+from enrichspark.operators import reports as report_ops
 from enrichspark.operators import scoring, sets as set_ops
-from enrichspark.operators.prerank import Prerank
+from enrichspark.operators.prerank import RESULT_COLUMNS, Prerank
 from enrichspark.plans.ingest import build_rankings
-from enrichspark.session import read_table
-from enrichspark.sources import gmt
+from enrichspark.session import read_table, scratch_path
+from enrichspark.sources import files, gmt
+from enrichspark.sources import reports as report_src
 
 RUN_KEY = ["sample", "cluster", "library"]
+#: Schema of the written results table (partition columns last).
+RESULTS_SCHEMA = (
+    "cluster int, term string, es double, nes double, pval double, fdr double, "
+    "fwer double, lead_size int, set_size int, gene_frac double, "
+    "lead_genes array<string>, report_rank int, sample string, library string"
+)
 HIT_COLUMNS = ["sample", "cluster", "library", "term", "gene", "pos", "score", "n_genes",
                "set_size"]
 
@@ -79,17 +87,6 @@ def unmatched_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return set_ops.unmatched_members(members, build_rankings(spark, tables_dir))
 
 
-def write_gmt_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tested sets of every run as library rows: matched members only,
-    empty description."""
-    e = enrichment(spark, tables_dir)
-    tested = e.named(e.tested)
-    return tested.groupBy(*RUN_KEY, "term").agg(
-        F.lit("").alias("description"),
-        F.sort_array(F.collect_set("gene")).alias("genes"),
-    )
-
-
 def running_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The walk just before and at every hit of every tested set."""
     e = enrichment(spark, tables_dir)
@@ -159,3 +156,83 @@ def order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prerank(spark, tables_dir).select(*RUN_KEY, "term", "report_rank")
 
 
+
+def _ranking_files(ranking: DataFrame, root: str) -> DataFrame:
+    """Writes the ranking files and returns the lines read back from them."""
+    files.write_rnk(ranking, root)
+    return files.read_written_rnk(ranking.sparkSession, root)
+
+
+def write_rnk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranking files of every sample and cluster, read back as written:
+    ``sample, cluster, line_no, gene, score`` with ``line_no = pos``."""
+    return _ranking_files(build_rankings(spark, tables_dir), scratch_path(spark, "rnk"))
+
+
+def _tested_sets(e: Prerank) -> DataFrame:
+    """``sample, cluster, library, term, genes``: matched members of every
+    tested set, in ranking order."""
+    return e.named(e.tested_sets).select(
+        *RUN_KEY, "term", F.transform("hits", lambda h: h["gene"]).alias("genes"))
+
+
+def write_gmt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Library files of the sets tested in every run (matched members only,
+    empty description), read back as written."""
+    root = scratch_path(spark, "gmt")
+    files.write_gmt(_tested_sets(enrichment(spark, tables_dir)), root)
+    return files.read_written_gmt(spark, root)
+
+
+def missing_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected runs (current rankings x libraries) with no stored report."""
+    grid = run_grid(spark, tables_dir)
+    stored = report_src.read_reports(read_table(spark, tables_dir, "report_rows"))
+    return report_ops.missing_runs(grid, stored)
+
+
+def resume_missing_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored results plus freshly computed results of the runs that have no
+    stored report; stored runs are never recomputed."""
+    stored = report_src.read_reports(read_table(spark, tables_dir, "report_rows"))
+    ranking = build_rankings(spark, tables_dir)
+    sets = libraries(spark, tables_dir)
+    todo = report_ops.missing_runs(set_ops.run_grid(ranking, sets), stored)
+    computed = Prerank(ranking, sets, runs=todo).results()
+    return (
+        stored.select(*RESULT_COLUMNS).withColumn("origin", F.lit("stored"))
+        .unionByName(computed.withColumn("origin", F.lit("computed")))
+    )
+
+
+def enrich_clusters(spark: SparkSession, tables_dir: str,
+                    out_dir: str | None = None) -> DataFrame:
+    """Flagship job: current DE workbooks and libraries to enrichment results
+    for every sample, cluster and library at once, with every side file.
+
+    Under ``out_dir`` (a fresh folder under the checkpoint root when not
+    given) it writes ``rankings/`` (one ranking file per sample and
+    cluster), ``gene_sets/`` (one matched library file per run),
+    ``reports/`` (one report per run), ``summaries/`` (one per sample and
+    library), ``runs_without_results/`` (runs with no tested set) and
+    ``results/`` (the returned rows, as Parquet).  The rows are read back
+    from ``results/``, so later actions reuse the written table instead of
+    recomputing the permutations.
+    """
+    root = (out_dir or scratch_path(spark, "enrich_clusters")).rstrip("/")
+    ranking = build_rankings(spark, tables_dir)
+    sets = libraries(spark, tables_dir)
+    e = Prerank(ranking, sets)
+    files.write_rnk(e.named_ranking, f"{root}/rankings")
+    files.write_gmt(_tested_sets(e), f"{root}/gene_sets")
+    results = e.results()
+    results.write.mode("overwrite").partitionBy("sample", "library").parquet(
+        f"{root}/results")
+    written = spark.read.schema(RESULTS_SCHEMA).parquet(f"{root}/results").select(
+        *RESULT_COLUMNS)
+    files.write_reports(written, f"{root}/reports")
+    files.write_summaries(written, f"{root}/summaries")
+    grid = set_ops.run_grid(e.named_ranking, sets)
+    empty = grid.join(written.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti")
+    empty.write.mode("overwrite").parquet(f"{root}/runs_without_results")
+    return written

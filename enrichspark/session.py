@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC timestamps and adaptive execution, which
@@ -30,7 +31,8 @@ def build_session(master: str | None = None, app: str = "enrichspark",
     ``local[N]``.  The web UI is off: jobs are batch and report through their
     outputs.
     """
-    builder = SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
         if master.startswith("local"):
@@ -80,12 +82,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably so later stages survive lost executors.
 
-    A reliable checkpoint writes the rows to the shared checkpoint folder;
-    a lost executor then costs a re-read, not a recomputation of the
-    permutations that produced them.
+    The rows are cached while a reliable checkpoint writes them to the
+    shared checkpoint folder, so they are computed once; afterwards a lost
+    executor costs a re-read, not a recomputation of whatever produced them
+    (the permutations, say).  The returned DataFrame keeps ``df``'s
+    partitioning.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -93,6 +101,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for streaming one input table.
+
+    A file stream source watches a folder.  A table stored as a folder of
+    Parquet files is watched as is; a table stored as a single file is
+    watched through its parent folder, filtered to that file name.
+    """
+    path = table_path(tables_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isDirectory(hpath):
+        return path, None
+    return tables_dir, f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table by name from ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))

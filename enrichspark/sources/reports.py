@@ -30,7 +30,7 @@ def read_reports(report_rows: DataFrame) -> DataFrame:
     sample, cluster, library = run_folder_parts("file_path")
     tag = F.split("tag_pct", "/")
     pct = F.regexp_extract("gene_pct", r"^\s*([^%]*?)\s*%?\s*$", 1)
-    return report_rows.select(
+    return report_rows.dropDuplicates(["file_path", "row_no"]).select(
         "file_path",
         sample.alias("sample"), cluster.alias("cluster"), library.alias("library"),
         "term", "es", "nes",
