@@ -9,6 +9,7 @@ from enrichspark.functions import terms as term_fns
 from enrichspark.operators import reports as report_ops
 from enrichspark.operators import scoring, sets as set_ops
 from enrichspark.operators.prerank import RESULT_COLUMNS, Prerank
+from enrichspark.plans import ingest
 from enrichspark.plans.ingest import build_rankings
 from enrichspark.session import read_table, scratch_path
 from enrichspark.sources import files, gmt
@@ -236,3 +237,168 @@ def enrich_clusters(spark: SparkSession, tables_dir: str,
     empty = grid.join(written.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti")
     empty.write.mode("overwrite").parquet(f"{root}/runs_without_results")
     return written
+
+
+# Reference SQL (DuckDB, raw tables registered as views under their names)
+# stating what the jobs above return; the tests compare each job with it.
+
+#: Parsed library sets (appended to a WITH clause).
+_GMT_CTES = r"""
+gmt AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT library, line_no, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f,
+           row_number() OVER (PARTITION BY library, line_no) AS rn
+    FROM gmt_lines) WHERE rn = 1
+),
+gmt_fields AS (
+  SELECT library, line_no, unnest(f[3:]) AS gene, generate_subscripts(f[3:], 1) AS i FROM gmt
+),
+gmt_first AS (
+  SELECT library, line_no, gene, min(i) AS i FROM gmt_fields WHERE gene <> ''
+  GROUP BY library, line_no, gene
+),
+parsed AS (
+  SELECT g.library, g.line_no, g.f[1] AS term, coalesce(g.f[2], '') AS description,
+         list(m.gene ORDER BY m.i) AS genes
+  FROM gmt g JOIN gmt_first m USING (library, line_no)
+  GROUP BY g.library, g.line_no, g.f[1], coalesce(g.f[2], '')
+),
+sets AS (
+  SELECT * EXCLUDE (rn, line_no) FROM (
+    SELECT *, row_number() OVER (PARTITION BY library, term ORDER BY line_no DESC) AS rn
+    FROM parsed) WHERE rn = 1
+),
+members AS (
+  SELECT library, term, unnest(genes) AS gene, generate_subscripts(genes, 1)::INT AS idx,
+         len(genes)::INT AS n_members
+  FROM sets
+)"""
+
+READ_GMT_SQL = "WITH" + _GMT_CTES + """
+SELECT library, term, description, genes FROM sets"""
+
+GMT_MEMBERS_SQL = "WITH" + _GMT_CTES + """
+SELECT library, term, gene, idx, n_members FROM members"""
+
+VALIDATE_GMT_SQL = "WITH" + _GMT_CTES + """,
+line_stats AS (
+  SELECT g.library, count(*) AS n_lines,
+         count(*) FILTER (WHERE p.line_no IS NULL) AS n_skipped
+  FROM gmt g LEFT JOIN parsed p USING (library, line_no) GROUP BY g.library
+),
+repeats AS (
+  SELECT library, count(*) FILTER (WHERE n > 1) AS n_repeated
+  FROM (SELECT library, term, count(*) AS n FROM parsed GROUP BY library, term)
+  GROUP BY library
+),
+set_stats AS (
+  SELECT library, count(*) AS n_sets, min(len(genes))::INT AS min_size,
+         max(len(genes))::INT AS max_size
+  FROM sets GROUP BY library
+)
+SELECT l.library, l.n_lines, coalesce(s.n_sets, 0) AS n_sets, l.n_skipped,
+       coalesce(r.n_repeated, 0) AS n_repeated, s.min_size, s.max_size
+FROM line_stats l LEFT JOIN set_stats s USING (library) LEFT JOIN repeats r USING (library)"""
+
+TERM_KEY_SQL = "WITH" + _GMT_CTES + r"""
+SELECT library, term,
+       substr(regexp_replace(term, '[^\p{L}\p{N}_\-]', '_', 'g'), 1, 100) AS term_key,
+       CASE WHEN length(term) <= 100 THEN term
+            ELSE substr(term, 1, 91) || '_' || substr(md5(term), 1, 8) END AS term_key_hashed
+FROM sets"""
+
+#: Rankings and their matched sets (appended to the ingestion SQL's WITH clause).
+_MATCH_CTES = ",\n" + _GMT_CTES + """,
+hits AS (
+  SELECT r.sample, r.cluster, m.library, m.term, r.gene, r.pos, r.score, r.n_genes,
+         count(*) OVER (PARTITION BY r.sample, r.cluster, m.library, m.term)::INT AS set_size
+  FROM ranked r JOIN members m ON m.gene = r.gene
+),
+tested AS (SELECT * FROM hits WHERE set_size BETWEEN 15 AND 500),
+walk AS (
+  SELECT *, row_number() OVER w AS j,
+         sum(abs(score)) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c,
+         sum(abs(score)) OVER (PARTITION BY sample, cluster, library, term) AS total
+  FROM tested
+  WINDOW w AS (PARTITION BY sample, cluster, library, term ORDER BY pos)
+),
+walk_hl AS (
+  SELECT *,
+         CASE WHEN total > 0 AND n_genes > set_size
+              THEN c / total - (pos - j) / (n_genes - set_size) END AS hi,
+         CASE WHEN total > 0 AND n_genes > set_size
+              THEN (c - abs(score)) / total - (pos - j) / (n_genes - set_size) END AS lo
+  FROM walk
+),
+extremes AS (
+  SELECT sample, cluster, library, term, any_value(set_size) AS set_size,
+         any_value(n_genes) AS n_genes, max(hi) AS mx, min(lo) AS mn
+  FROM walk_hl GROUP BY sample, cluster, library, term
+),
+es AS (
+  SELECT e.sample, e.cluster, e.library, e.term, e.set_size, e.n_genes,
+         CASE WHEN e.mx >= -e.mn THEN e.mx ELSE e.mn END AS es,
+         CASE WHEN e.mx >= -e.mn
+              THEN min(w.pos) FILTER (WHERE w.hi = e.mx)
+              ELSE min(w.pos) FILTER (WHERE w.lo = e.mn) END AS peak_pos
+  FROM extremes e JOIN walk_hl w USING (sample, cluster, library, term)
+  GROUP BY e.sample, e.cluster, e.library, e.term, e.set_size, e.n_genes, e.mx, e.mn
+),
+edge AS (
+  SELECT e.sample, e.cluster, e.library, e.term, e.set_size, e.n_genes, e.es, e.peak_pos,
+         CASE WHEN e.es >= 0 THEN list(w.gene ORDER BY w.pos) FILTER (WHERE w.pos <= e.peak_pos)
+              ELSE list(w.gene ORDER BY w.pos DESC) FILTER (WHERE w.pos >= e.peak_pos)
+         END AS lead_genes
+  FROM es e JOIN walk_hl w USING (sample, cluster, library, term)
+  GROUP BY e.sample, e.cluster, e.library, e.term, e.set_size, e.n_genes, e.es, e.peak_pos
+)"""
+
+RUN_GRID_SQL = ingest.CURRENT_ROWS_SQL + ",\n" + _GMT_CTES + """
+SELECT DISTINCT r.sample, r.cluster, s.library
+FROM (SELECT DISTINCT sample, cluster FROM ranked) r, (SELECT DISTINCT library FROM sets) s"""
+
+MATCH_SETS_SQL = ingest.CURRENT_ROWS_SQL + _MATCH_CTES + """
+SELECT sample, cluster, library, term, gene, pos, score, n_genes, set_size FROM hits"""
+
+FILTER_SET_SIZE_SQL = ingest.CURRENT_ROWS_SQL + _MATCH_CTES + """
+SELECT sample, cluster, library, term, gene, pos, score, n_genes, set_size FROM tested"""
+
+SET_FILTER_COUNTS_SQL = ingest.CURRENT_ROWS_SQL + _MATCH_CTES + """,
+grid AS (
+  SELECT r.sample, r.cluster, s.library
+  FROM (SELECT DISTINCT sample, cluster FROM ranked) r, (SELECT DISTINCT library FROM sets) s
+),
+n_sets AS (SELECT library, count(*) AS n_sets FROM sets GROUP BY library),
+n_tested AS (
+  SELECT sample, cluster, library, count(DISTINCT term) AS n_tested
+  FROM tested GROUP BY sample, cluster, library
+)
+SELECT g.sample, g.cluster, g.library, s.n_sets, coalesce(t.n_tested, 0) AS n_tested,
+       s.n_sets - coalesce(t.n_tested, 0) AS n_dropped
+FROM grid g JOIN n_sets s USING (library)
+LEFT JOIN n_tested t USING (sample, cluster, library)"""
+
+UNMATCHED_MEMBERS_SQL = ingest.CURRENT_ROWS_SQL + ",\n" + _GMT_CTES + """,
+ranked_genes AS (SELECT DISTINCT gene FROM ranked),
+per_gene AS (
+  SELECT library, gene, count(DISTINCT term) AS n_terms FROM members GROUP BY library, gene
+)
+SELECT p.library, p.gene, p.n_terms,
+       EXISTS (SELECT 1 FROM ranked_genes r WHERE r.gene = upper(p.gene)) AS matches_ignoring_case
+FROM per_gene p WHERE p.gene NOT IN (SELECT gene FROM ranked_genes)"""
+
+RUNNING_SCORE_SQL = ingest.CURRENT_ROWS_SQL + _MATCH_CTES + """
+SELECT sample, cluster, library, term, gene, pos, j::INT AS j, hi, lo FROM walk_hl"""
+
+ENRICHMENT_SCORE_SQL = ingest.CURRENT_ROWS_SQL + _MATCH_CTES + """
+SELECT sample, cluster, library, term, es,
+       CASE WHEN es IS NOT NULL THEN peak_pos END AS peak_pos, set_size, n_genes
+FROM es"""
+
+LEADING_EDGE_SQL = ingest.CURRENT_ROWS_SQL + _MATCH_CTES + """
+SELECT sample, cluster, library, term,
+       CASE WHEN es IS NOT NULL THEN lead_genes END AS lead_genes,
+       CASE WHEN es IS NOT NULL THEN len(lead_genes)::INT END AS lead_size, set_size,
+       CASE WHEN es >= 0 THEN peak_pos / n_genes
+            WHEN es < 0 THEN (n_genes - peak_pos + 2) / n_genes END AS gene_frac
+FROM edge"""

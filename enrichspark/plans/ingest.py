@@ -179,3 +179,184 @@ def validate_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
             "n_rows", "n_clusters", "n_null_names", "n_loads",
         )
     )
+
+
+# Reference SQL (DuckDB, raw tables registered as views under their names)
+# stating what the jobs above return; the tests compare each job with it.
+
+_EDGE_SPACE_SQL = r"'^[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]+|[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]+$'"
+_GENE_SQL = f"upper(regexp_replace(feature_name, {_EDGE_SPACE_SQL}, '', 'g'))"
+_SAMPLE_SQL = """CASE WHEN starts_with(file_path, 'file://')
+    THEN url_decode(replace(regexp_extract(file_path, '([^/]*)/[^/]*$', 1), '+', '%2B'))
+    ELSE regexp_extract(file_path, '([^/]*)/[^/]*$', 1) END"""
+
+#: The current rows of every workbook and the clusters each current load carries.
+CURRENT_ROWS_SQL = f"""
+WITH loads AS (
+  SELECT file_path, batch_id, max(modified_at) AS modified_at,
+         bool_or(cluster_1_log2_fold_change IS NOT NULL OR cluster_1_adjusted_p_value IS NOT NULL) AS present_1,
+         bool_or(cluster_2_log2_fold_change IS NOT NULL OR cluster_2_adjusted_p_value IS NOT NULL) AS present_2,
+         bool_or(cluster_3_log2_fold_change IS NOT NULL OR cluster_3_adjusted_p_value IS NOT NULL) AS present_3,
+         bool_or(cluster_4_log2_fold_change IS NOT NULL OR cluster_4_adjusted_p_value IS NOT NULL) AS present_4
+  FROM de_sheets WHERE sheet = 'differential_expression sel col'
+  GROUP BY file_path, batch_id
+),
+best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_path
+                                 ORDER BY modified_at DESC, batch_id DESC) AS rn
+    FROM loads) WHERE rn = 1
+),
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT d.*, b.present_1, b.present_2, b.present_3, b.present_4,
+           {_SAMPLE_SQL} AS sample,
+           row_number() OVER (PARTITION BY d.batch_id, d.row_idx) AS rn
+    FROM de_sheets d JOIN best b USING (file_path, batch_id)
+    WHERE d.sheet = 'differential_expression sel col') WHERE rn = 1
+),
+unpivoted AS (
+  SELECT sample, file_path, batch_id, row_idx, 1 AS cluster, feature_name,
+         cluster_1_log2_fold_change AS log2fc, cluster_1_adjusted_p_value AS padj FROM cur WHERE present_1
+  UNION ALL
+  SELECT sample, file_path, batch_id, row_idx, 2, feature_name,
+         cluster_2_log2_fold_change, cluster_2_adjusted_p_value FROM cur WHERE present_2
+  UNION ALL
+  SELECT sample, file_path, batch_id, row_idx, 3, feature_name,
+         cluster_3_log2_fold_change, cluster_3_adjusted_p_value FROM cur WHERE present_3
+  UNION ALL
+  SELECT sample, file_path, batch_id, row_idx, 4, feature_name,
+         cluster_4_log2_fold_change, cluster_4_adjusted_p_value FROM cur WHERE present_4
+),
+complete AS (
+  SELECT * FROM unpivoted
+  WHERE feature_name IS NOT NULL AND log2fc IS NOT NULL AND NOT isnan(log2fc)
+    AND padj IS NOT NULL AND NOT isnan(padj)
+),
+long AS (
+  SELECT sample, file_path, batch_id, row_idx, cluster, feature_name,
+         {_GENE_SQL} AS gene, log2fc, padj
+  FROM complete WHERE {_GENE_SQL} <> ''
+),
+scored AS (
+  SELECT *, -log10(CASE WHEN padj < 1e-300 THEN 1e-300 ELSE padj END) * sign(log2fc) + 0.0
+              AS score0
+  FROM long
+),
+jittered AS (
+  SELECT *, score0 + (2.0 * (('0x' || substr(md5('42|' || gene), 1, 13))::BIGINT
+                             / 4503599627370496.0) - 1.0) * 1e-6 AS score
+  FROM scored
+),
+deduped AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY sample, cluster, gene
+                                 ORDER BY abs(score) DESC, score DESC, file_path, row_idx) AS rn
+    FROM jittered) WHERE rn = 1
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sample, cluster ORDER BY score DESC, gene)::INT AS pos,
+         count(*) OVER (PARTITION BY sample, cluster) AS n_genes
+  FROM deduped
+)
+"""
+
+READ_DE_WORKBOOKS_SQL = CURRENT_ROWS_SQL + """
+SELECT sample, file_path, batch_id, row_idx, feature_name,
+       cluster_1_log2_fold_change, cluster_2_log2_fold_change, cluster_3_log2_fold_change,
+       cluster_4_log2_fold_change, cluster_1_adjusted_p_value, cluster_2_adjusted_p_value,
+       cluster_3_adjusted_p_value, cluster_4_adjusted_p_value
+FROM cur"""
+
+SAMPLE_FROM_PATH_SQL = f"""
+SELECT DISTINCT file_path, {_SAMPLE_SQL} AS sample FROM de_sheets"""
+
+UNPIVOT_CLUSTERS_SQL = CURRENT_ROWS_SQL + """
+SELECT sample, file_path, row_idx, cluster, feature_name, log2fc, padj FROM unpivoted"""
+
+DROP_INCOMPLETE_SQL = CURRENT_ROWS_SQL + """
+SELECT sample, file_path, row_idx, cluster, feature_name, log2fc, padj FROM complete"""
+
+LOAD_DE_TABLE_SQL = CURRENT_ROWS_SQL + """
+SELECT sample, file_path, batch_id, row_idx, cluster, feature_name, gene, log2fc, padj
+FROM long"""
+
+NORMALIZE_GENE_SQL = f"""
+SELECT DISTINCT feature_name, {_GENE_SQL} AS gene
+FROM de_sheets WHERE feature_name IS NOT NULL"""
+
+GENE_NAME_REPORT_SQL = CURRENT_ROWS_SQL + f"""
+SELECT sample, file_path, row_idx, feature_name, {_GENE_SQL} AS gene,
+       CASE WHEN feature_name IS NULL THEN 'null'
+            WHEN {_GENE_SQL} = '' THEN 'blank' ELSE 'changed' END AS issue
+FROM cur
+WHERE feature_name IS NULL OR {_GENE_SQL} = '' OR {_GENE_SQL} <> feature_name"""
+
+DUPLICATE_GENES_SQL = CURRENT_ROWS_SQL + """,
+counted AS (
+  SELECT *, count(*) OVER (PARTITION BY sample, cluster, gene) AS n_rows FROM long
+)
+SELECT sample, cluster, gene, file_path, row_idx, log2fc, padj, n_rows,
+       count(DISTINCT gene) OVER (PARTITION BY sample, cluster) AS n_repeated
+FROM counted WHERE n_rows > 1"""
+
+CLIP_PVALUE_SQL = CURRENT_ROWS_SQL + """
+SELECT file_path, row_idx, cluster, padj,
+       CASE WHEN padj < 1e-300 THEN 1e-300 ELSE padj END AS padj_clipped
+FROM complete"""
+
+SIGNED_SCORE_SQL = CURRENT_ROWS_SQL + """
+SELECT file_path, row_idx, cluster, gene, score0 FROM scored"""
+
+JITTER_SCORE_SQL = CURRENT_ROWS_SQL + """
+SELECT file_path, row_idx, cluster, gene, score FROM jittered"""
+
+DEDUPE_GENES_SQL = CURRENT_ROWS_SQL + """
+SELECT sample, cluster, gene, file_path, row_idx, score FROM deduped"""
+
+BUILD_RANKINGS_SQL = CURRENT_ROWS_SQL + """
+SELECT sample, cluster, gene, score, pos, n_genes FROM ranked"""
+
+TOP_GENES_SQL = CURRENT_ROWS_SQL + """
+SELECT sample, cluster, gene, score, pos, n_genes FROM ranked WHERE pos <= 20"""
+
+RANKING_PROFILE_SQL = CURRENT_ROWS_SQL + """
+SELECT sample, cluster, count(*) AS n_genes,
+       count(*) FILTER (WHERE score > 1e-6) AS n_up,
+       count(*) FILTER (WHERE abs(score) <= 1e-6) AS n_noise,
+       count(*) FILTER (WHERE score < -1e-6) AS n_down,
+       count(*) FILTER (WHERE padj < 1e-300) AS n_floored
+FROM ranked GROUP BY sample, cluster"""
+
+STALE_RELOADS_SQL = """
+WITH loads AS (
+  SELECT batch_id, any_value(file_path) AS file_path, any_value(sheet) AS sheet,
+         max(loaded_at) AS loaded_at, max(modified_at) AS modified_at,
+         count(DISTINCT row_idx) AS n_rows
+  FROM de_sheets GROUP BY batch_id
+),
+prior AS (
+  SELECT *, max(modified_at) OVER (PARTITION BY file_path, sheet ORDER BY loaded_at, batch_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              AS newest_prior_modified_at
+  FROM loads
+)
+SELECT file_path, sheet, batch_id, loaded_at, modified_at, newest_prior_modified_at, n_rows
+FROM prior WHERE newest_prior_modified_at > modified_at"""
+
+VALIDATE_WORKBOOKS_SQL = CURRENT_ROWS_SQL + f""",
+paths AS (SELECT DISTINCT file_path, {_SAMPLE_SQL} AS sample FROM de_sheets),
+n_loads AS (
+  SELECT file_path, count(DISTINCT batch_id) AS n_loads FROM de_sheets
+  WHERE sheet = 'differential_expression sel col' GROUP BY file_path
+),
+stats AS (
+  SELECT file_path, count(*) AS n_rows,
+         any_value(present_1::INT + present_2::INT + present_3::INT + present_4::INT)::INT
+           AS n_clusters,
+         count(*) FILTER (WHERE feature_name IS NULL) AS n_null_names
+  FROM cur GROUP BY file_path
+)
+SELECT p.file_path, p.sample, n.n_loads IS NOT NULL AS has_sheet, s.n_rows, s.n_clusters,
+       s.n_null_names, n.n_loads
+FROM paths p LEFT JOIN n_loads n USING (file_path) LEFT JOIN stats s USING (file_path)"""

@@ -150,3 +150,180 @@ def run_log_timings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_log_set_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Genes ranked and sets read, removed and kept, per run log."""
     return run_logs.run_log_set_counts(read_table(spark, tables_dir, "run_logs"))
+
+
+# Reference SQL (DuckDB, raw tables registered as views under their names)
+# stating what the jobs above return; the tests compare each job with it.
+
+_RUN_FOLDER_SQL = "'/([^/]*)/gsea_cluster([0-9]+)_([^/]+)/[^/]*$'"
+
+#: Typed stored report rows and their cells.
+_REPORT_CTES = f"""
+WITH rows AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_path, row_no) AS rn FROM report_rows)
+  WHERE rn = 1
+),
+reports AS (
+  SELECT file_path,
+         CASE WHEN regexp_matches(file_path, {_RUN_FOLDER_SQL})
+              THEN regexp_extract(file_path, {_RUN_FOLDER_SQL}, 1) END AS sample,
+         CASE WHEN regexp_matches(file_path, {_RUN_FOLDER_SQL})
+              THEN regexp_extract(file_path, {_RUN_FOLDER_SQL}, 2)::INT END AS cluster,
+         CASE WHEN regexp_matches(file_path, {_RUN_FOLDER_SQL})
+              THEN regexp_extract(file_path, {_RUN_FOLDER_SQL}, 3) END AS library,
+         term, es, nes, nom_pval AS pval, fdr_qval AS fdr, fwer_pval AS fwer,
+         TRY_CAST(split_part(tag_pct, '/', 1) AS INT) AS lead_size,
+         TRY_CAST(split_part(tag_pct, '/', 2) AS INT) AS set_size,
+         TRY_CAST(regexp_extract(gene_pct, '^\\s*([^%]*?)\\s*%?\\s*$', 1) AS DOUBLE) / 100.0
+           AS gene_frac,
+         string_split(lead_genes, ';') AS lead_genes, row_no::INT AS report_rank
+  FROM rows
+),
+cells AS (SELECT sample, library, term, cluster, nes, pval FROM reports),
+passing AS (
+  SELECT DISTINCT sample, library, term FROM cells WHERE NOT isnan(pval) AND pval < 0.05
+),
+significant AS (SELECT c.* FROM cells c SEMI JOIN passing USING (sample, library, term)),
+finite AS (
+  SELECT sample, library, term, cluster,
+         CASE WHEN NOT isnan(nes) AND NOT isinf(nes) THEN nes END AS nes,
+         CASE WHEN NOT isnan(pval) AND NOT isinf(pval) THEN pval END AS pval
+  FROM significant
+),
+present AS (
+  SELECT sample, library, count(DISTINCT cluster) AS n_clusters FROM cells
+  GROUP BY sample, library
+),
+complete_keys AS (
+  SELECT f.sample, f.library, f.term
+  FROM finite f JOIN present p USING (sample, library)
+  GROUP BY f.sample, f.library, f.term, p.n_clusters
+  HAVING count(DISTINCT f.cluster) FILTER (WHERE f.nes IS NOT NULL) = p.n_clusters
+),
+complete AS (SELECT f.* FROM finite f SEMI JOIN complete_keys USING (sample, library, term)),
+clusterable AS (
+  SELECT c.* FROM complete c SEMI JOIN (
+    SELECT sample, library FROM complete GROUP BY sample, library
+    HAVING count(DISTINCT term) >= 2 AND count(DISTINCT cluster) >= 2) g
+  USING (sample, library)
+)"""
+
+READ_REPORTS_SQL = _REPORT_CTES + """
+SELECT * FROM reports"""
+
+SIGNIFICANT_TERMS_SQL = _REPORT_CTES + """
+SELECT * FROM significant"""
+
+NULLIFY_INFINITE_SQL = _REPORT_CTES + """
+SELECT sample, library, term, cluster,
+       CASE WHEN NOT isnan(nes) AND NOT isinf(nes) THEN nes END AS nes,
+       CASE WHEN NOT isnan(pval) AND NOT isinf(pval) THEN pval END AS pval
+FROM cells"""
+
+COMPLETE_TERMS_SQL = _REPORT_CTES + """
+SELECT * FROM complete"""
+
+CLUSTERABLE_GROUPS_SQL = _REPORT_CTES + """
+SELECT * FROM clusterable"""
+
+SIGNIFICANCE_STAR_SQL = _REPORT_CTES + """
+SELECT sample, library, term, cluster,
+       CASE WHEN NOT isnan(pval) AND pval < 0.05 THEN '*' ELSE '' END AS star
+FROM cells"""
+
+
+def _matrix_sql(value: str) -> str:
+    cols = ",\n       ".join(
+        f"max({value}) FILTER (WHERE cluster = {c}) AS cluster_{c}" for c in (1, 2, 3, 4))
+    return _REPORT_CTES + f"""
+SELECT sample, library, term,
+       {cols}
+FROM cells GROUP BY sample, library, term"""
+
+
+NES_MATRIX_SQL = _matrix_sql("nes")
+PVALUE_MATRIX_SQL = _matrix_sql("pval")
+
+DRIVER_GENES_SQL = _REPORT_CTES + """,
+edges AS (
+  SELECT DISTINCT sample, library, term, cluster, unnest(lead_genes) AS gene
+  FROM reports WHERE NOT isnan(pval) AND pval < 0.05
+)
+SELECT sample, library, gene, count(DISTINCT term) AS n_terms,
+       count(DISTINCT cluster) AS n_clusters
+FROM edges WHERE gene IS NOT NULL AND gene <> ''
+GROUP BY sample, library, gene"""
+
+RECURRENT_TERMS_SQL = _REPORT_CTES + """,
+per_sample AS (
+  SELECT library, term, sample,
+         bool_or(NOT isnan(pval) AND pval < 0.05 AND NOT isnan(nes) AND nes > 0) AS up,
+         bool_or(NOT isnan(pval) AND pval < 0.05 AND NOT isnan(nes) AND nes < 0) AS down
+  FROM reports GROUP BY library, term, sample
+)
+SELECT library, term, count(*) AS n_samples,
+       count(*) FILTER (WHERE coalesce(up, false)) AS n_up,
+       count(*) FILTER (WHERE coalesce(down, false)) AS n_down
+FROM per_sample GROUP BY library, term"""
+
+_LOG_CTES = r"""
+WITH parsed AS (
+  SELECT file_path, line_no,
+         regexp_extract(regexp_replace(line, '\r$', ''),
+           '^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}),(\d{3}) run(\S+) \[([A-Za-z]+)\] (.*)$',
+           ['day', 'ms', 'run_id', 'level', 'message']) AS m
+  FROM run_logs
+),
+lines AS (
+  SELECT file_path, line_no,
+         CASE WHEN m.day <> '' THEN strptime(m.day || '.' || m.ms, '%Y-%m-%d %H:%M:%S.%g') END
+           AS stamp,
+         nullif(m.run_id, '') AS run_id, upper(nullif(m.level, '')) AS level,
+         CASE WHEN m.day <> '' THEN m.message END AS message
+  FROM parsed
+),
+facts AS (
+  SELECT file_path,
+         arg_min(run_id, line_no) FILTER (WHERE stamp IS NOT NULL) AS run_id,
+         min(stamp) FILTER (WHERE stamp IS NOT NULL AND line_no = first_no) AS started_at,
+         min(stamp) FILTER (WHERE starts_with(message, 'scoring with')) AS scoring_at,
+         min(stamp) FILTER (WHERE starts_with(message, 'run finished')) AS finished_at,
+         min(stamp) FILTER (WHERE level = 'ERROR') AS error_at,
+         coalesce(bool_or(starts_with(message, 'run finished')), false) AS finished,
+         coalesce(bool_or(level = 'ERROR'), false) AS aborted
+  FROM (SELECT *, min(line_no) FILTER (WHERE stamp IS NOT NULL)
+                    OVER (PARTITION BY file_path) AS first_no FROM lines)
+  GROUP BY file_path
+),
+folders AS (
+  SELECT DISTINCT file_path,
+         regexp_extract(file_path, '/([^/]*)/gsea_cluster([0-9]+)_([^/]+)/[^/]*$', 1) AS sample,
+         TRY_CAST(regexp_extract(file_path, '/([^/]*)/gsea_cluster([0-9]+)_([^/]+)/[^/]*$', 2)
+                  AS INT) AS cluster,
+         regexp_extract(file_path, '/([^/]*)/gsea_cluster([0-9]+)_([^/]+)/[^/]*$', 3) AS library
+  FROM run_logs
+)"""
+
+RUN_LOG_TIMINGS_SQL = _LOG_CTES + """
+SELECT f.file_path, f.run_id, d.sample, d.cluster, d.library, f.started_at,
+       (epoch_us(CASE WHEN finished THEN finished_at WHEN aborted THEN error_at END)
+        - epoch_us(scoring_at)) / 1e6 AS scoring_seconds,
+       CASE WHEN finished THEN 'finished' WHEN aborted THEN 'aborted'
+            ELSE 'incomplete' END AS status
+FROM facts f JOIN folders d USING (file_path)"""
+
+RUN_LOG_SET_COUNTS_SQL = _LOG_CTES + r"""
+SELECT d.file_path, d.sample, d.cluster, d.library,
+       max(TRY_CAST(regexp_extract(message, '^ranking read: (\d+) genes', 1) AS BIGINT))
+         FILTER (WHERE regexp_matches(message, '^ranking read: (\d+) genes')) AS n_genes,
+       max(TRY_CAST(regexp_extract(message, '^library .* read: (\d+) sets', 1) AS BIGINT))
+         FILTER (WHERE regexp_matches(message, '^library .* read: (\d+) sets')) AS n_sets,
+       max(TRY_CAST(regexp_extract(message, '^size bounds \d+\.\.\d+ remove (\d+) sets', 1)
+                    AS BIGINT))
+         FILTER (WHERE regexp_matches(message, '^size bounds \d+\.\.\d+ remove (\d+) sets'))
+         AS n_removed,
+       max(TRY_CAST(regexp_extract(message, '^(\d+) sets kept for testing', 1) AS BIGINT))
+         FILTER (WHERE regexp_matches(message, '^(\d+) sets kept for testing')) AS n_kept
+FROM folders d LEFT JOIN lines l USING (file_path)
+GROUP BY d.file_path, d.sample, d.cluster, d.library"""
