@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import tempfile
 from collections import Counter
 
 import duckdb
@@ -50,12 +51,43 @@ def duck_rows(tables_dir: str, sql: str):
     return con.execute(sql).fetchall()
 
 
+def _projection(con, table: str) -> str:
+    """Columns of ``table`` with doubles rounded to six places and -0.0
+    turned into 0.0, so tiny rounding differences between engines vanish."""
+    cols = con.execute(f"DESCRIBE {table}").fetchall()
+    parts = []
+    for name, dtype, *_ in cols:
+        q = f'"{name}"'
+        parts.append(f"round({q}, 6) + 0.0 AS {q}" if dtype in ("DOUBLE", "FLOAT") else q)
+    return ", ".join(parts)
+
+
 def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
-    """The DataFrame and the SQL give the same multiset of rows."""
-    got = canonical_rows(tuple(r) for r in spark_df.collect())
-    want = canonical_rows(duck_rows(tables_dir, sql))
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{len(missing)} rows missing, e.g. {list(missing)[:3]}; "
-        f"{len(extra)} extra, e.g. {list(extra)[:3]}")
+    """The DataFrame and the SQL give the same multiset of rows.
+
+    The Spark result is written to Parquet and compared inside DuckDB, so
+    large results never pass through Python objects.
+    """
+    out = os.path.join(tempfile.mkdtemp(prefix="compare-"), "got")
+    spark_df.write.mode("overwrite").parquet(out)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    con.execute(f"CREATE TABLE want AS {sql}")
+    con.execute(f"CREATE TABLE got AS SELECT * FROM read_parquet('{out}/*.parquet')")
+    names = [c[0] for c in con.execute("DESCRIBE got").fetchall()]
+    want_names = [c[0] for c in con.execute("DESCRIBE want").fetchall()]
+    assert names == want_names, f"columns differ: {names} vs {want_names}"
+    got_cols, want_cols = _projection(con, "got"), _projection(con, "want")
+    missing = con.execute(
+        f"SELECT * FROM (SELECT {want_cols} FROM want EXCEPT ALL SELECT {got_cols} FROM got) "
+        "LIMIT 3").fetchall()
+    extra = con.execute(
+        f"SELECT * FROM (SELECT {got_cols} FROM got EXCEPT ALL SELECT {want_cols} FROM want) "
+        "LIMIT 3").fetchall()
+    n_got = con.execute("SELECT count(*) FROM got").fetchall()[0][0]
+    n_want = con.execute("SELECT count(*) FROM want").fetchall()[0][0]
+    assert not missing and not extra and n_got == n_want, (
+        f"{n_got} rows vs {n_want} expected; missing e.g. {missing}; extra e.g. {extra}")
