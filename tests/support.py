@@ -91,3 +91,36 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
     n_want = con.execute("SELECT count(*) FROM want").fetchall()[0][0]
     assert not missing and not extra and n_got == n_want, (
         f"{n_got} rows vs {n_want} expected; missing e.g. {missing}; extra e.g. {extra}")
+
+
+def assert_close_rows(spark_df, tables_dir: str, sql: str, keys: list[str],
+                      tolerance: float = 1e-9) -> None:
+    """Rows match one to one on ``keys`` and every double agrees within
+    ``tolerance`` (for values that both engines sum in different orders)."""
+    out = os.path.join(tempfile.mkdtemp(prefix="compare-"), "got")
+    spark_df.write.mode("overwrite").parquet(out)
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    con.execute(f"CREATE TABLE want AS {sql}")
+    con.execute(f"CREATE TABLE got AS SELECT * FROM read_parquet('{out}/*.parquet')")
+    cols = con.execute("DESCRIBE want").fetchall()
+    on = " AND ".join(f'w."{k}" IS NOT DISTINCT FROM g."{k}"' for k in keys)
+    checks = []
+    for name, dtype, *_ in cols:
+        if name in keys:
+            continue
+        if dtype in ("DOUBLE", "FLOAT"):
+            checks.append(f'NOT (abs(w."{name}" - g."{name}") <= {tolerance} '
+                          f'OR (w."{name}" IS NULL AND g."{name}" IS NULL))')
+        else:
+            checks.append(f'w."{name}" IS DISTINCT FROM g."{name}"')
+    n_want = con.execute("SELECT count(*) FROM want").fetchall()[0][0]
+    n_got = con.execute("SELECT count(*) FROM got").fetchall()[0][0]
+    matched = con.execute(f"SELECT count(*) FROM want w JOIN got g ON {on}").fetchall()[0][0]
+    bad = con.execute(
+        f"SELECT * FROM want w JOIN got g ON {on} WHERE {' OR '.join(checks) or 'false'} "
+        "LIMIT 3").fetchall()
+    assert n_want == n_got == matched and not bad, (
+        f"{n_got} rows, {n_want} expected, {matched} matched on keys; differing e.g. {bad}")

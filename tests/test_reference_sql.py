@@ -8,7 +8,7 @@ import os
 import pytest
 
 from enrichspark.plans import enrichment, ingest, stored
-from tests.support import assert_same_rows
+from tests.support import assert_close_rows, assert_same_rows
 
 CASES = {
     "load_de_table": (ingest.load_de_table, ingest.LOAD_DE_TABLE_SQL),
@@ -36,7 +36,6 @@ CASES = {
     "match_sets": (enrichment.match_sets, enrichment.MATCH_SETS_SQL),
     "set_filter_counts": (enrichment.set_filter_counts, enrichment.SET_FILTER_COUNTS_SQL),
     "unmatched_members": (enrichment.unmatched_members, enrichment.UNMATCHED_MEMBERS_SQL),
-    "running_score": (enrichment.running_score, enrichment.RUNNING_SCORE_SQL),
     "enrichment_score": (enrichment.enrichment_score, enrichment.ENRICHMENT_SCORE_SQL),
     "leading_edge": (enrichment.leading_edge, enrichment.LEADING_EDGE_SQL),
     "read_reports": (stored.read_reports, stored.READ_REPORTS_SQL),
@@ -60,3 +59,13 @@ def test_job_matches_sql(spark, data_dir, scale, name):
     job, sql = CASES[name]
     tables = os.path.join(data_dir, scale)
     assert_same_rows(job(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_running_score_matches_sql(spark, data_dir, scale):
+    """The running sums are added in different orders by the two engines, so
+    they are compared within a tolerance rather than after rounding."""
+    tables = os.path.join(data_dir, scale)
+    assert_close_rows(enrichment.running_score(spark, tables), tables,
+                      enrichment.RUNNING_SCORE_SQL,
+                      ["sample", "cluster", "library", "term", "gene"])
