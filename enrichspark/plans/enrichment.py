@@ -239,7 +239,7 @@ def enrich_clusters(spark: SparkSession, tables_dir: str,
     return written
 
 
-# Reference SQL (DuckDB, raw tables registered as views under their names)
+# Result SQL (DuckDB, raw tables registered as views under their names)
 # stating what the jobs above return; the tests compare each job with it.
 
 #: Parsed library sets (appended to a WITH clause).

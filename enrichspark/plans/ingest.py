@@ -181,7 +181,7 @@ def validate_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, raw tables registered as views under their names)
+# Result SQL (DuckDB, raw tables registered as views under their names)
 # stating what the jobs above return; the tests compare each job with it.
 
 _EDGE_SPACE_SQL = r"'^[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]+|[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]+$'"

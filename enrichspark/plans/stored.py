@@ -152,7 +152,7 @@ def run_log_set_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_logs.run_log_set_counts(read_table(spark, tables_dir, "run_logs"))
 
 
-# Reference SQL (DuckDB, raw tables registered as views under their names)
+# Result SQL (DuckDB, raw tables registered as views under their names)
 # stating what the jobs above return; the tests compare each job with it.
 
 _RUN_FOLDER_SQL = "'/([^/]*)/gsea_cluster([0-9]+)_([^/]+)/[^/]*$'"
