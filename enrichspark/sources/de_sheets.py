@@ -17,7 +17,7 @@ of all rows over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichspark.functions.paths import sample_from_path
@@ -60,15 +60,18 @@ def sheet_loads(de_sheets: DataFrame, sheet: str = DE_SHEET) -> DataFrame:
 
 
 def current_loads(de_sheets: DataFrame, sheet: str = DE_SHEET) -> DataFrame:
-    """The current load of each workbook: greatest modified_at, then batch_id."""
-    loads = sheet_loads(de_sheets, sheet)
-    best = loads.groupBy("file_path").agg(
-        F.max(F.struct("modified_at", "batch_id")).alias("best")
-    )
+    """The current load of each workbook: greatest modified_at, then batch_id.
+
+    The choice is a window over the per-load aggregate (one row per load),
+    so the big table is scanned once for it.
+    """
+    newest = Window.partitionBy("file_path").orderBy(
+        F.col("modified_at").desc(), F.col("batch_id").desc())
     return (
-        loads.join(best, "file_path")
-        .filter((F.col("batch_id") == F.col("best.batch_id")))
-        .drop("best")
+        sheet_loads(de_sheets, sheet)
+        .withColumn("_rn", F.row_number().over(newest))
+        .filter(F.col("_rn") == 1)
+        .drop("_rn")
     )
 
 
