@@ -1,17 +1,19 @@
 """Task-side enrichment scores of one ranking's sets under a block of its
 permutations.
 
-Used by ``significance.null_scores_grouped``: Spark computes each
-permutation (the original positions in hash order, JVM-side) and
-co-groups one block of permutations with the ranking's tested sets; this
-helper folds the scores of all those sets for each permutation of the block
-with NumPy.  Sets are processed in size buckets as padded matrices, so the
+Used by ``significance.null_scores_grouped``: Spark co-groups one
+ranking (its genes and scores in position order) with its tested sets, once
+per block of permutations; this helper builds each permutation of the block
+(genes ordered by a seeded md5, as ``functions.scores.perm_order_key``
+defines) and folds the scores of all the sets under it with NumPy.  Sets are processed in size buckets as padded matrices, so the
 running sums are plain sequential ``cumsum`` along each set's row and equal
 the JVM fold's arithmetic.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 
@@ -30,23 +32,31 @@ def _bucket_layout(sizes: np.ndarray):
     return [np.nonzero(buckets == b)[0] for b in np.unique(buckets)]
 
 
-def null_scores_of_block(sets: pd.DataFrame, perms: pd.DataFrame) -> pd.DataFrame:
-    """ES of every set in ``sets`` under every permutation in ``perms``.
+def permutation_order(genes: list[str], gene_keys: np.ndarray, seed: int,
+                      perm: int) -> np.ndarray:
+    """0-based indices of ``genes`` in permuted order: by the hex text of
+    md5('<seed>|<perm>|<gene>'), then by gene (``gene_keys``, the UTF-8
+    bytes), both compared bytewise."""
+    prefix = f"{seed}|{perm}|"
+    digests = np.array([hashlib.md5((prefix + g).encode("utf-8")).hexdigest().encode("ascii")
+                        for g in genes], dtype="S32")
+    return np.lexsort((gene_keys, digests))
+
+
+def null_scores_of_block(sets: pd.DataFrame, ranking: pd.DataFrame, seed: int,
+                         perm_ids: np.ndarray) -> pd.DataFrame:
+    """ES of every set in ``sets`` under the permutations ``perm_ids``.
 
     ``sets``: one ranking's tested sets (``rid, lid, sid, positions``, the
-    members' original 1-based positions).  ``perms``: one row per
-    permutation with ``order`` (original positions in permuted order) and
-    one row (``order`` null) with ``scores``, the ranking's scores by
-    position.
+    members' original 1-based positions).  ``ranking``: one row with the
+    ranking's ``genes`` and ``scores`` in position order.
     """
-    if sets.empty or perms.empty:
+    if sets.empty or ranking.empty or perm_ids.size == 0:
         return _empty()
     rid = int(sets["rid"].iat[0])
-    score_rows = perms[perms["order"].isna()]
-    perm_rows = perms[perms["order"].notna()].sort_values("perm")
-    if score_rows.empty or perm_rows.empty:
-        return _empty()
-    scores = np.asarray(score_rows["scores"].iat[0], dtype=np.float64)
+    genes = list(ranking["genes"].iat[0])
+    gene_keys = np.array([g.encode("utf-8") for g in genes], dtype=object).astype(bytes)
+    scores = np.asarray(ranking["scores"].iat[0], dtype=np.float64)
     n = scores.shape[0]
     w_ext = np.append(np.abs(scores), 0.0)
 
@@ -65,14 +75,14 @@ def null_scores_of_block(sets: pd.DataFrame, perms: pd.DataFrame) -> pd.DataFram
                         (n - kk).astype(np.float64)[:, None]))
 
     n_sets = k.shape[0]
-    perm_ids = perm_rows["perm"].to_numpy(dtype=np.int32)
+    perm_ids = np.asarray(perm_ids, dtype=np.int32)
     es_out = np.empty((perm_ids.size, n_sets), dtype=np.float64)
     newpos = np.empty(n + 1, dtype=np.int64)
     newpos[0] = n + 1
     with np.errstate(divide="ignore", invalid="ignore"):
-        for p_i, order in enumerate(perm_rows["order"]):
-            order = np.asarray(order, dtype=np.int64)
-            newpos[order] = np.arange(1, n + 1, dtype=np.int64)
+        for p_i, perm in enumerate(perm_ids):
+            order = permutation_order(genes, gene_keys, seed, int(perm))
+            newpos[order + 1] = np.arange(1, n + 1, dtype=np.int64)
             for idx, mat, kk, j, pad, n_miss in layouts:
                 ppos = np.sort(newpos[mat], axis=1)
                 w = w_ext[ppos - 1]

@@ -91,43 +91,19 @@ def null_scores(tested: DataFrame, ranking: DataFrame, n_perm: int = N_PERM,
 PERM_BLOCK = 10
 
 
-def permutation_orders(ranking: DataFrame, n_perm: int = N_PERM,
-                       seed: int = DEFAULT_SEED, block: int = PERM_BLOCK) -> DataFrame:
-    """Per (ranking, perm) the original positions in permuted order, keyed
-    by ``rid`` and permutation block ``blk``; plus, for every block, one row
-    (``order`` null) with the ranking's scores by position.
-
-    Each permutation is built once, JVM-side: the ranking's genes sorted by
-    md5('<seed>|<perm>|<gene>') then gene.
-    """
+def ranking_blocks(ranking: DataFrame, n_blocks: int) -> DataFrame:
+    """``rid, blk, genes, scores``: each ranking's genes and scores in
+    position order, once per permutation block."""
     arrays = ranking.groupBy("rid").agg(
         F.sort_array(F.collect_list(F.struct(
             F.col("pos").cast("int").alias("pos"), F.col("gene"), F.col("score")
         ))).alias("entries")
     )
-    n_blocks = (n_perm + block - 1) // block
-    scores = arrays.select(
+    return arrays.select(
         "rid", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("blk"),
-        F.lit(0).alias("perm"),
-        F.lit(None).cast("array<int>").alias("order"),
+        F.transform("entries", lambda e: e["gene"]).alias("genes"),
         F.transform("entries", lambda e: e["score"]).alias("scores"),
     )
-    per_perm = arrays.select(
-        "rid", "entries",
-        F.explode(F.sequence(F.lit(1), F.lit(n_perm))).alias("perm"),
-    )
-    order = F.transform(
-        F.array_sort(F.transform(
-            "entries",
-            lambda e: F.struct(perm_order_key(F.col("perm"), e["gene"], seed).alias("h"),
-                               e["gene"].alias("gene"), e["pos"].alias("pos")),
-        )),
-        lambda x: x["pos"],
-    )
-    perms = per_perm.select(
-        "rid", F.floor((F.col("perm") - 1) / F.lit(block)).cast("int").alias("blk"),
-        "perm", order.alias("order"), F.lit(None).cast("array<double>").alias("scores"))
-    return perms.unionByName(scores)
 
 
 def null_scores_grouped(tested: DataFrame, ranking: DataFrame, n_perm: int = N_PERM,
@@ -135,16 +111,19 @@ def null_scores_grouped(tested: DataFrame, ranking: DataFrame, n_perm: int = N_P
     """The same null scores as ``null_scores``, folded in grouped tasks.
 
     ``tested``: one row per tested set with its sorted ``hits`` array.
-
     Each task gets one ranking's tested sets (one row per set holding its
-    members' positions) and one block of that ranking's permutations.  A
-    task's work is bounded by one ranking's matched members (the genome and
-    the libraries) times ``block`` permutations, never by the number of
-    samples, and a ranking's permutations spread over ceil(n_perm / block)
-    tasks.
+    members' positions) and the ranking itself, for one block of
+    permutations, and builds and folds those permutations.  A task's work is
+    bounded by one ranking's matched members (the genome and the libraries)
+    times ``block`` permutations, never by the number of samples, and a
+    ranking's permutations spread over ceil(n_perm / block) tasks.
     """
+    import functools
+
+    import numpy as np
+
     from enrichspark.operators import null_kernel
-    from enrichspark.operators.null_kernel import OUTPUT_SCHEMA, null_scores_of_block
+    from enrichspark.operators.null_kernel import OUTPUT_SCHEMA
     from enrichspark.session import ship_by_value
 
     ship_by_value(null_kernel)
@@ -156,11 +135,17 @@ def null_scores_grouped(tested: DataFrame, ranking: DataFrame, n_perm: int = N_P
     used = ranking.join(tested.select("rid").distinct(), "rid", "left_semi")
     # Both sides descend from the ranking; distinct key names keep the
     # co-group's two inputs apart for the analyser.
-    orders = (permutation_orders(used, n_perm, seed, block)
-              .withColumnRenamed("rid", "o_rid").withColumnRenamed("blk", "o_blk"))
+    rankings = (ranking_blocks(used, n_blocks)
+                .withColumnRenamed("rid", "r_rid").withColumnRenamed("blk", "r_blk"))
+
+    def fold_block(key, sets_pdf, ranking_pdf):
+        blk = int(key[1])
+        perms = np.arange(blk * block + 1, min(n_perm, (blk + 1) * block) + 1)
+        return null_kernel.null_scores_of_block(sets_pdf, ranking_pdf, seed, perms)
+
     out = sets.groupBy("rid", "blk").cogroup(
-        orders.groupBy("o_rid", "o_blk")
-    ).applyInPandas(null_scores_of_block, OUTPUT_SCHEMA)
+        rankings.groupBy("r_rid", "r_blk")
+    ).applyInPandas(functools.partial(fold_block), OUTPUT_SCHEMA)
     return out.withColumn("es", F.when(~F.isnan("es"), F.col("es")))
 
 
