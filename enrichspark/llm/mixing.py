@@ -71,7 +71,7 @@ def due(share: Column, weight: Column) -> Column:
     return moment
 
 
-def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
+def plan_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """Plan which words of which documents are trained on, and when.
 
     Every source's documents lie end to end in a seeded order, which repeats
@@ -79,7 +79,7 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     words still wanted.  Returns one row per document: ``doc_id``,
     ``source``, ``size``, ``source_size``, ``target``, ``taken`` (words, repeats
     counted, at most 3 times its size) and ``positions``, the moment from 0 to 1 of each
-    time it is read, sorted by the first.  Documents not taken come last.
+    time it is read.
 
     A null source is a source of its own.  Null and empty texts have size 0
     and are never taken.  Reruns on the same rows agree.
@@ -111,5 +111,10 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     return (placed.withColumn("reads", reads)
             .select("doc_id", "source", "size", "source_size", "target",
                     F.aggregate("reads", F.lit(0).cast("bigint"), lambda a, r: a + r["words"]).alias("taken"),
-                    F.transform("reads", lambda r: due(r["begins"] / F.col("target"), F.col("weight"))).alias("positions"))
-            .orderBy(F.coalesce(F.get("positions", F.lit(0)), F.lit(2.0)), "doc_id"))
+                    F.transform("reads", lambda r: due(r["begins"] / F.col("target"), F.col("weight"))).alias("positions")))
+
+
+def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The plan of ``plan_mix``, range-sorted by the moment each document is first
+    read.  Documents that are not taken come last."""
+    return plan_mix(docs, seed).orderBy(F.coalesce(F.get("positions", F.lit(0)), F.lit(2.0)), "doc_id")

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichspark.llm import mixing, perspectives, quality_rules, token_counts
+from enrichspark.llm import (benchmark_overlap, compression_quality, line_dedup, long_repeats, mixing, near_duplicates,
+                             perspectives, quality_rules, token_counts, toxicity)
 from enrichspark.session import read_table
 
 
@@ -37,3 +38,39 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often and when each document is read in a weighted mix of sources."""
     return mixing.mix_sources(read_table(spark, tables_dir, "documents")).drop("source")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of all documents, learned from the labels."""
+    return toxicity.score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_quality_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of all documents from how well they compress."""
+    return compression_quality.score_quality(read_table(spark, tables_dir, "documents"),
+                                             read_table(spark, tables_dir, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold passages of which benchmark items."""
+    found = benchmark_overlap.find_overlap(read_table(spark, tables_dir, "documents"),
+                                           read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates.group_near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document occurs earlier, and a digest of what stays."""
+    kept = long_repeats.drop_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that stand somewhere before."""
+    return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents"))

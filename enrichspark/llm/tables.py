@@ -26,7 +26,6 @@ def few_or_many(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
-def parts_for(df: DataFrame, column: str, bytes_per_part: int) -> int:
-    """How many parts of about ``bytes_per_part`` the texts of ``column`` make."""
-    total = df.agg(F.sum(F.octet_length(column))).first()[0] or 0
-    return max(1, -(-total // bytes_per_part))
+def text_bytes(df: DataFrame, column: str) -> int:
+    """Bytes of all texts in ``column``, to size partitions by."""
+    return df.agg(F.sum(F.octet_length(column))).first()[0] or 0

@@ -16,8 +16,9 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_WHITE = np.zeros(256, bool)
-_WHITE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes that part words: ASCII white space, or every ASCII byte but letters and digits.
+WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 #: Bytes of text handled at once; one longer text is handled alone.
 SLICE_BYTES = 2_000_000
@@ -62,13 +63,13 @@ def _buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def hashed_words(texts: pa.Array, lower: bool = False) -> Words:
+def hashed_words(texts: pa.Array, lower: bool = False, parting: np.ndarray = WHITE) -> Words:
     """Hash every word; ``lower`` reads A-Z as a-z."""
     data, offsets = _buffer(texts)
     size = len(data)
     if not size:
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    inside = ~_WHITE[data]
+    inside = ~parting[data]
     opens = np.zeros(size + 1, bool)  # a text begins here
     opens[offsets] = True
     starts = np.flatnonzero(inside & (opens[:-1] | np.concatenate(([True], ~inside[:-1]))))
