@@ -1,7 +1,7 @@
 """Removal of lines that occur before, in the same or nearly the same words.
 
-A line is its set of character shingles.  The hashes of the shingles that
-begin a word are sorted; from several fixed points of the hash range the next
+A line is its set of character shingles.  For the search, shingles run from
+the beginning of each word to the end of the next, and their hashes are sorted; from several fixed points of the hash range the next
 few of them make a band, so that one hash per shingle yields many minima.
 Lines that share a band are compared on their full sets, similar ones are
 linked, and of each linked group only the first line stays.
@@ -37,14 +37,13 @@ def all_shingles(line: Column) -> Column:
 
 
 def word_shingles(line: Column) -> Column:
-    """Hashes of the shingles at the beginnings of words.
+    """Hashes of the shingles that run from a word's first character to the end of the next word.
 
     Lines of very long words, such as scripts without spaces, give all shingles.
     """
     def hashes(words):
-        begun = F.transform(words, lambda w, i: F.xxhash64(F.left(
-            F.concat_ws(" ", w, F.get(words, i + 1), F.get(words, i + 2)), F.lit(SHINGLE))))
-        return F.when(F.length(line) > 25 * F.size(words), all_shingles(line)).otherwise(begun)
+        return F.when(F.length(line) > 25 * F.size(words), all_shingles(line)).otherwise(
+            F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))))
     return bind(F.split(line, " "), hashes)
 
 
@@ -59,7 +58,7 @@ def bands(shingles: Column) -> Column:
             new = (i == 0) | (point(h) != point(F.get(ordered, i - 1)))
             return F.when(new, F.xxhash64(h, *rest))
         return F.array_compact(F.transform(ordered, band))
-    return bind(F.sort_array(F.array_distinct(shingles)), found)
+    return bind(F.sort_array(shingles), found)
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -72,8 +71,14 @@ def similar_lines(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFr
     """The pairs (``a``, ``b``) of lines whose shingle sets reach the similarity."""
     needed = staged(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared-lines")
     texts = staged(document_lines(docs).select("node", "line").join(few_or_many(needed), "node")
-                   .groupBy("node").agg(F.first("line").alias("line")), "line-texts")
-    both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("one")), "a")
+                   .groupBy("node").agg(F.first("line").alias("line"))
+                   .withColumn("size", F.size(all_shingles(F.col("line")))), "line-texts")
+    # Sets of too different sizes need no comparison.
+    sizes = texts.select("node", "size")
+    alike = (pairs.join(sizes.select(F.col("node").alias("a"), F.col("size").alias("size_a")), "a")
+             .join(sizes.select(F.col("node").alias("b"), F.col("size").alias("size_b")), "b")
+             .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")).select("a", "b"))
+    both = (alike.join(texts.select(F.col("node").alias("a"), F.col("line").alias("one")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("line").alias("other")), "b"))
 
     def enough(sets):

@@ -17,6 +17,9 @@ from pyspark.sql.window import Window
 
 from enrichspark.llm.tables import few_or_many, staged
 
+#: In each round a bucket has so many times more pivots than in the last.
+MORE_PIVOTS = 16
+
 
 def connected(links: DataFrame) -> DataFrame:
     """Connected components of the links ``a``, ``b``: ``node`` and
@@ -24,7 +27,7 @@ def connected(links: DataFrame) -> DataFrame:
 
     Alternates two steps that hang each node's neighbours on the smallest of
     them, first the larger and then the smaller ones, until nothing moves: a
-    few rounds, each a grouped minimum and a join, however long the chains.
+    few rounds, however long the chains.
     """
     def smallest(edges: DataFrame, upward: bool) -> DataFrame:
         """``edges`` point from ``node`` to ``near``."""
@@ -38,15 +41,17 @@ def connected(links: DataFrame) -> DataFrame:
     def downward(edges: DataFrame) -> DataFrame:
         return edges.select(F.greatest("node", "near").alias("node"), F.least("node", "near").alias("near"))
 
+    def tangled(edges: DataFrame) -> bool:
+        """Whether a node points to several others or to one that points on."""
+        ends = edges.select("node", F.lit(1).alias("out"), F.lit(0).alias("into")).union(edges.select("near", F.lit(0), F.lit(1)))
+        found = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+        return bool(found.where((F.col("out") > 1) | ((F.col("out") == 1) & (F.col("into") == 1))).limit(1).count())
+
     edges = staged(downward(links.select(F.col("a").alias("node"), F.col("b").alias("near")).where("a != b")).distinct(), "links")
-    before = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select("node", F.col("near").alias("component"))
-        before = now
+    while tangled(edges):
         both = edges.union(edges.select(F.col("near").alias("node"), F.col("node").alias("near")))
         edges = staged(smallest(downward(smallest(both, True)), False), "links")
+    return edges.select("node", F.col("near").alias("component"))
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
@@ -63,7 +68,7 @@ def link_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFrame])
     linked.  Returns ``node`` and ``component`` for every linked node.
     """
     left = shared_buckets(members)
-    links, groups, pivots = None, None, 1
+    groups, pivots = None, 1
     while left.limit(1).count():
         # The first round takes each bucket's smallest node: one minimum, no sort.
         if groups is None:
@@ -77,12 +82,12 @@ def link_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFrame])
             pairs = pairs.where("component != pivot_component")
         pairs = staged(pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct(), "pairs")
         found = similar(pairs).select("a", "b")
-        links = staged(found if links is None else links.union(found), "similar-pairs")
-        groups = connected(links)
+        # What was linked before goes on as one link for each node.
+        groups = connected(found if groups is None else found.union(groups))
         # Pivots have met everyone in their bucket and leave it.
         left = (left.select("bucket", "node").join(chosen.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
                 .join(few_or_many(groups), "node", "left").withColumn("component", F.coalesce("component", "node")))
         mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         left = staged(left.join(mixed.select("bucket"), "bucket"), "open-buckets")
-        pivots *= 2
+        pivots *= MORE_PIVOTS
     return groups if groups is not None else members.select("node", F.col("node").alias("component")).limit(0)
