@@ -37,10 +37,18 @@ def permutation_order(genes: list[str], gene_keys: np.ndarray, seed: int,
     """0-based indices of ``genes`` in permuted order: by the hex text of
     md5('<seed>|<perm>|<gene>'), then by gene (``gene_keys``, the UTF-8
     bytes), both compared bytewise."""
-    prefix = f"{seed}|{perm}|"
-    digests = np.array([hashlib.md5((prefix + g).encode("utf-8")).hexdigest().encode("ascii")
-                        for g in genes], dtype="S32")
-    return np.lexsort((gene_keys, digests))
+    prefix = hashlib.md5(f"{seed}|{perm}|".encode("utf-8"))
+
+    def digest(gene: str) -> bytes:
+        h = prefix.copy()
+        h.update(gene.encode("utf-8"))
+        return h.digest()
+
+    halves = np.frombuffer(b"".join(map(digest, genes)), dtype=">u8").astype(np.uint64).reshape(-1, 2)
+    order = np.argsort(halves[:, 0])
+    if len(genes) > 1 and (np.diff(halves[order, 0]) == 0).any():
+        order = np.lexsort((gene_keys, halves[:, 1], halves[:, 0]))
+    return order
 
 
 def null_scores_of_block(sets: pd.DataFrame, ranking: pd.DataFrame, seed: int,

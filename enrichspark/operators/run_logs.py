@@ -28,13 +28,13 @@ COUNT_COLUMNS = ["file_path", "sample", "cluster", "library", "n_genes", "n_sets
 def parse_lines(run_logs: DataFrame) -> DataFrame:
     """``file_path, line_no, stamp, run_id, level, message`` per line; the
     stamp fields are null on unstamped lines."""
-    line = F.regexp_replace("line", r"\r$", "")
+    line = F.regexp_replace("line", r"\r\z", "")
     stamped = F.regexp_like(line, F.lit(_STAMPED))
     text = F.concat(F.regexp_extract(line, _STAMPED, 1), F.lit("."),
-                    F.regexp_extract(line, _STAMPED, 2))
+                    F.regexp_extract(line, _STAMPED, 2), F.lit("Z"))  # logs are in UTC
     return run_logs.select(
         "file_path", "line_no",
-        F.when(stamped, F.to_timestamp(text, "yyyy-MM-dd HH:mm:ss.SSS")).alias("stamp"),
+        F.when(stamped, F.to_timestamp(text, "yyyy-MM-dd HH:mm:ss.SSSX")).alias("stamp"),
         F.when(stamped, F.regexp_extract(line, _STAMPED, 3)).alias("run_id"),
         F.when(stamped, F.upper(F.regexp_extract(line, _STAMPED, 4))).alias("level"),
         F.when(stamped, F.regexp_extract(line, _STAMPED, 5)).alias("message"),

@@ -10,7 +10,7 @@ are assigned once per job and materialised, so every consumer sees the same
 numbering; names are joined back at the end.
 
 Scale: the library member table does not grow with the DE data.  It is
-broadcast only after its row count is checked against ``BROADCAST_ROWS``;
+broadcast only after its size is checked against ``BROADCAST_BYTES``;
 beyond that the join is a shuffle join whose skewed partitions adaptive
 execution splits.
 """
@@ -29,15 +29,20 @@ RANKING_KEY = ("sample", "cluster")
 #: Compact run and run-set keys of the heavy stages.
 RUN_IDS = ["rid", "lid"]
 SET_IDS = ["rid", "lid", "sid"]
-#: Largest member table broadcast to every task (rows of lid, sid, gene).
-BROADCAST_ROWS = 2_000_000
+#: Largest table, in bytes of its values, broadcast to every task.
+BROADCAST_BYTES = 64_000_000
+#: Rankings whose matched members one task handles.
+RANKINGS_PER_PARTITION = 2
 MIN_SIZE = 15
 MAX_SIZE = 500
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when its counted size is within ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` when its measured size is within ``max_bytes``."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+    row = sum(texts, F.lit(8 * len(df.columns)))
+    size = df.agg(F.sum(row)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def set_index(sets: DataFrame) -> DataFrame:
@@ -54,16 +59,15 @@ def ranking_index(ranking: DataFrame, key=RANKING_KEY) -> DataFrame:
     return cut_lineage(keys.withColumn("rid", F.monotonically_increasing_id()))
 
 
-def ranking_partitions(spark, n_rankings: int) -> int:
-    """Partitions for per-ranking work: one ranking per partition up to a
-    few waves of the cluster's cores.
+def ranking_partitions(n_rankings: int) -> int:
+    """Partitions for per-ranking work: they grow with the rankings, so that
+    the work of one stays the same at any scale.
 
     The ranking rows are small, so adaptive execution would coalesce a
     plain repartition into a handful of partitions and serialise the heavy
     per-ranking stages that inherit it; an explicit count is kept.
     """
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(n_rankings, 4 * cores))
+    return max(1, -(-n_rankings // RANKINGS_PER_PARTITION))
 
 
 def indexed_ranking(ranking: DataFrame, keys: DataFrame, key=RANKING_KEY) -> DataFrame:
@@ -72,11 +76,9 @@ def indexed_ranking(ranking: DataFrame, keys: DataFrame, key=RANKING_KEY) -> Dat
     ``keys`` has one row per ranking; it is broadcast only after its counted
     size is checked (see ``broadcast_if_small``).
     """
-    n_rankings = keys.count()
-    n = ranking_partitions(ranking.sparkSession, n_rankings)
-    small = F.broadcast(keys) if n_rankings <= BROADCAST_ROWS else keys
+    n = ranking_partitions(keys.count())
     return (
-        ranking.join(small, list(key))
+        ranking.join(broadcast_if_small(keys), list(key))
         .select("rid", "gene", F.col("pos").cast("int").alias("pos"), "score", "n_genes")
         .repartition(n, "rid")
     )

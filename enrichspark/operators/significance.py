@@ -214,6 +214,11 @@ def normalized_scores(observed: DataFrame, nulls: DataFrame) -> DataFrame:
     return obs.unionByName(null_rows)
 
 
+def _for_all_observed(nes: DataFrame, statistic: DataFrame) -> DataFrame:
+    """``statistic`` for every observed row, null where a set has no score."""
+    return nes.filter(F.col("perm") == 0).select(*RUN_SET).join(statistic, RUN_SET, "left")
+
+
 def fdr_qvalues(nes: DataFrame) -> DataFrame:
     """False discovery q per observed row: pooled null tail share over
     observed tail share, within one run and sign; capped at 1, not monotone.
@@ -240,7 +245,7 @@ def fdr_qvalues(nes: DataFrame) -> DataFrame:
     share_obs = F.col("_o_ge") / F.col("_o_all")
     fdr = F.when(F.col("_n_all") == 0, F.lit(1.0)).otherwise(
         F.least(F.lit(1.0), share_null / share_obs))
-    return df.select(*RUN_SET, fdr.alias("fdr"))
+    return _for_all_observed(nes, df.select(*RUN_SET, fdr.alias("fdr")))
 
 
 def fwer_pvalues(nes: DataFrame) -> DataFrame:
@@ -273,4 +278,4 @@ def fwer_pvalues(nes: DataFrame) -> DataFrame:
         .withColumn("_m_all", F.coalesce("_m_all", F.lit(0)))
     )
     fwer = F.when(F.col("_m_all") == 0, F.lit(1.0)).otherwise(F.col("_m_ge") / F.col("_m_all"))
-    return df.select(*RUN_SET, fwer.alias("fwer"))
+    return _for_all_observed(nes, df.select(*RUN_SET, fwer.alias("fwer")))

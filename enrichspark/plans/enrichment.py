@@ -10,7 +10,7 @@ from enrichspark.operators import reports as report_ops
 from enrichspark.operators import scoring, sets as set_ops
 from enrichspark.operators.prerank import RESULT_COLUMNS, Prerank
 from enrichspark.plans import ingest
-from enrichspark.plans.ingest import build_rankings
+from enrichspark.plans.ingest import ranked_genes
 from enrichspark.session import read_table, scratch_path
 from enrichspark.sources import files, gmt
 from enrichspark.sources import reports as report_src
@@ -55,12 +55,12 @@ def term_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrichment(spark: SparkSession, tables_dir: str) -> Prerank:
     """The enrichment stages of every ranking against every library."""
-    return Prerank(build_rankings(spark, tables_dir), libraries(spark, tables_dir))
+    return Prerank(ranked_genes(spark, tables_dir), libraries(spark, tables_dir))
 
 
 def run_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (sample, cluster) ranking crossed with every library."""
-    return set_ops.run_grid(build_rankings(spark, tables_dir), libraries(spark, tables_dir))
+    return set_ops.run_grid(ranked_genes(spark, tables_dir), libraries(spark, tables_dir))
 
 
 def match_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def set_filter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Library members no ranking carries, and whether case explains it."""
     members = gmt.gmt_members(libraries(spark, tables_dir))
-    return set_ops.unmatched_members(members, build_rankings(spark, tables_dir))
+    return set_ops.unmatched_members(members, ranked_genes(spark, tables_dir))
 
 
 def running_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def _ranking_files(ranking: DataFrame, root: str) -> DataFrame:
 def write_rnk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranking files of every sample and cluster, read back as written:
     ``sample, cluster, line_no, gene, score`` with ``line_no = pos``."""
-    return _ranking_files(build_rankings(spark, tables_dir), scratch_path(spark, "rnk"))
+    return _ranking_files(ranked_genes(spark, tables_dir), scratch_path(spark, "rnk"))
 
 
 def _tested_sets(e: Prerank) -> DataFrame:
@@ -196,7 +196,7 @@ def resume_missing_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored results plus freshly computed results of the runs that have no
     stored report; stored runs are never recomputed."""
     stored = report_src.read_reports(read_table(spark, tables_dir, "report_rows"))
-    ranking = build_rankings(spark, tables_dir)
+    ranking = ranked_genes(spark, tables_dir)
     sets = libraries(spark, tables_dir)
     todo = report_ops.missing_runs(set_ops.run_grid(ranking, sets), stored)
     computed = Prerank(ranking, sets, runs=todo).results()
@@ -221,7 +221,7 @@ def enrich_clusters(spark: SparkSession, tables_dir: str,
     recomputing the permutations.
     """
     root = (out_dir or scratch_path(spark, "enrich_clusters")).rstrip("/")
-    ranking = build_rankings(spark, tables_dir)
+    ranking = ranked_genes(spark, tables_dir)
     sets = libraries(spark, tables_dir)
     e = Prerank(ranking, sets)
     files.write_rnk(e.named_ranking, f"{root}/rankings")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +11,8 @@ from enrichspark.functions import scores as score_fns
 from enrichspark.operators import de_table
 from enrichspark.operators import ranking as rk
 from enrichspark.sources import de_sheets as sheets
-from enrichspark.session import read_table
+from enrichspark.sources import files
+from enrichspark.session import cut_lineage, read_table, scratch_path
 
 RANKING_COLUMNS = ["sample", "cluster", "gene", "score", "pos", "n_genes"]
 
@@ -19,11 +21,29 @@ def _de(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "de_sheets")
 
 
-def load_de_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_de_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current DE sheet of every workbook as one long, cleaned table."""
+    return de_table.load_de_table(_de(spark, tables_dir))
+
+
+def load_de_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current DE sheet of every workbook as one long, cleaned table:
     ``sample, file_path, batch_id, row_idx, cluster, feature_name, gene,
-    log2fc, padj``."""
-    return de_table.load_de_table(_de(spark, tables_dir))
+    log2fc, padj``.
+
+    Writes it to ``de_table`` under ``out_dir`` (a scratch folder by default),
+    partitioned by sample, and the dropped rows with their ``reason`` to
+    ``quarantine``.
+    """
+    out_dir = out_dir or scratch_path(spark, "de-load")
+    long = de_table.long_de_rows(_de(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean = de_table.clean_de_table(long)
+        files.write_de_table(clean, f"{out_dir}/de_table")
+        files.write_de_table(de_table.quarantined_rows(long), f"{out_dir}/quarantine")
+    finally:
+        long.unpersist()
+    return spark.read.schema(clean.schema).parquet(f"{out_dir}/de_table").select(clean.columns)
 
 
 def read_de_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +94,7 @@ def gene_name_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row of a gene repeated within a sample and cluster, with counts."""
-    return rk.duplicate_genes(load_de_table(spark, tables_dir))
+    return rk.duplicate_genes(current_de_table(spark, tables_dir))
 
 
 def clip_pvalue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,14 +106,14 @@ def clip_pvalue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def signed_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``-log10(floored p) * sign(log2fc)`` of every cleaned row."""
-    de = load_de_table(spark, tables_dir)
+    de = current_de_table(spark, tables_dir)
     return de.select("file_path", "row_idx", "cluster", "gene",
                      score_fns.signed_score("log2fc", "padj").alias("score0"))
 
 
 def jitter_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signed scores plus the gene-fixed tie-breaking noise."""
-    de = load_de_table(spark, tables_dir)
+    de = current_de_table(spark, tables_dir)
     return de.select(
         "file_path", "row_idx", "cluster", "gene",
         (score_fns.signed_score("log2fc", "padj") + score_fns.jitter_noise("gene"))
@@ -102,7 +122,7 @@ def jitter_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    de = load_de_table(spark, tables_dir)
+    de = current_de_table(spark, tables_dir)
     return rk.with_jitter(rk.with_signed_score(de))
 
 
@@ -114,7 +134,7 @@ def dedupe_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rankings(spark: SparkSession, tables_dir: str, keep_source: bool = False) -> DataFrame:
     """Ranked gene lists of every sample and cluster, from the current sheets."""
-    return rk.build_rankings(load_de_table(spark, tables_dir), keep_source=keep_source)
+    return rk.build_rankings(current_de_table(spark, tables_dir), keep_source=keep_source)
 
 
 def rank_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,15 +142,23 @@ def rank_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rankings(spark, tables_dir).select(*RANKING_COLUMNS)
 
 
-def build_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole ranking job: current sheets to one ranked list per sample and
-    cluster (the rows the ranking files hold; see ``write_rankings``)."""
+def ranked_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ranked gene list per sample and cluster."""
     return rankings(spark, tables_dir).select(*RANKING_COLUMNS)
 
 
+def build_rankings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole ranking job: current sheets to one ranked list per sample and
+    cluster, also written as ranking files under ``out_dir`` (a scratch folder
+    by default)."""
+    ranking = cut_lineage(ranked_genes(spark, tables_dir))
+    files.write_rnk(ranking, out_dir or scratch_path(spark, "rankings"))
+    return ranking
+
+
 def top_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best-ranked genes of every ranking."""
-    return rk.top_genes(build_rankings(spark, tables_dir))
+    return rk.top_genes(ranked_genes(spark, tables_dir))
 
 
 def ranking_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

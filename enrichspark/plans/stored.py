@@ -25,11 +25,10 @@ def read_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def combine_reports(spark: SparkSession, tables_dir: str,
                     out_dir: str | None = None) -> DataFrame:
     """All stored report rows of every sample and library stacked into one
-    summary table (duplicates kept); with ``out_dir``, also written as one
-    summary file per sample and library."""
+    summary table (duplicates kept), also written as one summary file per
+    sample and library under ``out_dir`` (a scratch folder by default)."""
     stacked = read_reports(spark, tables_dir)
-    if out_dir:
-        files.write_summaries(stacked, out_dir)
+    files.write_summaries(stacked, out_dir or scratch_path(spark, "summaries"))
     return stacked
 
 
@@ -125,21 +124,28 @@ def read_rnk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_src.read_rnk(read_table(spark, tables_dir, "rnk_lines"))
 
 
-def rerun_stored_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrichment of every stored ranking file against the library named by
-    its folder, when that library is known."""
+def _stored_rankings_job(spark: SparkSession, tables_dir: str) -> Prerank:
     ranking = read_rnk(spark, tables_dir).filter(F.col("sample").isNotNull())
     sets = parse_gmt(read_table(spark, tables_dir, "gmt_lines"))
     runs = ranking.select(*RERUN_KEY, "library").distinct()
-    job = Prerank(ranking.drop("library"), sets, key=RERUN_KEY, runs=runs)
-    return job.results()
+    return Prerank(ranking.drop("library"), sets, key=RERUN_KEY, runs=runs)
+
+
+def rerun_stored_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrichment of every stored ranking file against the library named by
+    its folder, when that library is known."""
+    return _stored_rankings_job(spark, tables_dir).results()
 
 
 def report_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored reports against scores recomputed from their folder's ranking."""
+    """Stored reports against scores recomputed from their folder's ranking.
+
+    Only observed scores are compared, so nothing is permuted.
+    """
+    job = _stored_rankings_job(spark, tables_dir)
     rnk_files = read_table(spark, tables_dir, "rnk_lines").select("file_path").distinct()
     return report_ops.report_parity(
-        read_reports(spark, tables_dir), rerun_stored_rankings(spark, tables_dir), rnk_files)
+        read_reports(spark, tables_dir), job.named(job.observed()), rnk_files)
 
 
 def run_log_timings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,14 +58,16 @@ def build_session(master: str | None = None, app: str = "enrichspark",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    It is read from ``spark.checkpoint.dir``; when unset (local runs, tests)
-    a private folder under the system temporary directory is set once for the
-    session.
+    It is read from ``spark.checkpoint.dir``.  When that is unset, a local
+    session gets a private folder under the system temporary directory, once;
+    on a cluster, whose machines would each write to their own disk, it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
         root = tempfile.mkdtemp(prefix="enrichspark-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)

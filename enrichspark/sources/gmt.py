@@ -17,7 +17,7 @@ def parsed_lines(gmt_lines: DataFrame) -> DataFrame:
 
     Columns: ``library, line_no, term, description, genes``.
     """
-    text = F.regexp_replace("line", r"\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     fields = F.split(text, "\t", -1)
     members = F.array_distinct(
         F.filter(F.slice(fields, 3, F.greatest(F.size(fields) - 2, F.lit(1))),

@@ -57,7 +57,7 @@ def read_rnk(rnk_lines: DataFrame) -> DataFrame:
     repeated in a file keeps its first line.  Positions follow line order.
     """
     sample, cluster, library = run_folder_parts("file_path")
-    text = F.regexp_replace("line", r"\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     tab = F.instr(text, "\t")
     gene = F.when(tab > 0, F.substring_index(text, "\t", 1))
     value = F.when(tab > 0, F.regexp_extract(text, r"^[^\t]*\t([\s\S]*)$", 1))
