@@ -83,8 +83,10 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, bloc
             F.when(F.col("window").isNotNull(), F.struct(start.alias("start"), (start + length).alias("end"))).alias("span")))
     hits = reduce(DataFrame.union, found)
     # What one document holds is bounded by its own length.
-    spans = hits.groupBy("doc_id", "text_key").agg(F.max("n_words").alias("n_words"), F.sort_array(F.collect_set("span")).alias("spans"))
-    named = (hits.where("window is not null").select("doc_id", "text_key", "window").distinct()
+    spans = staged(hits.groupBy("doc_id", "text_key").agg(
+        F.max("n_words").alias("n_words"), F.sort_array(F.collect_set("span")).alias("spans"),
+        F.collect_set("window").alias("windows")), "benchmark-hits")
+    named = (spans.select("doc_id", "text_key", F.explode("windows").alias("window"))
              .join(windows.select("window", "items"), "window")
              .groupBy("doc_id", "text_key").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
     covered = F.aggregate(
