@@ -88,13 +88,14 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, bloc
         F.collect_set("window").alias("windows")), "benchmark-hits")
     named = (spans.select("doc_id", "text_key", F.explode("windows").alias("window"))
              .join(windows.select("window", "items"), "window")
-             .groupBy("doc_id", "text_key").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
+             .groupBy(F.col("doc_id").alias("named_id"), F.col("text_key").alias("named_text"))
+             .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
     covered = F.aggregate(
         "spans", F.struct(F.lit(0).alias("end"), F.lit(0).cast("bigint").alias("words")),
         lambda acc, s: F.struct(F.greatest(acc["end"], s["end"]).alias("end"),
                                 (acc["words"] + F.greatest(F.lit(0), s["end"] - F.greatest(acc["end"], s["start"]))).alias("words")),
         lambda acc: acc["words"])
-    same_doc = [spans["doc_id"].eqNullSafe(named["doc_id"]), spans["text_key"] == named["text_key"]]
+    same_doc = F.col("doc_id").eqNullSafe(F.col("named_id")) & (F.col("text_key") == F.col("named_text"))
     return spans.join(named, same_doc, "left").select(
-        spans["doc_id"], "n_words", covered.alias("n_hit"),
+        "doc_id", "n_words", covered.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
