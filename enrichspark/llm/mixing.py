@@ -22,7 +22,7 @@ MOST_REPEATS = 3
 #: broad and late training rare.
 SCHEDULES = {5: (0.31, 0.27, 0.23, 0.19), 2: (0.25, 0.25, 0.25, 0.25), 1: (0.13, 0.21, 0.29, 0.37)}
 #: Documents of a source that are summed in one task.
-SLOT_ROWS = 50_000
+SLOT_ROWS = 5_000
 
 
 def sized(docs: DataFrame) -> DataFrame:
