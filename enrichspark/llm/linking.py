@@ -4,7 +4,9 @@ Items that share a bucket may be similar.  Comparing all pairs of a bucket
 would grow with the square of its size, so a few of its members, the pivots,
 are compared with the others; whoever is then in one group needs no further
 comparison.  Buckets that still hold several groups go on with new pivots,
-until every pair has been compared or joined through others.
+until every pair has been compared or joined through others.  Where a whole
+block of items can be compared at once, such buckets are cut into blocks
+instead, and each two blocks meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from enrichspark.llm.tables import few_or_many, staged
 
 #: In each round a bucket has so many times more pivots than in the last.
 MORE_PIVOTS = 16
+#: Items in a block, and the total of their sizes, on average.
+BLOCK_ITEMS, BLOCK_SIZE = 128, 500_000
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -61,15 +65,54 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return staged(members.join(few_or_many(shared), "bucket").distinct(), "bucket-members")
 
 
-def link_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def meetings(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Cut buckets into blocks and let every two blocks meet that may hold new links.
+
+    ``members`` are ``bucket``, ``node`` and ``component``; ``sizes`` gives each
+    ``node`` a ``size``.  The largest component of a bucket has blocks of its
+    own, which meet the blocks of the other nodes but not each other.  Returns
+    ``bucket``, ``one``, ``other`` (the two blocks) and ``node``: each pair of
+    nodes from different components of a bucket is in some meeting.
+    """
+    sized = staged(members.join(sizes, "node"), "sized-members")
+    parts = sized.groupBy("bucket", "component").agg(F.count("*").alias("items"), F.sum("size").alias("size"))
+    largest = parts.groupBy("bucket").agg(F.max(F.struct("items", "component", "size")).alias("main"),
+                                          F.sum("items").alias("items"), F.sum("size").alias("size"))
+
+    def blocks(items, size):
+        return F.ceil(F.greatest(items / BLOCK_ITEMS, size / BLOCK_SIZE, F.lit(1))).cast("int")
+
+    cut = largest.select("bucket", F.col("main.component").alias("main"), blocks(F.col("main.items"), F.col("main.size")).alias("mains"),
+                         blocks(F.col("items") - F.col("main.items"), F.col("size") - F.col("main.size")).alias("rests"))
+    placed = sized.join(cut, "bucket").withColumn("is_main", F.col("component") == F.col("main"))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), F.when(F.col("is_main"), F.col("mains")).otherwise(F.col("rests"))).cast("int"))
+    rests, mains = (F.sequence(F.lit(0), F.col(c) - 1) for c in ("rests", "mains"))
+
+    def meeting(one, other):
+        return F.struct(one.cast("int").alias("one"), other.cast("int").alias("other"))
+
+    # Blocks of the largest component count down from -1.
+    block = F.col("block")
+    met = F.when(F.col("is_main"), F.transform(rests, lambda r: meeting(r, -1 - block))).otherwise(F.concat(
+        F.transform(mains, lambda m: meeting(block, -1 - m)),
+        F.transform(rests, lambda r: meeting(F.least(r, block), F.greatest(r, block)))))
+    return placed.select("bucket", "node", F.explode(met).alias("met")).select("bucket", "met.one", "met.other", "node")
+
+
+def link_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFrame],
+                 compare_all: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Group the nodes of ``members`` (``bucket``, ``node``).
 
     ``similar`` takes distinct pairs (``a`` < ``b``) and returns those that are
-    linked.  Returns ``node`` and ``component`` for every linked node.
+    linked.  ``compare_all``, if given, takes what is left after the first round
+    (``bucket``, ``node``, ``component``) and returns links that join all
+    that belongs together.  Returns ``node`` and ``component`` for every linked node.
     """
     left = shared_buckets(members)
     groups, pivots = None, 1
     while left.limit(1).count():
+        if groups is not None and compare_all:
+            return connected(compare_all(left).select("a", "b").union(groups))
         # The first round takes each bucket's smallest node: one minimum, no sort.
         if groups is None:
             chosen = left.groupBy("bucket").agg(F.min("node").alias("pivot"))

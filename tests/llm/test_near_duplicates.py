@@ -57,6 +57,17 @@ def test_chains_of_edits(spark):
     check(spark.createDataFrame(rows, "doc_id bigint, text string"))
 
 
+def test_many_copies(spark):
+    # Made up: copies of one text with few or many changes, so that blocks of one bucket must meet.
+    rng, rows = random.Random(4), []
+    for i in range(500):
+        words = [f"w{k}" for k in range(80)]
+        for k in rng.sample(range(80), rng.choice([2, 3, 4, 5])):
+            words[k] = f"new{rng.randrange(9)}"
+        rows.append((i, " ".join(words)))
+    check(spark.createDataFrame(rows, "doc_id bigint, text string"))
+
+
 def test_connected(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 7), (50, 60), (60, 55)]
     got = {r.node: r.component for r in connected(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
