@@ -1,64 +1,76 @@
 """Removal of lines that occur before, in the same or nearly the same words.
 
-A line is its set of character shingles.  For the search, shingles run from
-the beginning of each word to the end of the next, and their hashes are sorted; from several fixed points of the hash range the next
-few of them make a band, so that one hash per shingle yields many minima.
+A line is its set of character shingles.  For the search, only the shingles
+at the beginnings of words are hashed to minima; several minima make a band.
 Lines that share a band are compared on their full sets, similar ones are
 linked, and of each linked group only the first line stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichspark.llm.linking import link_buckets
+from enrichspark.llm.linking import link_buckets, links_in_blocks, shared_buckets
 from enrichspark.llm.tables import few_or_many, staged
+from enrichspark.llm.words import mixed, slices
 
-#: Characters in a shingle.
+#: Characters in a shingle; a power of two.
 SHINGLE = 8
-#: Points of the hash range from which bands start, and minima in each band:
-#: lines with a similarity of 0.85 share none once in about 300 pairs.
-POINTS, BAND = 8, 4
-
-
-def bind(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+#: Bands of so many minima each: lines with a similarity of 0.8 share none
+#: once in 200 pairs, those with 0.85 once in 1,600.
+BANDS, BAND = 10, 4
+_BASE = 0x9E3779B97F4A7C15
 
 
-def all_shingles(line: Column) -> Column:
-    """Hashes of the distinct character shingles of a line; of the whole line if it is shorter."""
-    def hashes(units):  # two bytes a character, so that each is found at once
-        last = F.octet_length(units) / 2 - SHINGLE
-        return F.array_distinct(F.transform(F.sequence(F.lit(0), F.greatest(F.lit(0), last.cast("int"))),
-                                            lambda i: F.xxhash64(F.substring(units, i * 2 + 1, F.lit(2 * SHINGLE)))))
-    return bind(F.encode(line, "UTF-16BE"), hashes)
+def hashed_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The characters of all lines in a row, the hash of the shingle at each
+    place, and where the shingles of each line begin and end.
 
+    A line shorter than a shingle is filled up, so that it has one.
+    """
+    lines = [line.ljust(SHINGLE, "\0") for line in lines]
+    characters = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+    hashes, width = characters.astype(np.uint64), 1
+    while width < SHINGLE:
+        hashes = hashes[:-width] * np.uint64(pow(_BASE, width, 1 << 64)) + hashes[width:]
+        width *= 2
+    ends = np.cumsum([len(line) for line in lines])
+    return characters, mixed(hashes), np.concatenate([[0], ends[:-1]]), ends - SHINGLE + 1
 
-def word_shingles(line: Column) -> Column:
-    """Hashes of the shingles that run from a word's first character to the end of the next word.
 
-    Lines of very long words, such as scripts without spaces, give all shingles.
-    """
-    def hashes(words):
-        return F.when(F.length(line) > 25 * F.size(words), all_shingles(line)).otherwise(
-            F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))))
-    return bind(F.split(line, " "), hashes)
+def shingle_sets(lines: list[str]) -> list[np.ndarray]:
+    """The sorted hashes of each line's distinct shingles."""
+    _, hashes, starts, ends = hashed_shingles(lines)
+    return [np.unique(hashes[a:b]) for a, b in zip(starts, ends)]
 
 
-def bands(shingles: Column) -> Column:
-    """The bands of a set of hashes: from each point on, the next ``BAND`` hashes, around the end."""
-    def found(ordered):
-        def point(h):
-            return F.shiftrightunsigned(h, 64 - POINTS.bit_length() + 1)
+def bands(lines: list[str]) -> np.ndarray:
+    """The bands of each line, one row each.
 
-        def band(h, i):
-            rest = [F.get(ordered, (i + k) % F.size(ordered)) for k in range(1, BAND)]
-            new = (i == 0) | (point(h) != point(F.get(ordered, i - 1)))
-            return F.when(new, F.xxhash64(h, *rest))
-        return F.array_compact(F.transform(ordered, band))
-    return bind(F.sort_array(shingles), found)
+    They rest on the shingles at the beginnings of words.  Lines of very long
+    words, such as scripts without spaces, give all their shingles.
+    """
+    characters, hashes, starts, ends = hashed_shingles(lines)
+    chosen = np.concatenate([[True], characters[:-1] == 32])
+    chosen[starts] = True
+    lengths = ends - starts + SHINGLE - 1
+    chosen |= np.repeat(lengths > 25 * np.add.reduceat(chosen, starts, dtype=np.int64), lengths)
+    for k in range(SHINGLE - 1):
+        chosen[ends + k] = False  # these would run into the next line
+    values = hashes[chosen[:len(hashes)]]
+    first = np.concatenate([[0], np.cumsum(np.add.reduceat(chosen, starts, dtype=np.int64))[:-1]])
+    factors = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, (BANDS, BAND, 2), dtype=np.uint64)
+    found = np.zeros((len(lines), BANDS), np.uint64)
+    for band in range(BANDS):
+        for turn, factor in factors[band]:
+            least = np.minimum.reduceat((values ^ turn) * (factor | np.uint64(1)), first)
+            found[:, band] = mixed(found[:, band] + least + np.uint64(band))
+    return found.view(np.int64)
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -67,26 +79,33 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("node", F.xxhash64("line"))
 
 
-def similar_lines(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+def signed_lines(lines: DataFrame) -> DataFrame:
+    """``node`` and ``bands`` of every line."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "line"):
+                found = pa.array(bands(part.column("line").to_pylist()).ravel())
+                ends = pa.array(np.arange(0, len(found) + 1, BANDS, dtype=np.int32))
+                yield pa.RecordBatch.from_arrays([part.column("node"), pa.ListArray.from_arrays(ends, found)], ["node", "bands"])
+
+    return lines.select("node", "line").mapInArrow(read, "node bigint, bands array<bigint>")
+
+
+def similar_lines(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs (``a``, ``b``) of lines whose shingle sets reach the similarity."""
-    needed = staged(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared-lines")
-    texts = staged(document_lines(docs).select("node", "line").join(few_or_many(needed), "node")
-                   .groupBy("node").agg(F.first("line").alias("line"))
-                   .withColumn("size", F.size(all_shingles(F.col("line")))), "line-texts")
-    # Sets of too different sizes need no comparison.
-    sizes = texts.select("node", "size")
-    alike = (pairs.join(sizes.select(F.col("node").alias("a"), F.col("size").alias("size_a")), "a")
-             .join(sizes.select(F.col("node").alias("b"), F.col("size").alias("size_b")), "b")
-             .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")).select("a", "b"))
-    both = (alike.join(texts.select(F.col("node").alias("a"), F.col("line").alias("one")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("line").alias("other")), "b"))
-
-    def enough(sets):
-        common = F.size(F.array_intersect(sets["one"], sets["other"]))
-        return common >= threshold * (F.size(sets["one"]) + F.size(sets["other"]) - common)
-
-    sets = F.struct(all_shingles(F.col("one")).alias("one"), all_shingles(F.col("other")).alias("other"))
-    return both.where(bind(sets, enough)).select("a", "b")
+    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "one"):
+                keep = []
+                for one, other in zip(*(shingle_sets(part.column(c).to_pylist()) for c in ("one", "other"))):
+                    enough = min(len(one), len(other)) >= threshold * max(len(one), len(other))
+                    both = len(np.intersect1d(one, other, assume_unique=True)) if enough else 0
+                    keep.append(both >= threshold * (len(one) + len(other) - both) - 1e-9)
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return (pairs.join(texts.select(F.col("node").alias("a"), F.col("item").alias("one")), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("item").alias("other")), "b")
+            .select("a", "b", "one", "other").mapInArrow(confirmed, "a bigint, b bigint"))
 
 
 def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, carried: tuple[str, ...] = ()) -> DataFrame:
@@ -104,9 +123,14 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, carried: tuple[
     a 64-bit hash, which confuses no two lines in a corpus of a billion.
     """
     lines = document_lines(docs).where("doc_id is not null")
-    signed = staged(lines.select("node", bands(word_shingles(F.col("line"))).alias("bands")), "line-bands")
-    groups = link_buckets(signed.select(F.explode("bands").alias("bucket"), "node"),
-                          lambda pairs: similar_lines(pairs, docs, threshold))
+    signed = staged(signed_lines(lines), "line-bands")
+    members = shared_buckets(signed.select(F.explode("bands").alias("bucket"), "node"))
+    needed = staged(members.select("node").distinct(), "compared-lines")
+    texts = staged(lines.select("node", "line").join(few_or_many(needed), "node")
+                   .groupBy("node").agg(F.first("line").alias("item")), "line-texts")
+    sizes = texts.select("node", F.length("item").alias("size"))
+    groups = link_buckets(members, lambda pairs: similar_lines(pairs, texts, threshold), lambda left: links_in_blocks(
+        left, sizes, texts, lambda items: shingle_sets(items.to_pylist()), threshold))
     # For each distinct line, where it stands first and how often it occurs.
     seen = (lines.groupBy("node").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("times"))
             .join(few_or_many(groups), "node", "left").withColumn("component", F.coalesce("component", "node")))

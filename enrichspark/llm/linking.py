@@ -1,26 +1,23 @@
 """Groups of similar items from buckets of candidates.
 
 Items that share a bucket may be similar.  Comparing all pairs of a bucket
-would grow with the square of its size, so a few of its members, the pivots,
-are compared with the others; whoever is then in one group needs no further
-comparison.  Buckets that still hold several groups go on with new pivots,
-until every pair has been compared or joined through others.  Where a whole
-block of items can be compared at once, such buckets are cut into blocks
-instead, and each two blocks meet in a task of their own.
+would grow with the square of its size, so one of its members, the pivot, is
+compared with the others; whoever is then in one group needs no further
+comparison.  Buckets that still hold several groups are cut into blocks, and
+each two blocks that may hold new links are compared in a task of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from enrichspark.llm.tables import few_or_many, staged
 
-#: In each round a bucket has so many times more pivots than in the last.
-MORE_PIVOTS = 16
 #: Items in a block, and the total of their sizes, on average.
 BLOCK_ITEMS, BLOCK_SIZE = 128, 500_000
 
@@ -99,38 +96,61 @@ def meetings(members: DataFrame, sizes: DataFrame) -> DataFrame:
     return placed.select("bucket", "node", F.explode(met).alias("met")).select("bucket", "met.one", "met.other", "node")
 
 
+def common_counts(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many elements each two of the sets have in common, ``width`` elements at a time."""
+    values, places, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = times[places] > 1
+    order = np.argsort(places[shared], kind="stable")
+    rows, places = rows[shared][order], places[shared][order]
+    counts = np.zeros((len(sets), len(sets)), np.float32)
+    for start in np.arange(0, len(values), width):
+        part = slice(*np.searchsorted(places, [start, start + width]))
+        held = np.zeros((len(sets), width), np.float32)
+        held[rows[part], places[part] - start] = 1
+        counts += held @ held.T
+    np.fill_diagonal(counts, [len(s) for s in sets])
+    return counts
+
+
+def links_in_blocks(members: DataFrame, sizes: DataFrame, items: DataFrame,
+                    sets: Callable[[pa.ChunkedArray], list[np.ndarray]], threshold: float) -> DataFrame:
+    """Links (``a``, ``b``) that join all similar nodes of a bucket, from full comparisons of its blocks.
+
+    ``items`` holds the ``item`` of each ``node``, from which ``sets`` makes the
+    sets to compare.  A group of n linked nodes in two blocks gives fewer than n
+    links, not all its pairs.
+    """
+    def link(table: pa.Table) -> pa.Table:
+        nodes, found = table.column("node").to_numpy(), sets(table.column("item"))
+        lengths, common = np.array([len(s) for s in found]), common_counts(found)
+        similar = common >= threshold * (lengths[:, None] + lengths - common) - 1e-3
+        least, before = nodes, None
+        while before is None or (least != before).any():
+            before, least = least, np.where(similar, least, np.iinfo(np.int64).max).min(1)
+        moved = least != nodes
+        return pa.table({"a": least[moved], "b": nodes[moved]})
+
+    return (meetings(members, sizes).join(items, "node").groupBy("bucket", "one", "other")
+            .applyInArrow(link, "a bigint, b bigint").distinct())
+
+
 def link_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFrame],
-                 compare_all: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Group the nodes of ``members`` (``bucket``, ``node``).
+                 compare_all: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Group the nodes of ``members``, a result of ``shared_buckets``.
 
     ``similar`` takes distinct pairs (``a`` < ``b``) and returns those that are
-    linked.  ``compare_all``, if given, takes what is left after the first round
+    linked.  ``compare_all`` takes the buckets that still hold several groups
     (``bucket``, ``node``, ``component``) and returns links that join all
     that belongs together.  Returns ``node`` and ``component`` for every linked node.
     """
-    left = shared_buckets(members)
-    groups, pivots = None, 1
-    while left.limit(1).count():
-        if groups is not None and compare_all:
-            return connected(compare_all(left).select("a", "b").union(groups))
-        # The first round takes each bucket's smallest node: one minimum, no sort.
-        if groups is None:
-            chosen = left.groupBy("bucket").agg(F.min("node").alias("pivot"))
-        else:
-            order = Window.partitionBy("bucket").orderBy(F.xxhash64("node"), "node")
-            chosen = (left.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
-                      .select("bucket", F.col("node").alias("pivot"), F.col("component").alias("pivot_component")))
-        pairs = left.join(chosen, "bucket").where("node != pivot")
-        if groups is not None:
-            pairs = pairs.where("component != pivot_component")
-        pairs = staged(pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct(), "pairs")
-        found = similar(pairs).select("a", "b")
-        # What was linked before goes on as one link for each node.
-        groups = connected(found if groups is None else found.union(groups))
-        # Pivots have met everyone in their bucket and leave it.
-        left = (left.select("bucket", "node").join(chosen.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
-                .join(few_or_many(groups), "node", "left").withColumn("component", F.coalesce("component", "node")))
-        mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        left = staged(left.join(mixed.select("bucket"), "bucket"), "open-buckets")
-        pivots *= MORE_PIVOTS
-    return groups if groups is not None else members.select("node", F.col("node").alias("component")).limit(0)
+    # Each bucket's smallest node, its pivot, meets the others.
+    pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"))
+    pairs = members.join(pivots, "bucket").where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+    groups = connected(similar(staged(pairs.distinct(), "pairs")).select("a", "b"))
+    left = (members.join(pivots.withColumnRenamed("pivot", "node"), ["bucket", "node"], "left_anti")
+            .join(few_or_many(groups), "node", "left").withColumn("component", F.coalesce("component", "node")))
+    mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    left = staged(left.join(mixed.select("bucket"), "bucket"), "open-buckets")
+    # What was linked before goes on as one link for each node.
+    return connected(compare_all(left).select("a", "b").union(groups)) if left.limit(1).count() else groups

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichspark.llm.linking import link_buckets, meetings
+from enrichspark.llm.linking import link_buckets, links_in_blocks, shared_buckets
 from enrichspark.llm.tables import few_or_many, staged
 from enrichspark.llm.words import Words, hashed_words, mixed, slices
 
@@ -150,44 +150,6 @@ def similar_pairs(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, thresh
     return likely.join(side(full, "a"), "a").join(side(full, "b"), "b").mapInArrow(confirmed, "a bigint, b bigint")
 
 
-def common_counts(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
-    """How many elements each two of the sets have in common, ``width`` elements at a time."""
-    values, places, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    shared = times[places] > 1
-    order = np.argsort(places[shared], kind="stable")
-    rows, places = rows[shared][order], places[shared][order]
-    counts = np.zeros((len(sets), len(sets)), np.float32)
-    for start in np.arange(0, len(values), width):
-        part = slice(*np.searchsorted(places, [start, start + width]))
-        held = np.zeros((len(sets), width), np.float32)
-        held[rows[part], places[part] - start] = 1
-        counts += held @ held.T
-    np.fill_diagonal(counts, [len(s) for s in sets])
-    return counts
-
-
-def links_in_blocks(members: DataFrame, sketches: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """Links (``a``, ``b``) that join all similar documents of a bucket, from full comparisons of its blocks.
-
-    A group of n linked documents in two blocks gives n - 1 links, not all its pairs.
-    """
-    def link(table: pa.Table) -> pa.Table:
-        nodes = table.column("node").to_numpy()
-        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")]
-        sizes, common = np.array([len(s) for s in sets]), common_counts(sets)
-        similar = common >= threshold * (sizes[:, None] + sizes - common) - 1e-3
-        least, before = nodes, None
-        while before is None or (least != before).any():
-            before, least = least, np.where(similar, least, np.iinfo(np.int64).max).min(1)
-        moved = least != nodes
-        return pa.table({"a": least[moved], "b": nodes[moved]})
-
-    met = meetings(members, sketches.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")))
-    full = full_sets(docs, members.select(F.col("node").alias("doc_id"))).withColumnRenamed("doc_id", "node")
-    return met.join(full, "node").groupBy("bucket", "one", "other").applyInArrow(link, "a bigint, b bigint").distinct()
-
-
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Group documents whose sets of word pairs have a Jaccard similarity of ``threshold`` or more.
 
@@ -207,8 +169,13 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                      .agg(F.min(F.struct("doc_id", "n_shingles", "registers", "bands")).alias("first"))
                      .select("key", "key2", "first.*"), "distinct-sets")
     members = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"))
-    groups = link_buckets(members, lambda pairs: similar_pairs(pairs, classes, docs, threshold),
-                          lambda left: links_in_blocks(left, classes, docs, threshold))
+
+    def compare_all(left: DataFrame) -> DataFrame:
+        full = full_sets(docs, left.select(F.col("node").alias("doc_id"))).select(F.col("doc_id").alias("node"), F.col("shingles").alias("item"))
+        sizes = classes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"))
+        return links_in_blocks(left, sizes, full, lambda items: [np.frombuffer(s.as_buffer(), np.uint64) for s in items], threshold)
+
+    groups = link_buckets(shared_buckets(members), lambda pairs: similar_pairs(pairs, classes, docs, threshold), compare_all)
     named = (classes.select("key", "key2", F.col("doc_id").alias("node")).join(groups, "node", "left")
              .select("key", "key2", F.coalesce("component", "node").alias("component_id")))
     return (sketches.select("doc_id", "n_shingles", "key", "key2").join(named, ["key", "key2"], "left")
