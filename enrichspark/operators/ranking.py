@@ -97,13 +97,15 @@ def duplicate_genes(de: DataFrame) -> DataFrame:
     cluster, with the gene's row count and the number of repeated genes."""
     per_gene = Window.partitionBy("sample", "cluster", "gene")
     rows = de.withColumn("n_rows", F.count(F.lit(1)).over(per_gene)).filter("n_rows > 1")
-    per_ranking = Window.partitionBy("sample", "cluster")
-    first_of_gene = F.when(
-        F.row_number().over(per_gene.orderBy("file_path", "row_idx")) == 1, 1
+    # Counted by gene first, so that no task takes in all rows of a ranking.
+    repeated = (
+        de.groupBy("sample", "cluster", "gene").count().filter("count > 1")
+        .groupBy(F.col("sample").alias("_sample"), F.col("cluster").alias("_cluster"))
+        .agg(F.count(F.lit(1)).alias("n_repeated"))
     )
     return (
-        rows.withColumn("_first", first_of_gene)
-        .withColumn("n_repeated", F.count("_first").over(per_ranking))
+        rows.join(repeated, F.col("sample").eqNullSafe(F.col("_sample"))
+                  & F.col("cluster").eqNullSafe(F.col("_cluster")))
         .select("sample", "cluster", "gene", "file_path", "row_idx", "log2fc", "padj",
                 "n_rows", "n_repeated")
     )

@@ -44,11 +44,6 @@ def read_reports(report_rows: DataFrame) -> DataFrame:
     )
 
 
-def report_cells(reports: DataFrame) -> DataFrame:
-    """One cell per sample, library, term and cluster: ``nes`` and ``pval``."""
-    return reports.select("sample", "library", "term", "cluster", "nes", "pval")
-
-
 def read_rnk(rnk_lines: DataFrame) -> DataFrame:
     """Stored ranking files as ranked gene lists.
 
