@@ -8,69 +8,28 @@ linked, and of each linked group only the first line stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrichspark.llm.linking import link_buckets, links_in_blocks, shared_buckets
+from enrichspark.llm.linking import link_buckets, meetings, shared_buckets
+from enrichspark.llm.quality_rules import bind
 from enrichspark.llm.tables import few_or_many, staged
-from enrichspark.llm.words import mixed, slices
 
-#: Characters in a shingle; a power of two.
+#: Characters in a shingle.
 SHINGLE = 8
 #: Bands of so many minima each: lines with a similarity of 0.8 share none
 #: once in 200 pairs, those with 0.85 once in 1,600.
 BANDS, BAND = 10, 4
-_BASE = 0x9E3779B97F4A7C15
-
-
-def hashed_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The characters of all lines in a row, the hash of the shingle at each
-    place, and where the shingles of each line begin and end.
-
-    A line shorter than a shingle is filled up, so that it has one.
-    """
-    lines = [line.ljust(SHINGLE, "\0") for line in lines]
-    characters = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
-    hashes, width = characters.astype(np.uint64), 1
-    while width < SHINGLE:
-        hashes = hashes[:-width] * np.uint64(pow(_BASE, width, 1 << 64)) + hashes[width:]
-        width *= 2
-    ends = np.cumsum([len(line) for line in lines])
-    return characters, mixed(hashes), np.concatenate([[0], ends[:-1]]), ends - SHINGLE + 1
-
+#: A line with more characters to a word, as in scripts without spaces, is
+#: searched by all its shingles.
+LONG_WORDS = 25
 
-def shingle_sets(lines: list[str]) -> list[np.ndarray]:
-    """The sorted hashes of each line's distinct shingles."""
-    _, hashes, starts, ends = hashed_shingles(lines)
-    return [np.unique(hashes[a:b]) for a, b in zip(starts, ends)]
 
-
-def bands(lines: list[str]) -> np.ndarray:
-    """The bands of each line, one row each.
-
-    They rest on the shingles at the beginnings of words.  Lines of very long
-    words, such as scripts without spaces, give all their shingles.
-    """
-    characters, hashes, starts, ends = hashed_shingles(lines)
-    chosen = np.concatenate([[True], characters[:-1] == 32])
-    chosen[starts] = True
-    lengths = ends - starts + SHINGLE - 1
-    chosen |= np.repeat(lengths > 25 * np.add.reduceat(chosen, starts, dtype=np.int64), lengths)
-    for k in range(SHINGLE - 1):
-        chosen[ends + k] = False  # these would run into the next line
-    values = hashes[chosen[:len(hashes)]]
-    first = np.concatenate([[0], np.cumsum(np.add.reduceat(chosen, starts, dtype=np.int64))[:-1]])
-    factors = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, (BANDS, BAND, 2), dtype=np.uint64)
-    found = np.zeros((len(lines), BANDS), np.uint64)
-    for band in range(BANDS):
-        for turn, factor in factors[band]:
-            least = np.minimum.reduceat((values ^ turn) * (factor | np.uint64(1)), first)
-            found[:, band] = mixed(found[:, band] + least + np.uint64(band))
-    return found.view(np.int64)
+def shingles(line: Column, begins: str = "") -> Column:
+    """The shingles of a line at places that match ``begins``; a line shorter
+    than a shingle is filled up, so that it has one."""
+    filled = F.when(F.length(line) < SHINGLE, F.rpad(line, SHINGLE, "\0")).otherwise(line)
+    return F.regexp_extract_all(filled, F.lit(f"(?s){begins}(?=(.{{{SHINGLE}}}))"), F.lit(1))
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -80,32 +39,67 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 
 def signed_lines(lines: DataFrame) -> DataFrame:
-    """``node`` and ``bands`` of every line."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "line"):
-                found = pa.array(bands(part.column("line").to_pylist()).ravel())
-                ends = pa.array(np.arange(0, len(found) + 1, BANDS, dtype=np.int32))
-                yield pa.RecordBatch.from_arrays([part.column("node"), pa.ListArray.from_arrays(ends, found)], ["node", "bands"])
+    """``node`` and ``bands`` of every distinct line."""
+    line = F.col("line")
+    words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    searched = F.when(F.length(line) > LONG_WORDS * words, shingles(line)).otherwise(shingles(line, "(?:^|(?<= ))"))
+    hashed = lines.select("node", F.explode(searched).alias("shingle")).select("node", F.xxhash64("shingle").alias("value"))
+    least = hashed.groupBy("node").agg(*[F.min(F.hash("value", F.lit(i))).alias(f"least_{i}") for i in range(BANDS * BAND)])
+    return least.select("node", F.array(*[F.xxhash64(F.lit(band), *[f"least_{band * BAND + i}" for i in range(BAND)])
+                                          for band in range(BANDS)]).alias("bands"))
 
-    return lines.select("node", "line").mapInArrow(read, "node bigint, bands array<bigint>")
+
+def alike(one: Column, other: Column, threshold: float) -> Column:
+    """Whether two arrays of distinct shingles reach the similarity."""
+    sizes = F.size(one) + F.size(other)
+    fits = F.least(F.size(one), F.size(other)) >= threshold * F.greatest(F.size(one), F.size(other))
+    return fits & (F.size(F.array_intersect(one, other)) * (1 + threshold) >= threshold * sizes - 1e-9)
 
 
 def similar_lines(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs (``a``, ``b``) of lines whose shingle sets reach the similarity."""
-    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "one"):
-                keep = []
-                for one, other in zip(*(shingle_sets(part.column(c).to_pylist()) for c in ("one", "other"))):
-                    enough = min(len(one), len(other)) >= threshold * max(len(one), len(other))
-                    both = len(np.intersect1d(one, other, assume_unique=True)) if enough else 0
-                    keep.append(both >= threshold * (len(one) + len(other) - both) - 1e-9)
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    def side(name: str, item: str) -> DataFrame:
+        return texts.select(F.col("node").alias(name), F.col("item").alias(item))
+
+    sets = (pairs.join(side("a", "one"), "a").join(side("b", "other"), "b")
+            .select("a", "b", *[F.array_distinct(shingles(F.col(c))).alias(c) for c in ("one", "other")]))
+    return sets.where(alike(F.col("one"), F.col("other"), threshold)).select("a", "b")
 
-    return (pairs.join(texts.select(F.col("node").alias("a"), F.col("item").alias("one")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("item").alias("other")), "b")
-            .select("a", "b", "one", "other").mapInArrow(confirmed, "a bigint, b bigint"))
+
+def links_within(lines: Column, threshold: float) -> Column:
+    """Links that join all similar lines of an array of ``node``, ``component``
+    and ``set``; fewer links than lines.
+
+    Every line takes the smallest label among the earlier lines it is similar
+    to, and so do all that had one of these labels.
+    """
+    def join(labels: Column, line: Column) -> Column:
+        def near(label, i):
+            other = F.get(lines, i)
+            return F.when((other["component"] != line["component"]) & alike(other["set"], line["set"], threshold), label)
+
+        def relabelled(found):
+            label = F.coalesce(F.array_min(found), line["node"])
+            return bind(label, lambda own: F.concat(F.transform(
+                labels, lambda l: F.when(F.array_contains(found, l), own).otherwise(l)), F.array(own)))
+
+        return bind(F.array_compact(F.transform(labels, near)), relabelled)
+
+    labels = F.aggregate(lines, F.array().cast("array<bigint>"), join)
+    return F.filter(F.zip_with(labels, lines, lambda label, line: F.struct(label.alias("a"), line["node"].alias("b"))),
+                    lambda link: link["a"] != link["b"])
+
+
+def links_in_blocks(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (``a``, ``b``) between similar lines of a bucket that are in different
+    components, from full comparisons of its blocks, which are of bounded size."""
+    sizes = texts.select("node", F.length("item").alias("size"))
+    known = members.select("bucket", "node", "component")
+    met = (meetings(members, sizes).join(known, ["bucket", "node"]).join(texts, "node")
+           .groupBy("bucket", "one", "other").agg(F.collect_list(F.struct("node", "component", "item")).alias("lines")))
+    sets = F.transform("lines", lambda l: F.struct(
+        l["node"].alias("node"), l["component"].alias("component"), F.array_distinct(shingles(l["item"])).alias("set")))
+    return met.select(F.inline(bind(sets, lambda lines: links_within(lines, threshold)))).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, carried: tuple[str, ...] = ()) -> DataFrame:
@@ -128,9 +122,8 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, carried: tuple[
     needed = staged(members.select("node").distinct(), "compared-lines")
     texts = staged(lines.select("node", "line").join(few_or_many(needed), "node")
                    .groupBy("node").agg(F.first("line").alias("item")), "line-texts")
-    sizes = texts.select("node", F.length("item").alias("size"))
-    groups = link_buckets(members, lambda pairs: similar_lines(pairs, texts, threshold), lambda left: links_in_blocks(
-        left, sizes, texts, lambda items: shingle_sets(items.to_pylist()), threshold))
+    groups = link_buckets(members, lambda pairs: similar_lines(pairs, texts, threshold),
+                          lambda left: links_in_blocks(left, texts, threshold))
     # For each distinct line, where it stands first and how often it occurs.
     seen = (lines.groupBy("node").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("times"))
             .join(few_or_many(groups), "node", "left").withColumn("component", F.coalesce("component", "node")))
