@@ -87,7 +87,7 @@ class Prerank:
         return (
             runs.select(*self.key, "library").distinct()
             .join(self.keys, self.key).join(libs, "library")
-            .select("rid", "lid")
+            .select("rid", "lid").distinct()
         )
 
     def named(self, df: DataFrame) -> DataFrame:
@@ -99,10 +99,7 @@ class Prerank:
         """Every run's matched sets, one row each with its hits array (no
         size filter), materialised once: all later stages read it."""
         if self._hits is None:
-            hits = set_hits(self.ranking, self.members)
-            if self.runs is not None:
-                hits = hits.join(self.runs, RUN_IDS, "left_semi")
-            self._hits = cut_lineage(hits)
+            self._hits = cut_lineage(set_hits(self.ranking, self.members, self.runs))
         return self._hits
 
     @property

@@ -103,7 +103,7 @@ def run_grid(ranking: DataFrame, sets: DataFrame) -> DataFrame:
     return rankings.crossJoin(F.broadcast(libraries)).select(*RUN_KEY)
 
 
-def set_hits(ranking: DataFrame, members: DataFrame) -> DataFrame:
+def set_hits(ranking: DataFrame, members: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """One row per run and matched set, its hits as one sorted array.
 
     ``ranking`` is an ``indexed_ranking``.  Columns: ``rid, lid, sid,
@@ -111,9 +111,13 @@ def set_hits(ranking: DataFrame, members: DataFrame) -> DataFrame:
     score)`` in position order, ``w = |score|``.  The member join is a
     broadcast hash join (after a size check), so the hit rows keep the
     ranking's ``rid`` partitioning and the per-set grouping needs no further
-    shuffle.  A group is one set of one run: at most the set's size.
+    shuffle.  A group is one set of one run: at most the set's size.  With
+    ``runs`` (``rid, lid``) only their libraries are matched.
     """
-    joined = ranking.join(broadcast_if_small(members), "gene")
+    on = ["gene"]
+    if runs is not None:
+        ranking, on = ranking.join(broadcast_if_small(runs), "rid"), ["lid", "gene"]
+    joined = ranking.join(broadcast_if_small(members), on)
     return (
         joined.groupBy(*SET_IDS).agg(
             F.sort_array(F.collect_list(F.struct(

@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichspark.functions import terms as term_fns
+from enrichspark.functions.paths import sample_from_path
+from enrichspark.functions.scores import DEFAULT_EPS
+from enrichspark.operators import clustering, de_table, matrix
 from enrichspark.operators import reports as report_ops
 from enrichspark.operators import scoring, sets as set_ops
 from enrichspark.operators.prerank import RESULT_COLUMNS, Prerank
+from enrichspark.operators.prerank import order_report as order_rows
+from enrichspark.operators.ranking import build_rankings
+from enrichspark.operators.sets import SET_IDS
 from enrichspark.plans import ingest
 from enrichspark.plans.ingest import ranked_genes
-from enrichspark.session import read_table, scratch_path
+from enrichspark.session import cut_lineage, read_table, scratch_path
+from enrichspark.sources import de_sheets as sheets
 from enrichspark.sources import files, gmt
 from enrichspark.sources import reports as report_src
 
@@ -192,18 +199,51 @@ def missing_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.missing_runs(grid, stored)
 
 
-def resume_missing_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resume_missing_runs(spark: SparkSession, tables_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
     """Stored results plus freshly computed results of the runs that have no
-    stored report; stored runs are never recomputed."""
+    stored report; stored runs are never recomputed.  The merged rows are
+    written to ``out_dir`` (a scratch folder by default) and returned from there."""
     stored = report_src.read_reports(read_table(spark, tables_dir, "report_rows"))
-    ranking = ranked_genes(spark, tables_dir)
+    ranking = cut_lineage(ranked_genes(spark, tables_dir))
     sets = libraries(spark, tables_dir)
     todo = report_ops.missing_runs(set_ops.run_grid(ranking, sets), stored)
     computed = Prerank(ranking, sets, runs=todo).results()
-    return (
+    merged = (
         stored.select(*RESULT_COLUMNS).withColumn("origin", F.lit("stored"))
         .unionByName(computed.withColumn("origin", F.lit("computed")))
     )
+    path = out_dir or scratch_path(spark, "resumed")
+    merged.write.parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)
+
+
+def resume_from_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Finish an ``enrich_clusters`` job that stopped after some of its reports.
+
+    Runs with a report under ``out_dir`` are read back; the others are computed
+    and their reports put beside them, so that resuming once more finds nothing
+    to do.  Runs without any tested set are noted in ``runs_without_results``.
+    """
+    reports, empty = f"{out_dir}/reports", f"{out_dir}/runs_without_results"
+    ranking = cut_lineage(ranked_genes(spark, tables_dir))
+    sets = libraries(spark, tables_dir)
+    done = files.read_written_reports(spark, reports).select(*RUN_KEY).distinct()
+    if files.exists(spark, empty):
+        done = done.union(spark.read.parquet(empty).select(*RUN_KEY))
+    todo = cut_lineage(report_ops.missing_runs(set_ops.run_grid(ranking, sets), done))
+    if not todo.isEmpty():
+        computed = cut_lineage(Prerank(ranking, sets, runs=todo).results())
+        files.write_reports(computed, reports, add=True)
+        todo.join(computed.select(*RUN_KEY), RUN_KEY, "left_anti").write.mode("append").parquet(empty)
+    return order_rows(files.read_written_reports(spark, reports)).select(*RESULT_COLUMNS)
+
+
+def _written_results(results: DataFrame, root: str) -> DataFrame:
+    """Write the results table under ``root`` and read it back, so that later
+    actions do not compute the permutations again."""
+    results.write.partitionBy("sample", "library").parquet(f"{root}/results")
+    return results.sparkSession.read.schema(RESULTS_SCHEMA).parquet(f"{root}/results").select(*RESULT_COLUMNS)
 
 
 def enrich_clusters(spark: SparkSession, tables_dir: str,
@@ -216,9 +256,7 @@ def enrich_clusters(spark: SparkSession, tables_dir: str,
     cluster), ``gene_sets/`` (one matched library file per run),
     ``reports/`` (one report per run), ``summaries/`` (one per sample and
     library), ``runs_without_results/`` (runs with no tested set) and
-    ``results/`` (the returned rows, as Parquet).  The rows are read back
-    from ``results/``, so later actions reuse the written table instead of
-    recomputing the permutations.
+    ``results/`` (the returned rows, as Parquet).  None of these may exist.
     """
     root = (out_dir or scratch_path(spark, "enrich_clusters")).rstrip("/")
     ranking = ranked_genes(spark, tables_dir)
@@ -226,19 +264,76 @@ def enrich_clusters(spark: SparkSession, tables_dir: str,
     e = Prerank(ranking, sets)
     files.write_rnk(e.named_ranking, f"{root}/rankings")
     files.write_gmt(_tested_sets(e), f"{root}/gene_sets")
-    results = e.results()
-    results.write.mode("overwrite").partitionBy("sample", "library").parquet(
-        f"{root}/results")
-    written = spark.read.schema(RESULTS_SCHEMA).parquet(f"{root}/results").select(
-        *RESULT_COLUMNS)
+    written = _written_results(e.results(), root)
     files.write_reports(written, f"{root}/reports")
     files.write_summaries(written, f"{root}/summaries")
     grid = set_ops.run_grid(e.named_ranking, sets)
     empty = grid.join(written.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti")
-    empty.write.mode("overwrite").parquet(f"{root}/runs_without_results")
+    empty.write.parquet(f"{root}/runs_without_results")
     return written
 
 
+def prerank_any_case(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full enrichment with library members matched regardless of case."""
+    return Prerank(ranked_genes(spark, tables_dir), gmt.any_case(libraries(spark, tables_dir))).results()
+
+
+def enrich_heatmap(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clustered heatmap cells of freshly computed enrichment.
+
+    Writes ``results/`` and ``summaries/`` under ``out_dir`` (a scratch folder by
+    default).  Groups too small to cluster give no rows.
+    """
+    root = (out_dir or scratch_path(spark, "enrich_heatmap")).rstrip("/")
+    written = _written_results(prerank(spark, tables_dir), root)
+    files.write_summaries(written, f"{root}/summaries")
+    return clustering.heatmap_table(matrix.display_cells(matrix.result_cells(written)))
+
+
+def noise_driven_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each significant term rests on genes that only tie-breaking
+    noise has ranked: such genes in its leading edge and in its matched set."""
+    e = enrichment(spark, tables_dir)
+    significant = e.nes().where("perm = 0 and pval < 0.05").select(*SET_IDS, "pval")
+    noise = F.transform(F.filter("hits", lambda h: h["w"] <= DEFAULT_EPS), lambda h: h["gene"])
+    rows = (e.observed().join(significant, SET_IDS)
+            .join(e.tested_sets.select(*SET_IDS, noise.alias("noise")), SET_IDS)
+            .withColumn("n_lead_noise", F.size(F.array_intersect("lead_genes", "noise"))))
+    return e.named(rows).select(
+        *RUN_KEY, "term", "es", "pval", "lead_size", "set_size", "n_lead_noise",
+        F.size("noise").alias("n_set_noise"), (F.col("n_lead_noise") / F.col("lead_size")).alias("lead_noise_share"))
+
+
+def reload_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each term's enrichment before and after the newest load of reloaded workbooks.
+
+    Both versions of a sample are two rankings of one enrichment.  Samples
+    without a reloaded workbook are left out before anything is ranked.
+    """
+    rows = read_table(spark, tables_dir, "de_sheets").where(F.col("sheet") == sheets.DE_SHEET)
+    reloaded = (sheets.sheet_loads(rows).groupBy("file_path").agg(F.count("*").alias("loads"))
+                .where("loads > 1").select("file_path"))
+    newest = cut_lineage(sheets.current_loads(rows).join(reloaded, "file_path").select("file_path", "batch_id"))
+    samples = newest.select(sample_from_path("file_path").alias("sample")).distinct()
+    touched = rows.withColumn("sample", sample_from_path("file_path")).join(samples, "sample", "left_semi").drop("sample")
+    before = touched.join(newest, ["file_path", "batch_id"], "left_anti")
+
+    def ranked(version: str, loads: DataFrame) -> DataFrame:
+        ranking = build_rankings(de_table.load_de_table(loads)).select(*ingest.RANKING_COLUMNS)
+        return ranking.withColumn("version", F.lit(version))
+
+    both = ranked("old", before).union(ranked("new", touched))
+    results = Prerank(both, libraries(spark, tables_dir), key=("version", "sample", "cluster")).results()
+
+    def of(version: str, column: str):
+        return F.max(F.when(F.col("version") == version, F.col(column))).alias(f"{version}_{column}")
+
+    compared = results.groupBy(*RUN_KEY, "term").agg(
+        *[of(version, column) for column in ("nes", "pval") for version in ("old", "new")])
+    was, now = (F.coalesce(F.col(f"{v}_pval") < 0.05, F.lit(False)) for v in ("old", "new"))
+    return compared.withColumn("change", F.when(was & now, "kept").when(now, "gained").when(was, "lost").otherwise("none"))
+
+
 # Result SQL (DuckDB, raw tables registered as views under their names)
 # stating what the jobs above return; the tests compare each job with it.
 

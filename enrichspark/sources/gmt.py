@@ -8,9 +8,11 @@ are still handled as DataFrames so a large collection needs no driver work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from enrichspark.functions.genes import normalize_gene
+
 
 def parsed_lines(gmt_lines: DataFrame) -> DataFrame:
     """Every line split into fields; ``genes`` is null for lines without a member.
@@ -50,6 +52,29 @@ def read_gmt(gmt_lines: DataFrame) -> DataFrame:
     )
 
 
+def read_gmt_files(spark: SparkSession, path: str) -> DataFrame:
+    """The sets of all library files under ``path``, as ``read_gmt`` gives them.
+
+    A library is named by its ``library=NAME`` folder, or else by its file
+    name without ``.gmt``.  Lines end at a newline.  A file is read whole, by
+    one task: libraries hold some megabytes.
+    """
+    def decoded(c):
+        return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    place = decoded(F.col("_metadata.file_path"))
+    folder = F.regexp_extract(place, r"/library=([^/]*)/[^/]*$", 1)
+    library = F.when(folder != "", decoded(folder)).otherwise(F.regexp_extract(place, r"([^/]*?)(\.gmt)?$", 1))
+    return read_gmt(files.select(library.alias("library"), F.posexplode(F.split("value", "\n", -1)).alias("line_no", "line")))
+
+
+def any_case(sets: DataFrame) -> DataFrame:
+    """``sets`` with members normalised as ranked genes are, each once."""
+    names = F.transform("genes", normalize_gene)
+    return sets.withColumn("genes", F.array_distinct(F.filter(names, lambda g: g != "")))
+
+
 def gmt_members(sets: DataFrame) -> DataFrame:
     """One row per library, term and member: ``library, term, gene, idx, n_members``."""
     return sets.select(
