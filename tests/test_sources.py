@@ -72,7 +72,7 @@ def test_gmt_round_trip(spark):
 
 
 def test_summaries_skip_files_without_required_columns(spark):
-    root = tempfile.mkdtemp(prefix="summ-")
+    root = os.path.join(tempfile.mkdtemp(prefix="summ-"), "out")
     results = spark.createDataFrame(
         [("s", 1, "lib", "T1", 0.5, 1.2, 0.01, 0.1, 0.2, 2, 10, 0.125, ["A", "B"], 1)],
         "sample string, cluster int, library string, term string, es double, nes double, "
