@@ -1,7 +1,7 @@
 """Removal of lines that occur before, in the same or nearly the same words.
 
-A line is its set of character shingles.  For the search, only the shingles
-at the beginnings of words are hashed to minima; several minima make a band.
+A line is its set of character shingles.  For the search, the shingles are
+hashed to minima; several minima make a band.
 Lines that share a band are compared on their full sets, similar ones are
 linked, and of each linked group only the first line stays.
 """
@@ -24,52 +24,49 @@ SHINGLE = 8
 #: Bands of so many minima each: lines with a similarity of 0.8 share none
 #: once in 200 pairs, those with 0.85 once in 1,600.
 BANDS, BAND = 10, 4
+#: Bytes of lines that are signed at once, few enough for a processor's cache.
+SIGNED_BYTES = 100_000
 _BASE = 0x9E3779B97F4A7C15
 
 
-def hashed_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The characters of all lines in a row, the hash of the shingle at each
-    place, and where the shingles of each line begin and end.
+def hashed_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of the shingle at each place of all lines in a row, and where
+    the shingles of each line begin and end.
 
     A line shorter than a shingle is filled up, so that it has one.
     """
     lines = [line.ljust(SHINGLE, "\0") for line in lines]
-    characters = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
-    hashes, width = characters.astype(np.uint64), 1
+    hashes, width = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64), 1
     while width < SHINGLE:
         hashes = hashes[:-width] * np.uint64(pow(_BASE, width, 1 << 64)) + hashes[width:]
         width *= 2
     ends = np.cumsum([len(line) for line in lines])
-    return characters, mixed(hashes), np.concatenate([[0], ends[:-1]]), ends - SHINGLE + 1
+    return mixed(hashes), np.concatenate([[0], ends[:-1]]), ends - SHINGLE + 1
 
 
 def shingle_sets(lines: list[str]) -> list[np.ndarray]:
     """The sorted hashes of each line's distinct shingles."""
-    _, hashes, starts, ends = hashed_shingles(lines)
+    hashes, starts, ends = hashed_shingles(lines)
     return [np.unique(hashes[a:b]) for a, b in zip(starts, ends)]
 
 
 def bands(lines: list[str]) -> np.ndarray:
-    """The bands of each line, one row each.
-
-    They rest on the shingles at the beginnings of words.  Lines of very long
-    words, such as scripts without spaces, give all their shingles.
-    """
-    characters, hashes, starts, ends = hashed_shingles(lines)
-    chosen = np.concatenate([[True], characters[:-1] == 32])
-    chosen[starts] = True
-    lengths = ends - starts + SHINGLE - 1
-    chosen |= np.repeat(lengths > 25 * np.add.reduceat(chosen, starts, dtype=np.int64), lengths)
+    """The bands of each line, one row each, from the minima over all its shingles."""
+    hashes, starts, ends = hashed_shingles(lines)
+    inside = np.ones(len(hashes) + SHINGLE - 1, bool)
     for k in range(SHINGLE - 1):
-        chosen[ends + k] = False  # these would run into the next line
-    values = hashes[chosen[:len(hashes)]]
-    first = np.concatenate([[0], np.cumsum(np.add.reduceat(chosen, starts, dtype=np.int64))[:-1]])
-    factors = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, (BANDS, BAND, 2), dtype=np.uint64)
+        inside[ends + k] = False  # these would run into the next line
+    # Half of the bits order the shingles as well and take half the time.
+    values = (hashes[inside[:len(hashes)]] >> np.uint64(32)).astype(np.uint32)
+    first = np.concatenate([[0], np.cumsum(ends - starts)[:-1]])
+    factors = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 32, (BANDS, BAND, 2), dtype=np.uint32)
     found = np.zeros((len(lines), BANDS), np.uint64)
+    scratch = np.empty_like(values)
     for band in range(BANDS):
         for turn, factor in factors[band]:
-            least = np.minimum.reduceat((values ^ turn) * (factor | np.uint64(1)), first)
-            found[:, band] = mixed(found[:, band] + least + np.uint64(band))
+            np.bitwise_xor(values, turn, out=scratch)
+            np.multiply(scratch, factor | np.uint32(1), out=scratch)
+            found[:, band] = mixed(found[:, band] + np.minimum.reduceat(scratch, first) + np.uint64(band))
     return found.view(np.int64)
 
 
@@ -83,7 +80,7 @@ def signed_lines(lines: DataFrame) -> DataFrame:
     """``node`` and ``bands`` of every line."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "line"):
+            for part in slices(batch, "line", SIGNED_BYTES):
                 found = pa.array(bands(part.column("line").to_pylist()).ravel())
                 ends = pa.array(np.arange(0, len(found) + 1, BANDS, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays([part.column("node"), pa.ListArray.from_arrays(ends, found)], ["node", "bands"])

@@ -1,5 +1,7 @@
 """Kept lines against all pairs of lines compared in full."""
 
+import random
+
 from enrichspark.llm.line_dedup import drop_repeated_lines
 
 
@@ -53,3 +55,13 @@ def test_changed_words(spark):
     texts = [line, line.replace("word7 ", "other "), "\n".join([line[::-1], line.replace("word30", "x")]), "中文" * 60, "中文" * 61 + "字"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert [r.text for r in sorted(drop_repeated_lines(docs).collect())] == [line, "", line[::-1], texts[3], texts[4]]
+
+
+def test_one_character_more(spark):
+    # Made up: short lines with and without spaces, and the same with a character added at either end.
+    rng = random.Random(6)
+    lines = ["All rights reserved 2024 by us", "中文字符没有空格的一行短文本也要能够找到它的近似行"]
+    lines += ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=k)) for k in range(20, 32)]
+    texts = ["\n".join(lines), "\n".join(l + "x" for l in lines), "\n".join("x" + l for l in lines)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert [r.text for r in sorted(drop_repeated_lines(docs).collect())] == [texts[0], "", ""]
