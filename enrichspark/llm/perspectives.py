@@ -9,20 +9,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-#: Turn numbers that one example spans; a longer dialogue continues in the next part.
+#: Turns that one example adds; a longer dialogue continues in the next part.
 PART_TURNS = 64
+#: Turns before a later part that it repeats as context.
+CONTEXT_TURNS = 16
 
 
 def rotate_perspectives(turns: DataFrame, instruction_roles: tuple[str, ...] = ("system",),
-                        part_turns: int = PART_TURNS) -> DataFrame:
+                        part_turns: int = PART_TURNS, context_turns: int = CONTEXT_TURNS) -> DataFrame:
     """Render every dialogue once for each participant.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` (who speaks) and ``text``.
-    Returns one row per conversation, part and participant: ``conv_id``,
+    Returns one row per conversation, part and participant who speaks in it: ``conv_id``,
     ``part``, ``perspective``, ``text`` and ``learned``, the character spans
     (start inclusive, end exclusive, from 0) that the loss covers: the
-    participant's own words with the closing mark after each turn.
+    participant's own new words with the closing mark after each turn.
+
+    Turns are counted in their order, whatever their numbers.  After every
+    ``part_turns`` a new part begins.  It opens with each different instruction given
+    so far and the last ``context_turns`` turns, none of which is learned again.
 
     A turn reads ``<|assistant|>``, ``<|user NAME|>`` or ``<|system|>``, a
     newline, its words, ``<|end|>`` and a newline.  ``<|`` inside words or
@@ -38,21 +45,29 @@ def rotate_perspectives(turns: DataFrame, instruction_roles: tuple[str, ...] = (
         return F.replace(c, F.lit("<|"), F.lit("< |"))
 
     rows = (turns.where("conv_id is not null")
-            .select("conv_id", F.floor(F.coalesce(F.col("turn"), F.lit(0)) / part_turns).alias("part"), "turn",
-                    F.coalesce("role", F.lit("unknown")).alias("role"),
+            .select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"),
                     F.coalesce("text", F.lit("")).alias("text"))
             .distinct())
-    said = F.array_sort(F.collect_list(F.struct("turn", "role", "text")))
-    parts = rows.groupBy("conv_id", "part").agg(said.alias("said"))
-    each = parts.withColumn("perspective", F.explode(F.array_distinct(F.filter(
-        F.transform("said", lambda t: t["role"]), lambda r: ~r.isin(*instruction_roles)))))
+    dialogue = Window.partitionBy("conv_id")
+    placed = (rows.withColumn("place", F.row_number().over(dialogue.orderBy("turn", "role", "text")) - 1)
+              .withColumn("last", F.floor((F.count("*").over(dialogue) - 1) / part_turns))
+              .withColumn("time", F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("place")))
+              .withColumn("home", F.floor(F.col("place") / part_turns)))
+    # Instructions go on to all later parts, other turns to those that they closely precede.
+    until = F.when(F.col("role").isin(*instruction_roles) & (F.col("time") == 1), F.col("last")).otherwise(
+        F.least("last", F.floor((F.col("place") + context_turns) / part_turns)))
+    said = F.array_sort(F.collect_list(F.struct("place", "role", "text", (F.col("part") == F.col("home")).alias("new"))))
+    parts = (placed.withColumn("part", F.explode(F.sequence("home", until)))
+             .groupBy("conv_id", "part").agg(said.alias("said")))
+    each = parts.withColumn("perspective", F.explode(F.array_distinct(F.transform(F.filter(
+        "said", lambda t: t["new"] & ~t["role"].isin(*instruction_roles)), lambda t: t["role"]))))
 
     def rendered(t):
         head = (F.when(t["role"].isin(*instruction_roles), F.lit("<|system|>\n"))
                 .when(t["role"] == F.col("perspective"), F.lit("<|assistant|>\n"))
                 .otherwise(F.concat(F.lit("<|user "), safe(t["role"]), F.lit("|>\n"))))
         return F.struct(head.alias("head"), F.concat(safe(t["text"]), F.lit("<|end|>")).alias("body"),
-                        (t["role"] == F.col("perspective")).alias("own"))
+                        (t["new"] & (t["role"] == F.col("perspective"))).alias("learned"))
 
     shown = each.withColumn("shown", F.transform("said", rendered))
     span = "array<struct<start:bigint,end:bigint>>"
@@ -60,7 +75,7 @@ def rotate_perspectives(turns: DataFrame, instruction_roles: tuple[str, ...] = (
     def step(acc, t):
         start = acc["at"] + F.length(t["head"])
         end = start + F.length(t["body"])
-        return F.struct((end + 1).alias("at"), F.when(t["own"], F.concat(acc["spans"], F.array(F.struct(
+        return F.struct((end + 1).alias("at"), F.when(t["learned"], F.concat(acc["spans"], F.array(F.struct(
             start.alias("start"), end.alias("end"))))).otherwise(acc["spans"]).alias("spans"))
 
     return shown.select(

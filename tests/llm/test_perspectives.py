@@ -32,6 +32,21 @@ def test_every_speaker_becomes_the_assistant(spark):
 def test_odd_turns(spark):
     rows = [(None, 0, "a", "x", ""), (2, None, None, None, ""), (3, 0, "system", "alone", ""), (4, 0, "a", "x", ""), (4, 64, "a", "y", "")]
     got = {(r.conv_id, r.part): r for r in rotate_perspectives(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert set(got) == {(2, 0), (4, 0), (4, 1)}
+    assert set(got) == {(2, 0), (4, 0)}
+    assert [t[1] for t in read_back(got[4, 0])] == ["x", "y"]
     assert got[2, 0].perspective == "unknown" and got[2, 0].text == "<|assistant|>\n<|end|>\n"
     assert rotate_perspectives(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_dialogue(spark):
+    # Made-up dialogue with sparse turn numbers, a repeated instruction and a later one.
+    said = [("system", "Be kind.") if i in (0, 3) else ("system", "Be brief.") if i == 5 else (("ann", "bob")[i % 2], f"words {i}")
+            for i in range(25)]
+    turns = spark.createDataFrame([(1, 100 * i, role, text, "") for i, (role, text) in enumerate(said)], SCHEMA)
+    got = {(r.part, r.perspective): r for r in rotate_perspectives(turns, part_turns=10, context_turns=3).collect()}
+    assert set(got) == {(part, me) for part in range(3) for me in ("ann", "bob")}
+    for (part, me), row in got.items():
+        opening = [said[0], said[5]] + said[10 * part - 3:10 * part] if part else []
+        new = said[10 * part:10 * part + 10]
+        assert read_back(row) == [("assistant" if who == me else who, text, i >= len(opening) and who == me)
+                                  for i, (who, text) in enumerate(opening + new)]
