@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs come with a guarantee.
 
 Every text gets a few plain measures.  For each rule and each length band,
-labelled documents decide the cutoff: one is admissible only if an exact
-binomial test shows that it rejects no more than the tolerated share of good
-documents, with the error level split over all cutoffs that are tried.
+labelled documents decide the cutoff.  The cutoffs of a band are tightened one
+after the other, as long as an exact binomial test shows that all of them
+together reject no more than the tolerated share of good documents.  What was
+shown for tighter cutoffs holds for looser ones, so only the bands share the error.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ RULES = ("symbol_rate", "shout_rate", "dup_line_rate", "repeat_rate")
 STEPS = 20
 #: Texts are judged among texts of like length: fewer words than these, or more.
 BANDS = (50, 500)
+#: One in so many good documents helps to order the cutoffs and does not test them.
+ASIDE = 10
 #: Words in a window that counts as repeated.
 WINDOW = 8
 
@@ -120,27 +123,40 @@ def safe_cutoffs(measures: DataFrame, labels: DataFrame, false_rejections: float
     good ones is taken; a rule without any has no row.  The result has at most
     (bands x rules) rows.
     """
-    tests = (len(BANDS) + 1) * len(RULES) * STEPS
-    known = (_rates(measures).join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-             .withColumn("rule", F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("rate"))
-                                                     for r in RULES]))))
     # A rate above (step / STEPS) is rejected by the cutoff at that step.
-    steps = (known.groupBy("band", "rule.rule", F.ceil(F.col("rule.rate") * STEPS).cast("int").alias("above"))
-             .agg(F.sum((F.col("quality") == 1).cast("bigint")).alias("good"),
-                  F.sum((F.col("quality") != 1).cast("bigint")).alias("bad")))
+    above = F.array(*[F.ceil(F.col(r) * STEPS).cast("int") for r in RULES]).alias("above")
+    good, aside = F.col("quality") == 1, F.pmod(F.xxhash64("doc_id"), F.lit(ASIDE)) == 0
+    known = staged(_rates(measures).join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
+                   .groupBy("band", above).agg(F.sum((good & ~aside).cast("bigint")).alias("good"),
+                                               F.sum((good & aside).cast("bigint")).alias("aside"),
+                                               F.sum((~good).cast("bigint")).alias("bad")), "labelled-rates")
+    rules = F.array(*[F.struct(F.lit(r).alias("rule"), F.get("above", F.lit(i)).alias("above")) for i, r in enumerate(RULES)])
+    each = known.withColumn("rule", F.explode(rules)).select("band", F.col("above").alias("rates"), "good", "aside", "bad", "rule.*")
     # Few rows from here on: one for each band, rule and step.
+    kinds = ("good", "aside", "bad")
+    steps = each.groupBy("band", "rule", "above").agg(*[F.sum(k).alias(k) for k in kinds])
     grid = steps.groupBy("band", "rule").agg(
-        F.sum("good").alias("n"), F.collect_list(F.struct("above", "good", "bad")).alias("counts"))
+        F.sum("good").alias("n"), F.collect_list(F.struct("above", *kinds)).alias("counts"))
     tried = grid.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(STEPS))))
 
     def rejected(kind):
         return F.aggregate(F.filter("counts", lambda c: c["above"] > F.col("step")), F.lit(0).cast("bigint"),
                            lambda a, c: a + c[kind])
 
-    tried = tried.select("band", "rule", "step", "n", rejected("good").alias("good"), rejected("bad").alias("bad"))
-    limit = false_rejections / len(RULES)
-    sure = tried.where((F.col("bad") > F.col("good")) & (F.col("good") <= F.col("n") * limit)).where(
-        binomial_tail(F.col("good"), F.col("n"), limit) <= error / tests)
+    tried = tried.select("band", "rule", "step", "n", *[rejected(k).alias(k) for k in kinds])
+    # The order must not depend on the good documents that test it: those set aside and those of other bands decide.
+    elsewhere = F.sum("good").over(Window.partitionBy("rule", "step")) - F.col("good")
+    path = staged(tried.withColumn("elsewhere", elsewhere).withColumn("turn", F.row_number().over(
+        Window.partitionBy("band").orderBy("aside", "elsewhere", F.desc("step"), "rule"))), "cutoff-order")
+    # A document is lost at the first cutoff that rejects it, the loosest of some rule.
+    lost = (each.where("good > 0").withColumn("step", F.col("above") - 1)
+            .join(F.broadcast(path.select("band", "rule", "step", "turn")), ["band", "rule", "step"])
+            .groupBy("band", "rates").agg(F.min("turn").alias("turn"), F.first("good").alias("lost"))
+            .groupBy("band", "turn").agg(F.sum("lost").alias("lost")))
+    so_far = F.sum(F.coalesce("lost", F.lit(0))).over(Window.partitionBy("band").orderBy("turn"))
+    sure = (path.join(lost, ["band", "turn"], "left").withColumn("lost", so_far)
+            .where((F.col("bad") > F.col("good")) & (F.col("lost") <= F.col("n") * false_rejections))
+            .where(binomial_tail(F.col("lost"), F.col("n"), false_rejections) <= error / (len(BANDS) + 1)))
     best = Window.partitionBy("band", "rule").orderBy((F.col("good") - F.col("bad")), F.desc("step"))
     return (sure.withColumn("place", F.row_number().over(best)).where("place = 1")
             .select("band", "rule", (F.col("step") / STEPS).alias("cutoff")))

@@ -41,7 +41,7 @@ def test_cutoffs_need_enough_good_documents(spark):
         return spark.createDataFrame([(i, "plain words here " * 10 if i < good else " ".join(f"w{k}%%" for k in range(i % 9 + 30)))
                                       for i in range(good + 50)], "doc_id bigint, text string")
 
-    for good, learned in ((100, False), (2500, True)):
+    for good, learned in ((100, False), (300, True), (2500, True)):
         df = docs(good)
         labels = df.select("doc_id", (F.col("doc_id") < good).cast("int").alias("quality"))
         found = {r.rule for r in safe_cutoffs(text_measures(df), labels).collect()}
