@@ -5,7 +5,7 @@ first runs of one word, then pairs of neighbours whose names fall on different
 sides of a fixed hash split.  Equal passages therefore get equal symbols in
 their interior, whatever surrounds them.  A symbol that occurs once in the
 whole corpus proves every window around it to be unique; only windows
-without such a symbol are compared word for word.
+without such a symbol are compared, by 64-bit hashes of their words.
 
 Documents lie in blocks, and each question to the corpus ("does this symbol
 occur elsewhere?", "does this window begin earlier?") is a list of hashes that
