@@ -33,8 +33,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    return _without(docs, near_duplicates.group_near_duplicates(docs).where("not kept"))
+    """Keep the first document of each group that shares most runs of five words."""
+    return _without(docs, near_duplicates.group_near_duplicates(docs, width=5).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Near-duplicate documents by SetSketch registers.
 
-A document is its set of word pairs.  Each register keeps the smallest of
+A document is its set of word pairs, or of longer runs of words.  Each register keeps the smallest of
 exponentially distributed hash values of the set, rounded to a power of a
 base close to 1; the larger of two registers is that of the united set.  Runs
 of equal registers put documents into common buckets, the registers of a pair
@@ -31,10 +31,17 @@ BASE, RATE, HIGHEST = 1.001, 20.0, 65_534
 DOUBT = 14.0
 
 
-def shingle_sets(words: Words) -> list[np.ndarray]:
-    """The sorted hashes of each text's distinct word pairs; of its one word if it has no more."""
-    pairs = mixed(words.hashes[:-1] * np.uint64(3) + words.hashes[1:]) if len(words.hashes) else words.hashes
-    return [np.unique(pairs[a:b - 1]) if b - a > 1 else words.hashes[a:b] for a, b in zip(words.bounds, words.bounds[1:])]
+def shingle_sets(words: Words, width: int = 2) -> list[np.ndarray]:
+    """The sorted hashes of each text's distinct runs of ``width`` words; of all its words in one if it has fewer."""
+    def runs(hashes: np.ndarray, width: int) -> np.ndarray:
+        found = hashes[:max(0, len(hashes) - width + 1)]
+        for k in range(1, width):
+            found = mixed(found * np.uint64(3) + hashes[k:k + len(found)])
+        return found
+
+    found = runs(words.hashes, width)
+    return [np.unique(found[a:b - width + 1]) if b - a >= width else runs(words.hashes[a:b], b - a)
+            for a, b in zip(words.bounds, words.bounds[1:])]
 
 
 def registers(sets: list[np.ndarray], count: int = BANDS * BAND) -> np.ndarray:
@@ -79,12 +86,12 @@ def may_be_similar(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: n
     return enough >= best - DOUBT
 
 
-def sketch(docs: DataFrame) -> DataFrame:
+def sketch(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, two keys of the whole set, ``registers`` and ``bands`` of every document."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                sets = shingle_sets(hashed_words(part.column("text"), lower=True))
+                sets = shingle_sets(hashed_words(part.column("text"), lower=True), width)
                 sizes = np.array([len(s) for s in sets])
                 full = np.flatnonzero(sizes)
                 rows, bands = [None] * len(sets), [None] * len(sets)
@@ -107,12 +114,12 @@ def sketch(docs: DataFrame) -> DataFrame:
         read, f"doc_id {kind}, n_shingles bigint, key bigint, key2 bigint, registers binary, bands array<bigint>")
 
 
-def full_sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
+def full_sets(docs: DataFrame, needed: DataFrame, width: int) -> DataFrame:
     """``doc_id`` and ``shingles``, the whole set as bytes, of the documents in ``needed``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                found = shingle_sets(hashed_words(part.column("text"), lower=True))
+                found = shingle_sets(hashed_words(part.column("text"), lower=True), width)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([s.tobytes() for s in found], pa.binary())],
                                                  ["doc_id", "shingles"])
 
@@ -121,7 +128,7 @@ def full_sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
                   .mapInArrow(sets, "doc_id bigint, shingles binary"), "shingle-sets")
 
 
-def similar_pairs(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, threshold: float, width: int) -> DataFrame:
     """The pairs (``a``, ``b``) of documents whose sets reach the similarity."""
     def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,12 +153,12 @@ def similar_pairs(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, thresh
     known = sketches.select("doc_id", "n_shingles", "registers")
     likely = staged(pairs.join(side(known, "a"), "a").join(side(known, "b"), "b").mapInArrow(plausible, "a bigint, b bigint"),
                     "likely-pairs")
-    full = full_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    full = full_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), width)
     return likely.join(side(full, "a"), "a").join(side(full, "b"), "b").mapInArrow(confirmed, "a bigint, b bigint")
 
 
-def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Group documents whose sets of word pairs have a Jaccard similarity of ``threshold`` or more.
+def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 2) -> DataFrame:
+    """Group documents whose sets of runs of ``width`` words have a Jaccard similarity of ``threshold`` or more.
 
     Words are runs outside ASCII white space, with A-Z lowered.  Returns one
     row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
@@ -164,18 +171,18 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Documents with equal sets are collapsed first, so that copies cost one row each.
     """
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    sketches = staged(sketch(docs), "document-sketches")
+    sketches = staged(sketch(docs, width), "document-sketches")
     classes = staged(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("key", "key2")
                      .agg(F.min(F.struct("doc_id", "n_shingles", "registers", "bands")).alias("first"))
                      .select("key", "key2", "first.*"), "distinct-sets")
     members = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"))
 
     def compare_all(left: DataFrame) -> DataFrame:
-        full = full_sets(docs, left.select(F.col("node").alias("doc_id"))).select(F.col("doc_id").alias("node"), F.col("shingles").alias("item"))
+        full = full_sets(docs, left.select(F.col("node").alias("doc_id")), width).select(F.col("doc_id").alias("node"), F.col("shingles").alias("item"))
         sizes = classes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"))
         return links_in_blocks(left, sizes, full, lambda items: [np.frombuffer(s.as_buffer(), np.uint64) for s in items], threshold)
 
-    groups = link_buckets(shared_buckets(members), lambda pairs: similar_pairs(pairs, classes, docs, threshold), compare_all)
+    groups = link_buckets(shared_buckets(members), lambda pairs: similar_pairs(pairs, classes, docs, threshold, width), compare_all)
     named = (classes.select("key", "key2", F.col("doc_id").alias("node")).join(groups, "node", "left")
              .select("key", "key2", F.coalesce("component", "node").alias("component_id")))
     return (sketches.select("doc_id", "n_shingles", "key", "key2").join(named, ["key", "key2"], "left")

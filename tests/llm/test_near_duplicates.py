@@ -72,3 +72,12 @@ def test_connected(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 7), (50, 60), (60, 55)]
     got = {r.node: r.component for r in connected(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert got == {**{i: 1 for i in [*range(2, 41), 100]}, 55: 50, 60: 50}
+
+
+def test_longer_runs(spark):
+    # Made up: with one word in 25 changed, most pairs of words stay but not most runs of five.
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (2, " ".join("new" if i % 25 == 12 else w for i, w in enumerate(words))), (3, "two words"), (4, "Two words")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for width, kept in ((2, {1, 3}), (5, {1, 2, 3})):
+        assert {r.doc_id for r in group_near_duplicates(docs, width=width).collect() if r.kept} == kept
