@@ -44,8 +44,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents to train on, with the words taken and the moments they are due, in order of the first."""
-    plan = mixing.plan_mix(docs).where("taken > 0").select("doc_id", "size", "taken", "positions")
-    return docs.join(plan, "doc_id").orderBy(F.get("positions", F.lit(0)), "doc_id")
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "source"))
+    plan = mixing.plan_mix(docs, carried=others).where("taken > 0")
+    return plan.select(*docs.columns, "size", "taken", "positions").orderBy(F.get("positions", F.lit(0)), "doc_id")
 
 
 STAGES = [

@@ -25,10 +25,11 @@ SCHEDULES = {5: (0.31, 0.27, 0.23, 0.19), 2: (0.25, 0.25, 0.25, 0.25), 1: (0.13,
 SLOT_ROWS = 5_000
 
 
-def sized(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the words of the text."""
+def sized(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``source``, ``size`` (the words of the text) and a struct of the ``carried`` columns."""
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
-    return docs.select("doc_id", "source", F.size(words).cast("bigint").alias("size"))
+    return docs.select("doc_id", "source", F.size(words).cast("bigint").alias("size"),
+                       *([F.struct(*carried).alias("carried")] if carried else []))
 
 
 def source_targets(totals: DataFrame) -> DataFrame:
@@ -71,20 +72,20 @@ def due(share: Column, weight: Column) -> Column:
     return moment
 
 
-def plan_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
+def plan_mix(docs: DataFrame, seed: int = 0, carried: tuple[str, ...] = ()) -> DataFrame:
     """Plan which words of which documents are trained on, and when.
 
     Every source's documents lie end to end in a seeded order, which repeats
     until the source's target is met; the document at the end gives only the
     words still wanted.  Returns one row per document: ``doc_id``,
     ``source``, ``size``, ``source_size``, ``target``, ``taken`` (words, repeats
-    counted, at most 3 times its size) and ``positions``, the moment from 0 to 1 of each
-    time it is read.
+    counted, at most 3 times its size), ``positions``, the moment from 0 to 1 of each
+    time it is read, and the ``carried`` columns.
 
     A null source is a source of its own.  Null and empty texts have size 0
     and are never taken.  Reruns on the same rows agree.
     """
-    sizes = staged(sized(docs), "document-sizes")
+    sizes = staged(sized(docs, carried), "document-sizes")
     slots = max(1, sizes.count() // SLOT_ROWS)
     order = F.xxhash64("doc_id", F.lit(seed))
     rows = sizes.withColumn("order", order).withColumn("slot", F.pmod(F.shiftright("order", 20), F.lit(slots)))
@@ -111,7 +112,8 @@ def plan_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     return (placed.withColumn("reads", reads)
             .select("doc_id", "source", "size", "source_size", "target",
                     F.aggregate("reads", F.lit(0).cast("bigint"), lambda a, r: a + r["words"]).alias("taken"),
-                    F.transform("reads", lambda r: due(r["begins"] / F.col("target"), F.col("weight"))).alias("positions")))
+                    F.transform("reads", lambda r: due(r["begins"] / F.col("target"), F.col("weight"))).alias("positions"),
+                    *(["carried.*"] if carried else [])))
 
 
 def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:

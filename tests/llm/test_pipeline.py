@@ -17,3 +17,13 @@ def test_no_documents(spark, sf001):
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, sf001)
         assert result.count() == 0 and set(docs.columns) <= set(result.columns), name
+
+
+def test_null_and_repeated_ids(spark, sf001):
+    # Made up: clean texts of different words, one without an id and two that share one.
+    rows = [(d, " ".join(f"{'abcd'[i]}{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(60)), "en", "web", 239)
+            for i, d in enumerate([None, 7, 7, 8])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    for name, stage in corpus_pipeline.STAGES:
+        left = stage(spark, docs, sf001).select(docs.columns).collect()
+        assert sorted(map(str, left)) == sorted(map(str, docs.collect())), name
