@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichspark.llm import (benchmark_overlap, compression_quality, line_dedup, long_repeats, mixing, near_duplicates,
-                             perspectives, quality_rules, token_counts, toxicity)
+                             perspectives, quality_rules, token_counts, toxicity, whitening)
 from enrichspark.session import read_table
 
 
@@ -74,3 +74,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the lines that stand somewhere before."""
     return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings along the four directions in which they differ most."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
