@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichspark.llm import (benchmark_overlap, compression_quality, line_dedup, long_repeats, mixing, near_duplicates,
-                             perspectives, quality_rules, token_counts, toxicity, whitening)
+from enrichspark.llm import (benchmark_overlap, collocations, compression_quality, licences, line_dedup, long_repeats,
+                             mixing, near_duplicates, perspectives, quality_rules, token_counts, toxicity, whitening)
 from enrichspark.session import read_table
 
 
@@ -79,3 +79,24 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All embeddings along the four directions in which they differ most."""
     return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(read_table(spark, tables_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names, by key phrases alone and with whole notices.
+
+    ``score`` is how much of a notice the surest place holds, 0 without any."""
+    found = licences.scan_licences(read_table(spark, tables_dir, "documents"))
+    phrases = F.filter("places", lambda p: p["is_phrase"])
+
+    def labels(places):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    starts = F.transform(phrases, lambda p: p["word"])
+    return found.select("doc_id", "n_words", F.size(phrases).cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"), labels("places").alias("labels"),
+                        F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0)).alias("score"))

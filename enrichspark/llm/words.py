@@ -31,6 +31,17 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+class PlacedWords(NamedTuple):
+    """The same with each word's place: word k is ``data[starts[k]:ends[k]]``,
+    with ``data`` the bytes of all texts in a row."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    data: np.ndarray
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread each 64-bit value over all its bits."""
     h = h ^ (h >> np.uint64(32))
@@ -65,10 +76,15 @@ def _buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def hashed_words(texts: pa.Array, lower: bool = False, parting: np.ndarray = WHITE) -> Words:
     """Hash every word; ``lower`` reads A-Z as a-z."""
+    return Words(*placed_words(texts, lower, parting)[:2])
+
+
+def placed_words(texts: pa.Array, lower: bool = False, parting: np.ndarray = WHITE) -> PlacedWords:
+    """Hash and place every word; ``lower`` reads A-Z as a-z for the hashes."""
     data, offsets = _buffer(texts)
     size = len(data)
     if not size:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
+        return PlacedWords(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), *[np.zeros(0, np.int64)] * 2, data)
     inside = ~parting[data]
     opens = np.zeros(size + 1, bool)  # a text begins here
     opens[offsets] = True
@@ -83,4 +99,4 @@ def hashed_words(texts: pa.Array, lower: bool = False, parting: np.ndarray = WHI
     np.cumsum(values[data] * np.cumprod(powers), out=sums[1:])
     powers[1:] = _BASE_INVERSE
     hashes = mixed((sums[ends] - sums[starts]) * np.cumprod(powers)[starts])
-    return Words(hashes, np.searchsorted(starts, offsets))
+    return PlacedWords(hashes, np.searchsorted(starts, offsets), starts, ends, data)
