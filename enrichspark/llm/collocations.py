@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichspark.llm.tables import few_or_many, staged
-from enrichspark.llm.words import placed_words, slices
+from enrichspark.llm.words import hashed_words, mixed, placed_words, slices
 
 #: ASCII bytes that end a piece of text, which no phrase crosses, and those that end a word.
 PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 WORD_ENDS = PIECE_ENDS | np.isin(np.arange(256), [0x20, 0x09])
 #: Words after which a shard is full.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 500_000
 
 
 class Index(NamedTuple):
@@ -116,14 +116,16 @@ class _Shard:
         values, numbers = np.unique(text, return_inverse=True)  # 0 is the first
         known, first = np.unique(np.concatenate([k for k, _ in self.known]), return_index=True)
         words = np.concatenate([w for _, w in self.known])[first]
+        own = hashed_words(pa.array([lang.encode().hex()])).hashes
         return {"lang": lang, "n_words": self.size, "words": b"\n".join(words).decode("utf-8", "replace"),
-                "text": numbers.astype(np.int32).tobytes()}
+                "keys": mixed(known ^ own).tobytes(), "text": numbers.astype(np.int32).tobytes()}
 
 
 def shards(docs: DataFrame) -> DataFrame:
-    """``shard``, ``lang``, ``n_words``, ``words`` (one a line, numbered from 1) and
-    ``text``, their numbers with a 0 before each piece and at the end."""
-    schema = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("words", pa.string()), ("text", pa.binary())])
+    """``shard``, ``lang``, ``n_words``, ``words`` (one a line, numbered from 1), their
+    ``keys`` (64 bits that stand for language and word) and ``text``, their numbers with a 0
+    before each piece and at the end."""
+    schema = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("words", pa.string()), ("keys", pa.binary()), ("text", pa.binary())])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_shards: dict[str, _Shard] = {}
@@ -148,7 +150,7 @@ def shards(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([shard.row(lang)], schema)
 
     found = (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
-             .mapInArrow(gather, "lang string, n_words bigint, words string, text binary"))
+             .mapInArrow(gather, "lang string, n_words bigint, words string, keys binary, text binary"))
     return staged(found.withColumn("shard", F.monotonically_increasing_id()), "phrase-shards")
 
 
@@ -161,22 +163,35 @@ def _joined(words: pa.Array, numbers: np.ndarray) -> pa.Array:
     return pc.binary_join_element_wise(*[words.take(pa.array(column - 1)) for column in numbers.T], " ")
 
 
-def short_phrases(shards: DataFrame) -> DataFrame:
-    """``shard``, ``lang``, ``phrase``, ``size``, ``n`` and, for pairs, ``code`` of all words and pairs of each shard."""
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
+def word_counts(shards: DataFrame) -> DataFrame:
+    """``lang``, ``word``, its ``key`` and ``n`` for the words of each shard."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                row = batch.slice(at, 1).to_pylist()[0]
-                words = pa.array(row["words"].split("\n"))
-                for size, found in enumerate(phrases(np.frombuffer(row["text"], np.int32), 2), 1):
-                    numbers = found.words
-                    yield pa.RecordBatch.from_pydict({
-                        "shard": np.full(len(numbers), row["shard"]), "lang": pa.repeat(row["lang"], len(numbers)),
-                        "phrase": _joined(words, numbers), "size": np.full(len(numbers), size, np.int32),
-                        "n": found.count.astype(np.int64), "code": numbers[:, 0] << 31 | numbers[:, -1]})
+        for row in _rows(batches):
+            words = pa.array(row["words"].split("\n"))
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.repeat(row["lang"], len(words)), "word": words, "key": np.frombuffer(row["keys"], np.int64),
+                "n": np.bincount(np.frombuffer(row["text"], np.int32), minlength=len(words) + 1)[1:]})
+
+    return shards.mapInArrow(count, "lang string, word string, key bigint, n bigint")
+
+
+def pair_counts(shards: DataFrame) -> DataFrame:
+    """``shard``, ``code`` (the pair's numbers there), ``a`` and ``b`` (the keys of its words) and ``n`` for the pairs of each shard."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            keys = np.frombuffer(row["keys"], np.int64)
+            *_, pairs = phrases(np.frombuffer(row["text"], np.int32), 2)
+            a, b = pairs.words.T
+            yield pa.RecordBatch.from_pydict({"shard": np.full(len(a), row["shard"]), "code": a << 31 | b, "a": keys[a - 1],
+                                              "b": keys[b - 1], "n": pairs.count})
 
-    return shards.select("shard", "lang", "words", "text").mapInArrow(
-        count, "shard bigint, lang string, phrase string, size int, n bigint, code bigint")
+    return shards.select("shard", "keys", "text").mapInArrow(count, "shard bigint, code bigint, a bigint, b bigint, n bigint")
 
 
 def long_phrases(shards: DataFrame, pairs: DataFrame, longest: int) -> DataFrame:
@@ -211,23 +226,24 @@ def long_phrases(shards: DataFrame, pairs: DataFrame, longest: int) -> DataFrame
 
 def frequent_phrases(shards: DataFrame, longest: int, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``size`` and ``f`` of all phrases of up to ``longest`` words that occur ``least`` times or more."""
-    def summed(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
+    def summed(counts: DataFrame, *by: str) -> DataFrame:
+        return counts.groupBy(*by).agg(F.sum("n").alias("f")).where(F.col("f") >= least)
 
-    short = short_phrases(shards)
-    frequent = staged(summed(short), "frequent-words-and-pairs")
-    if longest < 3:
-        return frequent.where(F.col("size") <= longest)
-    pairs = few_or_many(frequent.where("size = 2").select("lang", "phrase"))
-    known = short.where("size = 2").join(pairs, ["lang", "phrase"], "left_semi").select("shard", "code")
-    return frequent.union(staged(summed(long_phrases(shards, known, longest)), "frequent-phrases"))
+    words = staged(summed(word_counts(shards), "lang", "word", "key"), "frequent-words")
+    pairs = staged(summed(pair_counts(shards), "a", "b"), "frequent-pairs")
+    known = pair_counts(shards).join(few_or_many(pairs.select("a", "b")), ["a", "b"], "left_semi").select("shard", "code")
+    firsts = words.select("lang", F.col("key").alias("a"), F.col("word").alias("first"))
+    seconds = words.select(F.col("key").alias("b"), F.col("word").alias("second"))
+    named = pairs.join(firsts, "a").join(seconds, "b").select("lang", F.concat_ws(" ", "first", "second").alias("phrase"), F.lit(2).alias("size"), "f")
+    longer = summed(long_phrases(shards, known, longest), "lang", "phrase", "size")
+    return staged(words.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "f").union(named).union(longer), "frequent-phrases")
 
 
 def mine_collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int = 2_000) -> DataFrame:
     """The phrases of each language whose words belong together most.
 
     Texts are cut into pieces at ASCII ``.,;:!?`` and line ends and those into
-    words at spaces and tabs, with A-Z lowered.  Phrases have 2 to ``longest`` words
+    words at spaces and tabs, with A-Z lowered.  Phrases have 2 to ``longest`` words (3 or more)
     and occur ``least`` times or more (``a``).  Cut in two after any of its words,
     a phrase scores ``floor(1000 * a * n / (l * r))``, with ``l`` and ``r`` the counts of
     its parts and ``n`` all words of the language; the lowest score counts, and of equal
