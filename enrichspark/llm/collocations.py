@@ -3,9 +3,9 @@
 Documents are gathered in shards of one language each, kept as numbers that
 stand for words.  A shard is indexed in both directions, and phrases grow by a
 word at a time, to the left through the one index and to the right through the
-other.  Shards are counted twice: first words and pairs, then, with the text
-broken at every pair that is too rare in the whole corpus to be part of a
-phrase, what is longer.  Counts are sums over all shards.
+other.  Shards are counted twice: first words and pairs, then what is longer, with
+the text broken at pairs too rare in the whole corpus to be part of a phrase.
+Counts are sums over all shards.
 """
 
 from __future__ import annotations
@@ -19,12 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrichspark.llm.tables import few_or_many, staged
+from enrichspark.llm.tables import staged
 from enrichspark.llm.words import hashed_words, mixed, placed_words, slices
 
 #: ASCII bytes that end a piece of text, which no phrase crosses, and those that end a word.
 PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 WORD_ENDS = PIECE_ENDS | np.isin(np.arange(256), [0x20, 0x09])
+#: Bits that remember frequent pairs, 16 MB at most.  Pairs that share a bit with a
+#: frequent one only cost time: what holds them is counted and then too rare.
+PAIR_BITS = 1 << 27
 #: Words after which a shard is full.
 SHARD_WORDS = 500_000
 
@@ -122,7 +125,7 @@ class _Shard:
 
 
 def shards(docs: DataFrame) -> DataFrame:
-    """``shard``, ``lang``, ``n_words``, ``words`` (one a line, numbered from 1), their
+    """``lang``, ``n_words``, ``words`` (one a line, numbered from 1), their
     ``keys`` (64 bits that stand for language and word) and ``text``, their numbers with a 0
     before each piece and at the end."""
     schema = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("words", pa.string()), ("keys", pa.binary()), ("text", pa.binary())])
@@ -151,7 +154,7 @@ def shards(docs: DataFrame) -> DataFrame:
 
     found = (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
              .mapInArrow(gather, "lang string, n_words bigint, words string, keys binary, text binary"))
-    return staged(found.withColumn("shard", F.monotonically_increasing_id()), "phrase-shards")
+    return staged(found, "phrase-shards")
 
 
 def _lower(data: np.ndarray) -> bytes:
@@ -182,46 +185,62 @@ def word_counts(shards: DataFrame) -> DataFrame:
 
 
 def pair_counts(shards: DataFrame) -> DataFrame:
-    """``shard``, ``code`` (the pair's numbers there), ``a`` and ``b`` (the keys of its words) and ``n`` for the pairs of each shard."""
+    """``a`` and ``b``, the keys of its words, and ``n`` for the pairs of each shard."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             keys = np.frombuffer(row["keys"], np.int64)
             *_, pairs = phrases(np.frombuffer(row["text"], np.int32), 2)
             a, b = pairs.words.T
-            yield pa.RecordBatch.from_pydict({"shard": np.full(len(a), row["shard"]), "code": a << 31 | b, "a": keys[a - 1],
-                                              "b": keys[b - 1], "n": pairs.count})
+            yield pa.RecordBatch.from_pydict({"a": keys[a - 1], "b": keys[b - 1], "n": pairs.count})
 
-    return shards.select("shard", "keys", "text").mapInArrow(count, "shard bigint, code bigint, a bigint, b bigint, n bigint")
+    return shards.select("keys", "text").mapInArrow(count, "a bigint, b bigint, n bigint")
+
+
+def remembered(pairs: DataFrame) -> np.ndarray:
+    """A bit for each of the ``pairs``, at a place that follows from its keys."""
+    place = F.col("a").bitwiseXOR(F.shiftleft("b", 1)).bitwiseAND(F.lit(PAIR_BITS - 1))
+    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    rows = (pairs.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits"))
+            .toArrow())
+    bits = np.zeros(PAIR_BITS // 64, np.int64)
+    bits[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
+    return bits
+
+
+def is_remembered(bits: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    place = (a ^ b << 1) & (PAIR_BITS - 1)
+    return bits[place >> 6] >> (place & 63) & 1 == 1
+
+
+def linked_text(text: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """What is left of ``text`` in runs of three words or more whose pairs are all ``held``, with a 0 around each run."""
+    inner = held[:-1] & held[1:]  # three words from here on belong together
+    near = np.zeros(len(text), bool)
+    for shift in range(3):
+        near[shift:shift + len(inner)] |= inner
+    keep = np.flatnonzero(near)
+    breaks = np.flatnonzero(~np.concatenate([[False], held])[keep])
+    return np.concatenate([np.insert(text[keep], breaks, 0), [0]])
 
 
 def long_phrases(shards: DataFrame, pairs: DataFrame, longest: int) -> DataFrame:
-    """``lang``, ``phrase``, ``size`` and ``n`` of all phrases of 3 to ``longest`` words
-    in each shard that hold no other pairs than ``pairs`` (``shard``, ``code``)."""
-    def count(shard: pa.Table, known: pa.Table) -> pa.Table:
-        parts = []
-        for row in shard.to_pylist():
-            text = np.frombuffer(row["text"], np.int32).astype(np.int64)
-            held = np.isin(text[:-1] << 31 | text[1:], known.column("code").to_numpy())
-            linked = np.concatenate([[False], held, [False]])  # whether a word belongs with the one before it
-            inner = held[:-1] & held[1:]  # the word after this place stands within a phrase of three
-            near = np.zeros(len(text) + 2, bool)
-            for shift in range(3):
-                near[shift:shift + len(inner)] |= inner
-            keep = np.flatnonzero(near[:len(text)])
-            if not len(keep):
-                continue
-            breaks = np.flatnonzero(~linked[keep] | (np.diff(keep, prepend=-2) != 1))
-            text = np.concatenate([np.insert(text[keep], breaks, 0), [0]])
-            words = pa.array(row["words"].split("\n"))
+    """``lang``, ``phrase``, ``size`` and ``n`` for the phrases of 3 to ``longest`` words of
+    each shard, without most of those that hold other pairs than ``pairs``."""
+    bits = shards.sparkSession.sparkContext.broadcast(remembered(pairs))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            text, keys = np.frombuffer(row["text"], np.int32), np.frombuffer(row["keys"], np.int64)
+            known = np.concatenate([[0], keys])[text]
+            held = is_remembered(bits.value, known[:-1], known[1:]) & (text[:-1] > 0) & (text[1:] > 0)
+            text, words = linked_text(text, held), pa.array(row["words"].split("\n"))
             for size, found in enumerate(phrases(text, longest), 1):
-                if size > 2:
-                    parts.append(pa.table({"lang": pa.repeat(row["lang"], len(found.words)), "phrase": _joined(words, found.words),
-                                           "size": np.full(len(found.words), size, np.int32), "n": found.count.astype(np.int64)}))
-        return pa.concat_tables(parts) if parts else pa.table({
-            "lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "size": pa.array([], pa.int32()), "n": pa.array([], pa.int64())})
+                if size > 2 and len(found.words):
+                    yield pa.RecordBatch.from_pydict({
+                        "lang": pa.repeat(row["lang"], len(found.words)), "phrase": _joined(words, found.words),
+                        "size": np.full(len(found.words), size, np.int32), "n": found.count})
 
-    return (shards.select("shard", "lang", "words", "text").groupBy("shard").cogroup(pairs.groupBy("shard"))
-            .applyInArrow(count, "lang string, phrase string, size int, n bigint"))
+    return shards.mapInArrow(count, "lang string, phrase string, size int, n bigint")
 
 
 def frequent_phrases(shards: DataFrame, longest: int, least: int) -> DataFrame:
@@ -231,11 +250,10 @@ def frequent_phrases(shards: DataFrame, longest: int, least: int) -> DataFrame:
 
     words = staged(summed(word_counts(shards), "lang", "word", "key"), "frequent-words")
     pairs = staged(summed(pair_counts(shards), "a", "b"), "frequent-pairs")
-    known = pair_counts(shards).join(few_or_many(pairs.select("a", "b")), ["a", "b"], "left_semi").select("shard", "code")
     firsts = words.select("lang", F.col("key").alias("a"), F.col("word").alias("first"))
     seconds = words.select(F.col("key").alias("b"), F.col("word").alias("second"))
     named = pairs.join(firsts, "a").join(seconds, "b").select("lang", F.concat_ws(" ", "first", "second").alias("phrase"), F.lit(2).alias("size"), "f")
-    longer = summed(long_phrases(shards, known, longest), "lang", "phrase", "size")
+    longer = summed(long_phrases(shards, pairs, longest), "lang", "phrase", "size")
     return staged(words.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "f").union(named).union(longer), "frequent-phrases")
 
 

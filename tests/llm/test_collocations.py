@@ -74,3 +74,9 @@ def test_many_small_shards(spark, monkeypatch):
     rows = [(rng.choice(["en", None, "und", "fr"]), "".join(rng.choice(["New", "york", "é", "the", "a b", "x"]) + rng.choice(
         [" ", " ", " ", "  ", "\t", ", ", ".", "\n"]) for _ in range(rng.randrange(60)))) for _ in range(300)]
     check(spark.createDataFrame(rows, "lang string, text string").repartition(7), 3, 1000)
+
+
+def test_crowded_pair_memory(spark, monkeypatch, sf001):
+    # With few bits, most rare pairs pass for frequent ones; the result stays the same.
+    monkeypatch.setattr(collocations, "PAIR_BITS", 64)
+    check(spark.read.parquet(f"{sf001}/documents.parquet").limit(200), 20, 100)
