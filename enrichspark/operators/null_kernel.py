@@ -1,117 +1,100 @@
-"""Task-side enrichment scores of one ranking's sets under a block of its
-permutations.
-
-Used by ``significance.null_scores_grouped``: Spark co-groups one
-ranking (its genes and scores in position order) with its tested sets, once
-per block of permutations; this helper builds each permutation of the block
-(genes ordered by a seeded md5, as ``functions.scores.perm_order_key``
-defines) and folds the scores of all the sets under it with NumPy.  Sets are processed in size buckets as padded matrices, so the
-running sums are plain sequential ``cumsum`` along each set's row and equal
-the JVM fold's arithmetic.
+"""Task-side enrichment scores of matched sets, as ranked and under permutations.
+
+``observed_scores_of_batch`` serves ``scoring.observed_scores``.  For
+``significance.null_scores_grouped``, Spark co-groups one ranking (its
+gene numbers and scores in position order) with its tested sets, once per
+block of permutations.  A permutation is an order of all genes; this helper
+takes the ranking's own genes in that order and folds the scores of all its
+sets under it with NumPy.  Sets are processed in size buckets as padded
+matrices, so the running sums are plain sequential ``cumsum`` along each set's
+row and equal the JVM fold's arithmetic.
 """
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-
-OUTPUT_SCHEMA = "rid bigint, lid bigint, sid bigint, perm int, es double"
-_COLUMNS = ["rid", "lid", "sid", "perm", "es"]
-
+import pyarrow as pa
 
-def _empty() -> pd.DataFrame:
-    return pd.DataFrame({c: pd.Series(dtype=t) for c, t in zip(
-        _COLUMNS, ["int64", "int64", "int64", "int32", "float64"])})
+#: ``es`` holds the scores of the permutations from number ``perm`` on.
+OUTPUT_SCHEMA = "rid bigint, lid bigint, sid bigint, perm int, es array<double>"
 
 
-def _bucket_layout(sizes: np.ndarray):
-    """Set indices grouped by power-of-two size bucket."""
+def _padded(starts: np.ndarray, sizes: np.ndarray, misses: np.ndarray) -> Iterator[tuple]:
+    """Sets of similar size: their rows, a matrix of the places of their members in
+    a flat array, sizes, members counted from 1, what is padding, and misses."""
     buckets = np.floor(np.log2(np.maximum(sizes, 1))).astype(int)
-    return [np.nonzero(buckets == b)[0] for b in np.unique(buckets)]
-
-
-def permutation_order(genes: list[str], gene_keys: np.ndarray, seed: int,
-                      perm: int) -> np.ndarray:
-    """0-based indices of ``genes`` in permuted order: by the hex text of
-    md5('<seed>|<perm>|<gene>'), then by gene (``gene_keys``, the UTF-8
-    bytes), both compared bytewise."""
-    prefix = hashlib.md5(f"{seed}|{perm}|".encode("utf-8"))
-
-    def digest(gene: str) -> bytes:
-        h = prefix.copy()
-        h.update(gene.encode("utf-8"))
-        return h.digest()
-
-    halves = np.frombuffer(b"".join(map(digest, genes)), dtype=">u8").astype(np.uint64).reshape(-1, 2)
-    order = np.argsort(halves[:, 0])
-    if len(genes) > 1 and (np.diff(halves[order, 0]) == 0).any():
-        order = np.lexsort((gene_keys, halves[:, 1], halves[:, 0]))
-    return order
-
-
-def null_scores_of_block(sets: pd.DataFrame, ranking: pd.DataFrame, seed: int,
-                         perm_ids: np.ndarray) -> pd.DataFrame:
-    """ES of every set in ``sets`` under the permutations ``perm_ids``.
+    for bucket in np.unique(buckets):
+        rows = np.flatnonzero(buckets == bucket)
+        k = sizes[rows]
+        j = np.arange(k.max())
+        yield rows, starts[rows][:, None] + np.minimum(j, k[:, None] - 1), k, j + 1, j >= k[:, None], misses[rows][:, None].astype(np.float64)
+
+
+def _walk(at: np.ndarray, weights: np.ndarray, k: np.ndarray, j: np.ndarray, pad: np.ndarray, misses: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The walk at and just before each hit, a set a row, and which sets have a score."""
+    c = np.cumsum(weights, axis=1)
+    total = c[np.arange(len(k)), k - 1]
+    miss = (at - j) / misses
+    high = c / total[:, None] - miss
+    low = -miss
+    low[:, 1:] += c[:, :-1] / total[:, None]
+    high[pad], low[pad] = -np.inf, np.inf
+    return high, low, (total > 0) & (misses[:, 0] > 0)
+
+
+def observed_scores_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``es`` and ``peak_pos`` of matched sets, from their ``positions`` and ``scores``."""
+    for batch in batches:
+        sizes = batch.column("set_size").to_numpy()
+        positions, weights = batch.column("positions").flatten().to_numpy(), np.abs(batch.column("scores").flatten().to_numpy())
+        es, peak = np.full(len(sizes), np.nan), np.zeros(len(sizes), np.int32)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            for rows, members, k, j, pad, misses in _padded(np.cumsum(sizes) - sizes, sizes, batch.column("n_genes").to_numpy() - sizes):
+                at = positions[members]
+                high, low, valid = _walk(at, np.where(pad, 0, weights[members]), k, j, pad, misses)
+                first = np.arange(len(rows))
+                top, bottom = high.argmax(axis=1), low.argmin(axis=1)
+                up = high[first, top] >= -low[first, bottom]
+                es[rows] = np.where(valid, np.where(up, high[first, top], low[first, bottom]), np.nan)
+                peak[rows] = at[first, np.where(up, top, bottom)]
+        missing = np.isnan(es)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(es, mask=missing), pa.array(peak, mask=missing)],
+                                         [*batch.schema.names, "es", "peak_pos"])
+
+
+def null_scores_of_block(sets: pa.Table, ranking: pa.Table, orders: np.ndarray, first: int) -> pa.Table:
+    """ES of every set in ``sets`` under ``orders``, one permutation a row, the first numbered ``first``.
 
     ``sets``: one ranking's tested sets (``rid, lid, sid, positions``, the
     members' original 1-based positions).  ``ranking``: one row with the
-    ranking's ``genes`` and ``scores`` in position order.
+    ranking's ``gids`` and ``scores`` in position order.
     """
-    if sets.empty or ranking.empty or perm_ids.size == 0:
-        return _empty()
-    rid = int(sets["rid"].iat[0])
-    genes = list(ranking["genes"].iat[0])
-    gene_keys = np.array([g.encode("utf-8") for g in genes], dtype=object).astype(bytes)
-    scores = np.asarray(ranking["scores"].iat[0], dtype=np.float64)
-    n = scores.shape[0]
-    w_ext = np.append(np.abs(scores), 0.0)
-
-    pos_lists = [np.asarray(p, dtype=np.int64) for p in sets["positions"]]
-    k = np.fromiter((p.size for p in pos_lists), dtype=np.int64, count=len(pos_lists))
-    layouts = []
-    for idx in _bucket_layout(k):
-        kmax = int(k[idx].max())
-        # Padding points at the extra zero-weight slot n + 1.
-        mat = np.zeros((idx.size, kmax), dtype=np.int64)
-        for row, s in enumerate(idx):
-            mat[row, :k[s]] = pos_lists[s]
-        kk = k[idx]
-        j = np.arange(1, kmax + 1, dtype=np.int64)
-        layouts.append((idx, mat, kk, j, j[None, :] > kk[:, None],
-                        (n - kk).astype(np.float64)[:, None]))
-
-    n_sets = k.shape[0]
-    perm_ids = np.asarray(perm_ids, dtype=np.int32)
-    es_out = np.empty((perm_ids.size, n_sets), dtype=np.float64)
-    newpos = np.empty(n + 1, dtype=np.int64)
-    newpos[0] = n + 1
+    positions = sets.column("positions").combine_chunks()
+    sizes = positions.value_lengths().to_numpy(zero_copy_only=False)
+    members = positions.flatten().to_numpy()
+    gids, scores = (ranking.column(c).combine_chunks().flatten().to_numpy() for c in ("gids", "scores"))
+    n = len(gids)
+    groups = [(rows, np.where(pad, 0, members[at]), k, j, pad, misses)
+              for rows, at, k, j, pad, misses in _padded(np.cumsum(sizes) - sizes, sizes, n - sizes)]
+    # Padding points at an extra place behind the last, without weight.
+    weights = np.append(np.abs(scores), 0.0)
+    place = np.zeros(orders.shape[1], np.int32)
+    place[gids] = np.arange(1, n + 1)
+    moved = np.empty(n + 1, np.int32)
+    moved[0] = n + 1
+    found = np.empty((len(sizes), len(orders)))
     with np.errstate(divide="ignore", invalid="ignore"):
-        for p_i, perm in enumerate(perm_ids):
-            order = permutation_order(genes, gene_keys, seed, int(perm))
-            newpos[order + 1] = np.arange(1, n + 1, dtype=np.int64)
-            for idx, mat, kk, j, pad, n_miss in layouts:
-                ppos = np.sort(newpos[mat], axis=1)
-                w = w_ext[ppos - 1]
-                c = np.cumsum(w, axis=1)
-                total = c[np.arange(idx.size), kk - 1]
-                miss = (ppos - j).astype(np.float64) / n_miss
-                hi = c / total[:, None] - miss
-                c_prev = np.concatenate([np.zeros((idx.size, 1)), c[:, :-1]], axis=1)
-                lo = c_prev / total[:, None] - miss
-                hi[pad] = -np.inf
-                lo[pad] = np.inf
-                mx = hi.max(axis=1)
-                mn = lo.min(axis=1)
-                es = np.where(mx >= -mn, mx, mn)
-                es[(total <= 0) | (kk >= n)] = np.nan
-                es_out[p_i, idx] = es
-
-    return pd.DataFrame({
-        "rid": np.int64(rid),
-        "lid": np.tile(sets["lid"].to_numpy(dtype=np.int64), perm_ids.size),
-        "sid": np.tile(sets["sid"].to_numpy(dtype=np.int64), perm_ids.size),
-        "perm": np.repeat(perm_ids, n_sets),
-        "es": es_out.reshape(-1),
-    })
+        for column, order in enumerate(orders):
+            old = place[order]
+            moved[old[old > 0]] = np.arange(1, n + 1, dtype=np.int32)
+            for rows, matrix, *shape in groups:
+                at = np.sort(moved[matrix], axis=1)
+                high, low, valid = _walk(at, weights[at - 1], *shape)
+                top, bottom = high.max(axis=1), low.min(axis=1)
+                found[rows, column] = np.where(valid, np.where(top >= -bottom, top, bottom), np.nan)
+    flat = found.ravel()
+    ends = np.arange(0, flat.size + 1, len(orders), dtype=np.int32)
+    return pa.table({**{c: sets.column(c) for c in ("rid", "lid", "sid")}, "perm": pa.repeat(pa.scalar(first, pa.int32()), len(sizes)),
+                     "es": pa.ListArray.from_arrays(ends, pa.array(flat, mask=np.isnan(flat)))})

@@ -16,10 +16,13 @@ from enrichspark.operators.sets import (
     RANKING_KEY,
     RUN_IDS,
     SET_IDS,
+    gene_names,
+    gene_numbers,
     hit_rows,
     indexed_members,
     indexed_ranking,
     ranking_index,
+    ranking_lists,
     set_hits,
     set_index,
     tested_sets,
@@ -29,6 +32,7 @@ from enrichspark.operators.significance import (
     N_PERM,
     fdr_qvalues,
     fwer_pvalues,
+    gene_orders,
     normalized_scores,
     null_scores,
     null_scores_grouped,
@@ -58,10 +62,9 @@ class Prerank:
     ``ranking``: ``sample, cluster, gene, score, pos, n_genes``;
     ``sets``: parsed libraries ``library, term, description, genes``.
 
-    The ranking is materialised once and hash-partitioned by its id: the
-    member join (broadcast), the set-size count, the observed fold, the
-    permutation co-group and the per-run windows all reuse that partitioning,
-    so the member rows - the bulk of the work - are never shuffled.
+    Each ranking becomes one row of arrays, hash-partitioned by its id.  Matching
+    and permuting are work on such rows, so the members, which are the bulk of
+    it, are never shuffled one by one.
     """
 
     def __init__(self, ranking: DataFrame, sets: DataFrame,
@@ -74,8 +77,10 @@ class Prerank:
         self.keys = ranking_index(self.named_ranking, self.key)
         self.ranking = indexed_ranking(self.named_ranking, self.keys, self.key)
         self.index = set_index(sets)
-        self.members = indexed_members(sets, self.index)
+        self.genes = gene_numbers(self.named_ranking)
         self.runs = None if runs is None else self._run_ids(runs)
+        self.lists = cut_lineage(ranking_lists(self.ranking, self.genes))
+        self._orders = None
         self._hits = None
         self._observed = None
         self._nulls = None
@@ -91,15 +96,30 @@ class Prerank:
         )
 
     def named(self, df: DataFrame) -> DataFrame:
-        """``df`` with ids replaced by sample, cluster, library and term."""
+        """``df`` with ids replaced by sample, cluster, library and term, and the
+        positions in ``lead`` by the names of the ``lead_genes``."""
+        if "lead" in df.columns:
+            df = gene_names(df, self.lists, lead_genes="lead").drop("lead")
         return with_names(df, self.keys, self.index)
 
+    @property
+    def orders(self) -> DataFrame:
+        """The order of all genes in each permutation, shared by all rankings."""
+        if self._orders is None:
+            self._orders = cut_lineage(gene_orders(self.genes, self.params.n_perm, self.params.seed))
+        return self._orders
+
+    def gene_names(self, df: DataFrame, **columns: str) -> DataFrame:
+        """Add names for positions: ``new column=column of positions``."""
+        return gene_names(df, self.lists, **columns)
+
     @property
     def sets_hit(self) -> DataFrame:
-        """Every run's matched sets, one row each with its hits array (no
-        size filter), materialised once: all later stages read it."""
+        """Every run's matched sets, one row each with its hits (no size
+        filter), materialised once: all later stages read it."""
         if self._hits is None:
-            self._hits = cut_lineage(set_hits(self.ranking, self.members, self.runs))
+            members = indexed_members(self.sets, self.index, self.genes)
+            self._hits = cut_lineage(set_hits(self.lists, members, self.runs))
         return self._hits
 
     @property
@@ -110,12 +130,12 @@ class Prerank:
     @property
     def hits(self) -> DataFrame:
         """All matched member rows, with set_size (no size filter)."""
-        return hit_rows(self.sets_hit)
+        return hit_rows(self.sets_hit, self.lists)
 
     @property
     def tested(self) -> DataFrame:
         """Member rows of the tested sets."""
-        return hit_rows(self.tested_sets)
+        return hit_rows(self.tested_sets, self.lists)
 
     def observed(self) -> DataFrame:
         """ES, peak and leading edge of every tested set, materialised once:
@@ -128,10 +148,10 @@ class Prerank:
         """Null ES of every tested set and permutation, materialised once:
         it holds the permutation work, and the statistics read it twice."""
         if self._nulls is None:
-            p = self.params
-            method = null_scores_grouped if p.null_method == "grouped" else null_scores
-            self._nulls = cut_lineage(
-                method(self.tested_sets, self.ranking, p.n_perm, p.seed))
+            if self.params.null_method == "grouped":
+                self._nulls = null_scores_grouped(self.tested_sets, self.lists, self.orders, self.genes.count(), self.params.n_perm)
+            else:
+                self._nulls = cut_lineage(null_scores(self.tested_sets, self.lists, self.orders))
         return self._nulls
 
     def nes(self) -> DataFrame:

@@ -9,9 +9,10 @@ just before hits, so k values suffice:
     lo_j = (C_j - w_j) / W - (pos_j - j) / (N - k)
     ES   = max(hi) if max(hi) >= -min(lo) else min(lo)
 
-The enrichment score is computed per group with one ``aggregate`` over the
-group's hits sorted by position: a JVM-side fold, no per-row Python and no
-window sort.  W = 0 or k = N gives a null score.
+Each set is one row with its hits in position order.  Scores of many sets at once
+are computed in Arrow batches with NumPy, several times faster than the same fold as
+an ``aggregate`` expression (``es_fold``), which is kept to check them.  W = 0 or
+k = N gives a null score.
 """
 
 from __future__ import annotations
@@ -23,16 +24,16 @@ _NEG_INF = float("-inf")
 _POS_INF = float("inf")
 
 
-def hit_weight(hits: Column) -> Column:
-    """Total weight W of a sorted hit array, summed in position order so the
+def hit_weight(scores: Column) -> Column:
+    """Total weight W of hits in position order, summed in that order so the
     value never depends on partitioning."""
-    return F.aggregate(hits, F.lit(0.0), lambda acc, x: acc + x["w"])
+    return F.aggregate(scores, F.lit(0.0), lambda acc, x: acc + F.abs(x))
 
 
 def es_fold(hits: Column, k: Column, n: Column, total: Column) -> Column:
-    """Struct ``(es, peak_pos)`` of a sorted array of ``struct(pos, w, ...)``.
+    """Struct ``(es, peak_pos)`` of a sorted array of ``struct(pos, w)``.
 
-    ``total`` must be a column already holding ``hit_weight(hits)``, so the
+    ``total`` must be a column already holding their ``hit_weight``, so the
     fold reads it instead of recomputing it per element.  The peak is the
     earliest hit where the chosen extreme occurs; an exact tie between the
     two sides goes to the positive one.
@@ -74,34 +75,29 @@ def es_fold(hits: Column, k: Column, n: Column, total: Column) -> Column:
 def observed_scores(sets: DataFrame) -> DataFrame:
     """ES, peak and leading edge of every run and tested set.
 
-    ``sets``: one row per tested set with its sorted ``hits`` array (see
+    ``sets``: one row per tested set with its ``positions`` and ``scores`` (see
     ``sets.set_hits``).  Returns ``rid, lid, sid, es, peak_pos, set_size,
-    n_genes, lead_genes, lead_size, gene_frac``.  No shuffle: the fold runs
-    on each set's row.
+    n_genes, lead_size, gene_frac`` and ``lead``, the positions of the leading
+    edge.  There is no shuffle.
     """
-    grouped = sets.select("rid", "lid", "sid", "hits", "set_size", "n_genes")
-    k = F.col("set_size")
-    n = F.col("n_genes")
-    scored = (
-        grouped.withColumn("_w", hit_weight(F.col("hits")))
-        .withColumn("_r", es_fold(F.col("hits"), k, n, F.col("_w")))
-        .select("*", F.col("_r.es").alias("es"), F.col("_r.peak_pos").alias("peak_pos"))
-        .drop("_r", "_w")
-    )
-    p = F.col("peak_pos")
-    up_edge = F.transform(F.filter("hits", lambda x: x["pos"] <= p), lambda x: x["gene"])
-    down_edge = F.reverse(
-        F.transform(F.filter("hits", lambda x: x["pos"] >= p), lambda x: x["gene"]))
-    lead = F.when(F.col("es").isNull(), F.lit(None)).when(
-        F.col("es") >= 0, up_edge).otherwise(down_edge)
-    frac = F.when(F.col("es") >= 0, p / n).otherwise((n - p + F.lit(2)) / n)
+    from enrichspark.operators import null_kernel
+    from enrichspark.session import ship_by_value
+
+    ship_by_value(null_kernel)
+    n, p, positions = F.col("n_genes"), F.col("peak_pos"), F.col("positions")
+    scored = sets.select("rid", "lid", "sid", "n_genes", "set_size", "positions", "scores").mapInArrow(
+        null_kernel.observed_scores_of_batch,
+        "rid bigint, lid bigint, sid bigint, n_genes bigint, set_size int, positions array<int>, scores array<double>, "
+        "es double, peak_pos int")
+    # The edge runs from one end of the ranking to the peak.
+    at = F.array_position(positions, p).cast("int")
+    up = F.slice(positions, 1, at)
+    down = F.reverse(F.slice(positions, at, F.col("set_size") - at + 1))
+    frac = F.when(F.col("es") >= 0, p / n).when(F.col("es").isNotNull(), (n - p + F.lit(2)) / n)
     return (
-        scored.withColumn("lead_genes", lead)
-        .withColumn("lead_size", F.size("lead_genes").cast("int"))
-        .withColumn("lead_size", F.when(F.col("es").isNotNull(), F.col("lead_size")))
-        .withColumn("gene_frac", F.when(F.col("es").isNotNull(), frac))
-        .withColumn("peak_pos", F.when(F.col("es").isNotNull(), F.col("peak_pos")))
-        .drop("hits")
+        scored.withColumn("lead", F.when(F.col("es") >= 0, up).when(F.col("es").isNotNull(), down))
+        .select("rid", "lid", "sid", "es", "peak_pos", "set_size", "n_genes", "lead",
+                F.when(F.col("lead").isNotNull(), F.size("lead")).alias("lead_size"), frac.alias("gene_frac"))
     )
 
 

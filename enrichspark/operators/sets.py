@@ -4,20 +4,19 @@ A *run* is one ranking (sample, cluster) with one library.  A set's matched
 members are its distinct members equal, case-sensitively, to a ranked gene.
 
 Compact keys: the heavy stages carry integer ids instead of names -
-``rid`` for a ranking, ``lid`` for a library and ``sid`` for a set - so the
-member rows and permutation scores that dominate the work stay narrow.  Ids
+``rid`` for a ranking, ``lid`` for a library, ``sid`` for a set and ``gid`` for a
+gene - so the member rows and permutation scores that dominate the work stay
+narrow.  A matched set is just the positions and scores of its members.  Ids
 are assigned once per job and materialised, so every consumer sees the same
 numbering; names are joined back at the end.
 
-Scale: the library member table does not grow with the DE data.  It is
-broadcast only after its size is checked against ``BROADCAST_BYTES``;
-beyond that the join is a shuffle join whose skewed partitions adaptive
-execution splits.
+Scale: the library member table does not grow with the DE data.  Tasks receive
+it whole up to ``BROADCAST_BYTES``, and in parts beyond.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichspark.session import cut_lineage
@@ -59,6 +58,35 @@ def ranking_index(ranking: DataFrame, key=RANKING_KEY) -> DataFrame:
     return cut_lineage(keys.withColumn("rid", F.monotonically_increasing_id()))
 
 
+def gene_numbers(ranking: DataFrame) -> DataFrame:
+    """``gene, gid``: all ranked genes, numbered from 0 without gaps."""
+    # The upper bits of these ids hold the partition, the lower ones count its rows.
+    genes = cut_lineage(ranking.select("gene").distinct().withColumn("_id", F.monotonically_increasing_id()))
+    part, within = F.shiftright("_id", 33), F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = genes.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")  # a row for each partition
+    numbered = genes.withColumn("_part", part).join(F.broadcast(sizes.select("_part", before.alias("_before"))), "_part")
+    return cut_lineage(numbered.select("gene", (F.col("_before") + within).cast("int").alias("gid")))
+
+
+def ranking_lists(ranking: DataFrame, genes: DataFrame) -> DataFrame:
+    """``rid, genes, gids, scores``: one row per ranking, its arrays in position order."""
+    entry = F.struct("pos", "gene", "gid", "score")
+    lists = (ranking.join(broadcast_if_small(genes), "gene").groupBy("rid")
+             .agg(F.sort_array(F.collect_list(entry)).alias("entries")))
+    return lists.select("rid", F.col("entries.gene").alias("genes"), F.col("entries.gid").alias("gids"),
+                        F.col("entries.score").alias("scores"))
+
+
+def gene_names(df: DataFrame, lists: DataFrame, **columns: str) -> DataFrame:
+    """Add the names of the genes at a ranking's positions: each keyword names a
+    new column and the column with an array of positions that it is made from."""
+    named = df.join(lists.select("rid", F.col("genes").alias("_genes")), "rid")
+    for new, positions in columns.items():
+        named = named.withColumn(new, F.transform(positions, lambda p: F.get("_genes", p - 1)))
+    return named.drop("_genes")
+
+
 def ranking_partitions(n_rankings: int) -> int:
     """Partitions for per-ranking work: they grow with the rankings, so that
     the work of one stays the same at any scale.
@@ -84,11 +112,11 @@ def indexed_ranking(ranking: DataFrame, keys: DataFrame, key=RANKING_KEY) -> Dat
     )
 
 
-def indexed_members(sets: DataFrame, index: DataFrame) -> DataFrame:
-    """``lid, sid, gene`` for every distinct member."""
+def indexed_members(sets: DataFrame, index: DataFrame, genes: DataFrame) -> DataFrame:
+    """``lid, sid, gid`` for every distinct member that some ranking holds."""
     return (
-        gmt_members(sets).join(index, ["library", "term"])
-        .select("lid", "sid", "gene")
+        gmt_members(sets).join(index, ["library", "term"]).join(broadcast_if_small(genes), "gene")
+        .select("lid", "sid", "gid")
     )
 
 
@@ -103,31 +131,38 @@ def run_grid(ranking: DataFrame, sets: DataFrame) -> DataFrame:
     return rankings.crossJoin(F.broadcast(libraries)).select(*RUN_KEY)
 
 
-def set_hits(ranking: DataFrame, members: DataFrame, runs: DataFrame | None = None) -> DataFrame:
-    """One row per run and matched set, its hits as one sorted array.
+def set_hits(lists: DataFrame, members: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """One row per run and matched set, its hits in position order.
 
-    ``ranking`` is an ``indexed_ranking``.  Columns: ``rid, lid, sid,
-    n_genes, set_size`` and ``hits``, an array of ``struct(pos, w, gene,
-    score)`` in position order, ``w = |score|``.  The member join is a
-    broadcast hash join (after a size check), so the hit rows keep the
-    ranking's ``rid`` partitioning and the per-set grouping needs no further
-    shuffle.  A group is one set of one run: at most the set's size.  With
-    ``runs`` (``rid, lid``) only their libraries are matched.
+    ``lists`` are the rankings as ``ranking_lists`` gives them, ``members`` rows
+    ``lid, sid, gid``.  Columns: ``rid, lid, sid, n_genes, set_size`` and the arrays
+    ``positions`` and ``scores``.  With ``runs`` (``rid, lid``) only their libraries are matched.
+
+    Every task receives the members, which do not grow with the DE data, and
+    matches whole rankings.  Beyond ``BROADCAST_BYTES`` the sets are matched in
+    parts, each with its own pass over the rankings.
     """
-    on = ["gene"]
+    from enrichspark.operators import match_kernel
+    from enrichspark.session import ship_by_value
+
+    ship_by_value(match_kernel)
+    match, context = match_kernel.match_rankings, members.sparkSession.sparkContext
     if runs is not None:
-        ranking, on = ranking.join(broadcast_if_small(runs), "rid"), ["lid", "gene"]
-    joined = ranking.join(broadcast_if_small(members), on)
-    return (
-        joined.groupBy(*SET_IDS).agg(
-            F.sort_array(F.collect_list(F.struct(
-                F.col("pos").cast("int").alias("pos"), F.abs("score").alias("w"),
-                F.col("gene").alias("gene"), F.col("score").alias("score"),
-            ))).alias("hits"),
-            F.first("n_genes").alias("n_genes"),
-        )
-        .withColumn("set_size", F.size("hits").cast("int"))
-    )
+        wanted = runs.groupBy("rid").agg(F.collect_set("lid").alias("lids"))  # at most all libraries
+        lists = lists.join(wanted, "rid")
+    n_parts = -(-members.count() * 4 // BROADCAST_BYTES) or 1
+    found = None
+    for part in range(n_parts):
+        own = members.where(F.pmod(F.xxhash64("lid", "sid"), F.lit(n_parts)) == part).select("lid", "sid", "gid")
+        sent = context.broadcast(match_kernel.member_table(own.toArrow()))
+        hits = lists.drop("genes").mapInArrow(matching(match, sent), match_kernel.OUTPUT_SCHEMA)
+        found = hits if found is None else found.union(hits)
+    return found
+
+
+def matching(match, members):
+    """``match`` with the broadcast ``members``, as a function of batches."""
+    return lambda batches: match(batches, members.value)
 
 
 def tested_sets(sets: DataFrame, min_size: int = MIN_SIZE, max_size: int = MAX_SIZE) -> DataFrame:
@@ -135,11 +170,13 @@ def tested_sets(sets: DataFrame, min_size: int = MIN_SIZE, max_size: int = MAX_S
     return sets.filter(F.col("set_size").between(min_size, max_size))
 
 
-def hit_rows(sets: DataFrame) -> DataFrame:
+def hit_rows(sets: DataFrame, lists: DataFrame) -> DataFrame:
     """One row per matched member: ``rid, lid, sid, gene, pos, score,
     n_genes, set_size``."""
-    return sets.select(*SET_IDS, "n_genes", "set_size", F.inline("hits")).select(
-        *SET_IDS, "gene", "pos", "score", "n_genes", "set_size")
+    hits = gene_names(sets, lists, genes="positions").select(
+        *SET_IDS, "n_genes", "set_size", F.inline(F.arrays_zip("genes", "positions", "scores")))
+    return hits.select(*SET_IDS, F.col("genes").alias("gene"), F.col("positions").alias("pos"),
+                       F.col("scores").alias("score"), "n_genes", "set_size")
 
 
 def with_names(df: DataFrame, keys: DataFrame, index: DataFrame) -> DataFrame:

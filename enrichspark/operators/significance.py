@@ -5,16 +5,12 @@ score positions.  The shuffle orders the genes by md5('<seed>|<perm>|<gene>')
 then gene, so it is reproducible and independent of partitioning, and all
 sets of a ranking share it (which keeps set overlap for the family-wise p).
 
-Plan: one row per ranking holds its genes sorted by position; exploding
-the permutation numbers gives one row per (ranking, perm), whose gene array
-is sorted by the permutation hash inside an ``array_sort`` and zipped with
-the position-ordered scores.  ``inline`` then yields (gene, new position,
-new score) rows, which an equi-join on (rid, gene) attaches to
-the tested sets' members.  Each (run, set, perm) group is folded by the same
-JVM-side ES kernel as the observed score.  A ranking is bounded by the
-genome, so no group grows with the number of samples; work grows linearly
-with rankings x matched members x permutations and spreads over the
-(run, set, perm) keys.
+The order of two genes in a permutation does not depend on the ranking.  So
+all ranked genes are ordered once per permutation, as arrays of gene numbers
+that every task receives; a ranking takes its own genes from them.  Grouped
+tasks, one per ranking and block of permutations, fold the scores of the
+ranking's sets.  A ranking is bounded by the genome, so no group grows with the
+number of samples.
 """
 
 from __future__ import annotations
@@ -30,123 +26,90 @@ RUN_SET = RUN_KEY + ["sid"]
 N_PERM = 100
 
 
-def permuted_positions(ranking: DataFrame, n_perm: int = N_PERM,
-                       seed: int = DEFAULT_SEED) -> DataFrame:
-    """``rid, perm, gene, ppos, pscore`` for perms 1..n_perm.
+#: Permutations folded per grouped task.
+PERM_BLOCK = 50
+#: Largest table of gene orders, in bytes, that tasks receive at once.
+ORDER_BYTES = 64_000_000
 
-    Gene i of a permutation's hash order takes position i and the score
-    ranked i-th in the original list.
-    """
-    arrays = ranking.groupBy("rid").agg(
-        F.sort_array(F.collect_list(F.struct(
-            F.col("pos").cast("int").alias("pos"), F.col("gene"), F.col("score")
-        ))).alias("entries")
-    )
-    per_perm = arrays.select(
-        "rid", "entries",
-        F.explode(F.sequence(F.lit(1), F.lit(n_perm))).alias("perm"),
-    )
-    shuffled = F.array_sort(F.transform(
-        "entries",
-        lambda e: F.struct(perm_order_key(F.col("perm"), e["gene"], seed).alias("h"),
-                           e["gene"].alias("gene")),
-    ))
-    zipped = F.zip_with(
-        shuffled, "entries",
-        lambda s, e: F.struct(s["gene"].alias("gene"), e["pos"].alias("ppos"),
-                              e["score"].alias("pscore")),
-    )
-    return per_perm.select("rid", "perm", F.inline(zipped))
 
+def gene_orders(genes: DataFrame, n_perm: int = N_PERM, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``perm, gids``: the numbers of all ``genes`` (``gene, gid``) in the order of
+    each permutation 1..n_perm.  One permutation's order is made in one task; it
+    holds as many numbers as there are distinct genes."""
+    keyed = (genes.select("gene", "gid", F.explode(F.sequence(F.lit(1), F.lit(n_perm))).alias("perm"))
+             .withColumn("key", perm_order_key("perm", "gene", seed)))
+    # Genes are few, but each permutation is work of its own.
+    ordered = (keyed.repartition(min(n_perm, 200), "perm").groupBy("perm")
+               .agg(F.sort_array(F.collect_list(F.struct("key", "gene", "gid"))).alias("entries")))
+    return ordered.select("perm", F.col("entries.gid").alias("gids"))
 
-def null_scores(tested: DataFrame, ranking: DataFrame, n_perm: int = N_PERM,
-                seed: int = DEFAULT_SEED) -> DataFrame:
+
+def null_scores(tested: DataFrame, lists: DataFrame, orders: DataFrame) -> DataFrame:
     """ES of every tested set under every permutation, with joins and
     aggregates only (slower than ``null_scores_grouped``; kept to check it).
 
-    ``tested``: one row per tested set with its ``hits`` array;
-    ``ranking``: an indexed ranking.  Returns ``rid, lid, sid, perm, es``.
+    ``tested``: matched sets as ``sets.set_hits`` gives them; ``lists``: the
+    rankings as ``sets.ranking_lists`` gives them; ``orders``: see
+    ``gene_orders``.  Returns ``rid, lid, sid, perm, es``.
     """
-    used = ranking.join(tested.select("rid").distinct(), "rid", "left_semi")
-    moved = permuted_positions(used, n_perm, seed)
-    members = tested.select("rid", "lid", "sid", "set_size", "n_genes",
-                            F.explode(F.transform("hits", lambda h: h["gene"])).alias("gene"))
-    hits = members.join(moved, ["rid", "gene"])
-    grouped = hits.groupBy(*RUN_SET, "perm").agg(
-        F.sort_array(F.collect_list(F.struct(
-            F.col("ppos").alias("pos"), F.abs("pscore").alias("w")
-        ))).alias("hits"),
-        F.first("set_size").alias("set_size"),
-        F.first("n_genes").alias("n_genes"),
-    )
-    return (
-        grouped.withColumn("_w", hit_weight(F.col("hits")))
-        .select(*RUN_SET, "perm",
-                es_fold(F.col("hits"), F.col("set_size"), F.col("n_genes"), F.col("_w"))
-                .getField("es").alias("es"))
-    )
-
-
-#: Permutations folded per grouped task.
-PERM_BLOCK = 10
-
-
-def ranking_blocks(ranking: DataFrame, n_blocks: int) -> DataFrame:
-    """``rid, blk, genes, scores``: each ranking's genes and scores in
-    position order, once per permutation block."""
-    arrays = ranking.groupBy("rid").agg(
-        F.sort_array(F.collect_list(F.struct(
-            F.col("pos").cast("int").alias("pos"), F.col("gene"), F.col("score")
-        ))).alias("entries")
-    )
-    return arrays.select(
-        "rid", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("blk"),
-        F.transform("entries", lambda e: e["gene"]).alias("genes"),
-        F.transform("entries", lambda e: e["score"]).alias("scores"),
-    )
-
-
-def null_scores_grouped(tested: DataFrame, ranking: DataFrame, n_perm: int = N_PERM,
-                        seed: int = DEFAULT_SEED, block: int = PERM_BLOCK) -> DataFrame:
+    own = lists.crossJoin(orders.withColumnRenamed("gids", "order")).select(
+        "rid", "perm", "scores", F.posexplode(F.array_intersect("order", "gids")).alias("at", "gid"))
+    moved = own.select("rid", "perm", "gid", (F.col("at") + 1).alias("pos"), F.abs(F.get("scores", F.col("at"))).alias("w"))
+    members = (tested.select(*RUN_SET, "set_size", "n_genes", F.explode("positions").alias("old"))
+               .join(lists.select("rid", "gids"), "rid").withColumn("gid", F.get("gids", F.col("old") - 1)))
+    grouped = members.join(moved, ["rid", "gid"]).groupBy(*RUN_SET, "perm").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "w"))).alias("hits"),
+        F.first("set_size").alias("set_size"), F.first("n_genes").alias("n_genes"))
+    return grouped.withColumn("_w", hit_weight(F.col("hits.w"))).select(
+        *RUN_SET, "perm", es_fold(F.col("hits"), F.col("set_size"), F.col("n_genes"), F.col("_w")).getField("es").alias("es"))
+
+
+def null_scores_grouped(tested: DataFrame, lists: DataFrame, orders: DataFrame, n_genes: int, n_perm: int = N_PERM,
+                        block: int = PERM_BLOCK) -> DataFrame:
     """The same null scores as ``null_scores``, folded in grouped tasks.
 
-    ``tested``: one row per tested set with its sorted ``hits`` array.
     Each task gets one ranking's tested sets (one row per set holding its
     members' positions) and the ranking itself, for one block of
-    permutations, and builds and folds those permutations.  A task's work is
-    bounded by one ranking's matched members (the genome and the libraries)
-    times ``block`` permutations, never by the number of samples, and a
-    ranking's permutations spread over ceil(n_perm / block) tasks.
+    permutations.  A task's work is bounded by one ranking's matched members
+    (the genome and the libraries) times ``block`` permutations, never by the
+    number of samples.  ``n_genes`` is the length of an order: if all orders
+    together exceed ``ORDER_BYTES``, they are used in parts, one after the other.
     """
-    import functools
-
     import numpy as np
 
     from enrichspark.operators import null_kernel
-    from enrichspark.operators.null_kernel import OUTPUT_SCHEMA
-    from enrichspark.session import ship_by_value
+    from enrichspark.session import cut_lineage, ship_by_value
 
     ship_by_value(null_kernel)
-
-    n_blocks = (n_perm + block - 1) // block
-    sets = tested.select(
-        "rid", "lid", "sid", F.transform("hits", lambda h: h["pos"]).alias("positions"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("blk"))
-    used = ranking.join(tested.select("rid").distinct(), "rid", "left_semi")
-    # Both sides descend from the ranking; distinct key names keep the
-    # co-group's two inputs apart for the analyser.
-    rankings = (ranking_blocks(used, n_blocks)
-                .withColumnRenamed("rid", "r_rid").withColumnRenamed("blk", "r_blk"))
-
-    def fold_block(key, sets_pdf, ranking_pdf):
-        blk = int(key[1])
-        perms = np.arange(blk * block + 1, min(n_perm, (blk + 1) * block) + 1)
-        return null_kernel.null_scores_of_block(sets_pdf, ranking_pdf, seed, perms)
-
-    out = sets.groupBy("rid", "blk").cogroup(
-        rankings.groupBy("r_rid", "r_blk")
-    ).applyInPandas(functools.partial(fold_block), OUTPUT_SCHEMA)
-    return out.withColumn("es", F.when(~F.isnan("es"), F.col("es")))
+    kernel = null_kernel.null_scores_of_block
+    context = tested.sparkSession.sparkContext
+    step = max(1, ORDER_BYTES // (4 * max(n_genes, 1)))
+
+    def folded(orders, first: int):
+        def fold(key, sets, ranking):
+            at = key[1].as_py() * block
+            return kernel(sets, ranking, orders.value[at:at + block], first + at)
+        return fold
+
+    found, n_rankings = None, max(1, lists.count())
+    for start in range(1, n_perm + 1, step):
+        end = min(start + step, n_perm + 1)
+        rows = orders.where(F.col("perm").between(start, end - 1)).orderBy("perm").toArrow()
+        table = np.array([np.asarray(row.values, np.int32) for row in rows.column("gids")], np.int32).reshape(end - start, -1)
+        sent = context.broadcast(table)
+        blocks = F.explode(F.sequence(F.lit(0), F.lit((end - start - 1) // block)))
+        # About one ranking and block per task: equal work, whatever the size of the rows.
+        tasks = n_rankings * ((end - start - 1) // block + 1)
+        # Both sides descend from the ranking; distinct key names keep the
+        # co-group's two inputs apart for the analyser.
+        rankings = lists.join(tested.select("rid").distinct(), "rid", "left_semi").select(
+            F.col("rid").alias("r_rid"), "gids", "scores", blocks.alias("r_blk")).repartition(tasks, "r_rid", "r_blk")
+        part = cut_lineage(tested.select(*RUN_SET, "positions", blocks.alias("blk")).repartition(tasks, "rid", "blk")
+                           .groupBy("rid", "blk").cogroup(rankings.groupBy("r_rid", "r_blk")).applyInArrow(folded(sent, start), null_kernel.OUTPUT_SCHEMA))
+        sent.destroy()
+        found = part if found is None else found.union(part)
+    return found.select(*RUN_SET, "perm", F.posexplode("es").alias("_at", "es")).select(
+        *RUN_SET, (F.col("perm") + F.col("_at")).alias("perm"), "es")
 
 
 def null_statistics(observed: DataFrame, nulls: DataFrame) -> DataFrame:

@@ -103,19 +103,17 @@ def running_score(spark: SparkSession, tables_dir: str) -> DataFrame:
         "sample", "cluster", "library", "term", "gene", "pos", "j", "hi", "lo")
 
 
-def _observed(e: Prerank) -> DataFrame:
-    return e.named(e.observed())
-
-
 def enrichment_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ES and its peak position for every run and tested set."""
-    obs = _observed(enrichment(spark, tables_dir))
+    e = enrichment(spark, tables_dir)
+    obs = e.named(e.observed().drop("lead"))
     return obs.select(*RUN_KEY, "term", "es", "peak_pos", "set_size", "n_genes")
 
 
 def leading_edge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leading-edge genes, their count and the peak depth."""
-    obs = _observed(enrichment(spark, tables_dir))
+    e = enrichment(spark, tables_dir)
+    obs = e.named(e.observed())
     return obs.select(*RUN_KEY, "term", "lead_genes", "lead_size", "set_size", "gene_frac")
 
 
@@ -180,8 +178,7 @@ def write_rnk(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _tested_sets(e: Prerank) -> DataFrame:
     """``sample, cluster, library, term, genes``: matched members of every
     tested set, in ranking order."""
-    return e.named(e.tested_sets).select(
-        *RUN_KEY, "term", F.transform("hits", lambda h: h["gene"]).alias("genes"))
+    return e.named(e.gene_names(e.tested_sets, genes="positions")).select(*RUN_KEY, "term", "genes")
 
 
 def write_gmt(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,10 +292,10 @@ def noise_driven_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     noise has ranked: such genes in its leading edge and in its matched set."""
     e = enrichment(spark, tables_dir)
     significant = e.nes().where("perm = 0 and pval < 0.05").select(*SET_IDS, "pval")
-    noise = F.transform(F.filter("hits", lambda h: h["w"] <= DEFAULT_EPS), lambda h: h["gene"])
+    noise = F.filter("positions", lambda p, i: F.abs(F.get("scores", i)) <= DEFAULT_EPS)
     rows = (e.observed().join(significant, SET_IDS)
             .join(e.tested_sets.select(*SET_IDS, noise.alias("noise")), SET_IDS)
-            .withColumn("n_lead_noise", F.size(F.array_intersect("lead_genes", "noise"))))
+            .withColumn("n_lead_noise", F.size(F.array_intersect("lead", "noise"))))
     return e.named(rows).select(
         *RUN_KEY, "term", "es", "pval", "lead_size", "set_size", "n_lead_noise",
         F.size("noise").alias("n_set_noise"), (F.col("n_lead_noise") / F.col("lead_size")).alias("lead_noise_share"))
