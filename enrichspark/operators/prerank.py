@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import copy
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrichspark.functions.scores import DEFAULT_SEED
+from enrichspark.functions.scores import DEFAULT_EPS, DEFAULT_SEED
 from enrichspark.operators.scoring import observed_scores
 from enrichspark.operators.sets import (
     MAX_SIZE,
@@ -47,10 +48,14 @@ RESULT_COLUMNS = [
 
 @dataclass
 class PrerankParams:
+    """How to test sets: sizes of those tested, permutations and their seed."""
+
     min_size: int = MIN_SIZE
     max_size: int = MAX_SIZE
     n_perm: int = N_PERM
     seed: int = DEFAULT_SEED
+    #: Half-width of the noise that breaks ties between scores.
+    eps: float = DEFAULT_EPS
     #: "grouped" folds each ranking's nulls in one task; "dataframe" runs the
     #: same computation as joins and aggregates only (slower, for checking).
     null_method: str = "grouped"
@@ -95,6 +100,22 @@ class Prerank:
             .select("rid", "lid").distinct()
         )
 
+    def part(self, runs: DataFrame) -> "Prerank":
+        """The same job for some ``runs`` (ranking key plus ``library``) only.  Ids and
+        the order of genes in each permutation are shared, results are its own."""
+        other = copy.copy(self)
+        self.orders
+        other.runs = cut_lineage(self._run_ids(runs))
+        other.lists = self.lists.join(other.runs.select("rid").distinct(), "rid", "left_semi")
+        other._hits = other._observed = other._nulls = other._nes = None
+        return other
+
+    def release(self) -> None:
+        """Free what ``nes`` keeps cached."""
+        if self._nes is not None:
+            self._nes.unpersist()
+            self._nes = None
+
     def named(self, df: DataFrame) -> DataFrame:
         """``df`` with ids replaced by sample, cluster, library and term, and the
         positions in ``lead`` by the names of the ``lead_genes``."""

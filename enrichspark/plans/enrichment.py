@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from enrichspark.functions import terms as term_fns
 from enrichspark.functions.paths import sample_from_path
@@ -11,7 +15,7 @@ from enrichspark.functions.scores import DEFAULT_EPS
 from enrichspark.operators import clustering, de_table, matrix
 from enrichspark.operators import reports as report_ops
 from enrichspark.operators import scoring, sets as set_ops
-from enrichspark.operators.prerank import RESULT_COLUMNS, Prerank
+from enrichspark.operators.prerank import RESULT_COLUMNS, Prerank, PrerankParams
 from enrichspark.operators.prerank import order_report as order_rows
 from enrichspark.operators.ranking import build_rankings
 from enrichspark.operators.sets import SET_IDS
@@ -25,10 +29,12 @@ from enrichspark.sources import reports as report_src
 RUN_KEY = ["sample", "cluster", "library"]
 #: Schema of the written results table (partition columns last).
 RESULTS_SCHEMA = (
-    "cluster int, term string, es double, nes double, pval double, fdr double, "
-    "fwer double, lead_size int, set_size int, gene_frac double, "
-    "lead_genes array<string>, report_rank int, sample string, library string"
+    "term string, es double, nes double, pval double, fdr double, fwer double, "
+    "lead_size int, set_size int, gene_frac double, lead_genes array<string>, "
+    "report_rank int, sample string, cluster int, library string"
 )
+#: Rankings that are enriched, written and noted as finished at a time.
+RANKINGS_PER_BATCH = 2_000
 HIT_COLUMNS = ["sample", "cluster", "library", "term", "gene", "pos", "score", "n_genes",
                "set_size"]
 
@@ -60,9 +66,11 @@ def term_key(spark: SparkSession, tables_dir: str) -> DataFrame:
                        term_fns.term_key_hashed("term").alias("term_key_hashed"))
 
 
-def enrichment(spark: SparkSession, tables_dir: str) -> Prerank:
+def enrichment(spark: SparkSession, tables_dir: str, params: PrerankParams | None = None) -> Prerank:
     """The enrichment stages of every ranking against every library."""
-    return Prerank(ranked_genes(spark, tables_dir), libraries(spark, tables_dir))
+    params = params or PrerankParams()
+    ranking = ranked_genes(spark, tables_dir, seed=params.seed, eps=params.eps)
+    return Prerank(ranking, libraries(spark, tables_dir), params)
 
 
 def run_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,9 +160,9 @@ def fdr_qvalue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return e.named(fdr_qvalues(e.nes())).select(*RUN_KEY, "term", "fdr")
 
 
-def prerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prerank(spark: SparkSession, tables_dir: str, params: PrerankParams | None = None) -> DataFrame:
     """Full enrichment results of every ranking against every library."""
-    return enrichment(spark, tables_dir).results()
+    return enrichment(spark, tables_dir, params).results()
 
 
 def order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,20 +207,25 @@ def missing_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_missing_runs(spark: SparkSession, tables_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """Stored results plus freshly computed results of the runs that have no
-    stored report; stored runs are never recomputed.  The merged rows are
-    written to ``out_dir`` (a scratch folder by default) and returned from there."""
-    stored = report_src.read_reports(read_table(spark, tables_dir, "report_rows"))
+    stored report; stored runs are never recomputed.
+
+    The merged rows are kept under ``out_dir`` (a scratch folder by default) and
+    returned from there.  Called again with the same folder, the job starts from
+    what it holds and adds only runs that are still missing.
+    """
+    path = out_dir or scratch_path(spark, "resumed")
+    schema = StructType.fromDDL(RESULTS_SCHEMA + ", origin string")
+    if not files.exists(spark, f"{path}/_SUCCESS"):
+        stored = report_src.read_reports(read_table(spark, tables_dir, "report_rows"))
+        stored.withColumn("origin", F.lit("stored")).select(*schema.names).write.mode("append").parquet(path)
+    kept = spark.read.schema(schema).parquet(path)
     ranking = cut_lineage(ranked_genes(spark, tables_dir))
     sets = libraries(spark, tables_dir)
-    todo = report_ops.missing_runs(set_ops.run_grid(ranking, sets), stored)
-    computed = Prerank(ranking, sets, runs=todo).results()
-    merged = (
-        stored.select(*RESULT_COLUMNS).withColumn("origin", F.lit("stored"))
-        .unionByName(computed.withColumn("origin", F.lit("computed")))
-    )
-    path = out_dir or scratch_path(spark, "resumed")
-    merged.write.parquet(path)
-    return spark.read.schema(merged.schema).parquet(path)
+    todo = cut_lineage(report_ops.missing_runs(set_ops.run_grid(ranking, sets), kept))
+    if not todo.isEmpty():
+        computed = Prerank(ranking, sets, runs=todo).results().withColumn("origin", F.lit("computed"))
+        computed.select(*schema.names).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*RESULT_COLUMNS, "origin")
 
 
 def resume_from_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -225,7 +238,9 @@ def resume_from_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     reports, empty = f"{out_dir}/reports", f"{out_dir}/runs_without_results"
     ranking = cut_lineage(ranked_genes(spark, tables_dir))
     sets = libraries(spark, tables_dir)
-    done = files.read_written_reports(spark, reports).select(*RUN_KEY).distinct()
+    done = spark.createDataFrame([], "sample string, cluster int, library string")
+    if files.exists(spark, reports):
+        done = files.read_written_reports(spark, reports).select(*RUN_KEY).distinct()
     if files.exists(spark, empty):
         done = done.union(spark.read.parquet(empty).select(*RUN_KEY))
     todo = cut_lineage(report_ops.missing_runs(set_ops.run_grid(ranking, sets), done))
@@ -236,15 +251,47 @@ def resume_from_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     return order_rows(files.read_written_reports(spark, reports)).select(*RESULT_COLUMNS)
 
 
+def _read_results(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(RESULTS_SCHEMA).parquet(f"{root}/results").select(*RESULT_COLUMNS)
+
+
 def _written_results(results: DataFrame, root: str) -> DataFrame:
     """Write the results table under ``root`` and read it back, so that later
     actions do not compute the permutations again."""
-    results.write.partitionBy("sample", "library").parquet(f"{root}/results")
-    return results.sparkSession.read.schema(RESULTS_SCHEMA).parquet(f"{root}/results").select(*RESULT_COLUMNS)
-
-
-def enrich_clusters(spark: SparkSession, tables_dir: str,
-                    out_dir: str | None = None) -> DataFrame:
+    files.write_results(results, f"{root}/results")
+    return _read_results(results.sparkSession, root)
+
+
+def _check_settings(spark: SparkSession, root: str, params: PrerankParams) -> None:
+    """Note the parameters of a new job; those of a job that goes on must be the same."""
+    path, own = f"{root}/settings", json.dumps(asdict(params), sort_keys=True)
+    if not files.exists(spark, path):
+        spark.createDataFrame([(own,)], "value string").coalesce(1).write.text(path)
+    elif [r.value for r in spark.read.text(path).collect()] != [own]:
+        raise ValueError(f"{root} holds results with other settings than {own}")
+
+
+def _enrich_batch(job: Prerank, runs: DataFrame, root: str) -> None:
+    """Enrich some runs and write all their files, the results last: a run with
+    results is finished.  Files that an earlier, stopped call left are kept."""
+    part = job.part(runs)
+    try:
+        results = cut_lineage(part.results())
+    finally:
+        part.release()
+    ranking = job.named_ranking.join(runs.select("sample", "cluster").distinct(), ["sample", "cluster"], "left_semi")
+    for rows, write, folder, parts in (
+            (ranking, files.write_rnk, "rankings", files.RANKING_PARTS),
+            (_tested_sets(part), files.write_gmt, "gene_sets", files.RUN_PARTS),
+            (results, files.write_reports, "reports", files.RUN_PARTS),
+            (results, files.write_summaries, "summaries", files.SUMMARY_PARTS)):
+        write(files.without_written(rows, f"{root}/{folder}", parts), f"{root}/{folder}", add=True)
+    files.write_results(results, f"{root}/results")
+    runs.join(results.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti").write.mode("append").parquet(f"{root}/runs_without_results")
+
+
+def enrich_clusters(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    params: PrerankParams | None = None, rankings_per_batch: int = RANKINGS_PER_BATCH) -> DataFrame:
     """Flagship job: current DE workbooks and libraries to enrichment results
     for every sample, cluster and library at once, with every side file.
 
@@ -253,21 +300,34 @@ def enrich_clusters(spark: SparkSession, tables_dir: str,
     cluster), ``gene_sets/`` (one matched library file per run),
     ``reports/`` (one report per run), ``summaries/`` (one per sample and
     library), ``runs_without_results/`` (runs with no tested set) and
-    ``results/`` (the returned rows, as Parquet).  None of these may exist.
+    ``results/`` (the returned rows, as Parquet).
+
+    Samples are finished in batches of about ``rankings_per_batch`` rankings.  If the
+    job stops, calling it again with the same folder computes only runs that were
+    not finished.  ``params`` sets the sizes of tested sets, the permutations, the seed and
+    the noise; it must stay the same for one folder.
     """
-    root = (out_dir or scratch_path(spark, "enrich_clusters")).rstrip("/")
-    ranking = ranked_genes(spark, tables_dir)
+    root, params = (out_dir or scratch_path(spark, "enrich_clusters")).rstrip("/"), params or PrerankParams()
+    _check_settings(spark, root, params)
+    ranking = cut_lineage(ranked_genes(spark, tables_dir, seed=params.seed, eps=params.eps))
     sets = libraries(spark, tables_dir)
-    e = Prerank(ranking, sets)
-    files.write_rnk(e.named_ranking, f"{root}/rankings")
-    files.write_gmt(_tested_sets(e), f"{root}/gene_sets")
-    written = _written_results(e.results(), root)
-    files.write_reports(written, f"{root}/reports")
-    files.write_summaries(written, f"{root}/summaries")
-    grid = set_ops.run_grid(e.named_ranking, sets)
-    empty = grid.join(written.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti")
-    empty.write.parquet(f"{root}/runs_without_results")
-    return written
+    todo = set_ops.run_grid(ranking, sets)
+    for folder in ("results", "runs_without_results"):
+        if files.exists(spark, f"{root}/{folder}"):
+            schema = RESULTS_SCHEMA if folder == "results" else "sample string, cluster int, library string"
+            todo = report_ops.missing_runs(todo, spark.read.schema(schema).parquet(f"{root}/{folder}"))
+    todo = cut_lineage(todo)
+    n_batches = -(-todo.select("sample", "cluster").distinct().count() // rankings_per_batch)
+    if n_batches:
+        job = Prerank(ranking, sets, params)
+        for batch in range(n_batches):
+            # All clusters of a sample go together, as they share a summary.
+            runs = todo.where(F.pmod(F.xxhash64("sample"), F.lit(n_batches)) == batch)
+            if not runs.isEmpty():
+                _enrich_batch(job, runs, root)
+    if not files.exists(spark, f"{root}/results"):
+        return spark.createDataFrame([], RESULTS_SCHEMA).select(*RESULT_COLUMNS)
+    return _read_results(spark, root)
 
 
 def prerank_any_case(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from enrichspark.operators.de_table import load_de_table
 from enrichspark.sources.de_sheets import DE_SHEET
+from enrichspark.sources.files import exists
 
 #: Hash buckets of the raw store; a micro-batch reads only its workbooks' buckets.
 RAW_BUCKETS = 256
@@ -45,7 +46,8 @@ def _bucket(path: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(path), F.lit(RAW_BUCKETS)).cast("int")
 
 
-def _writer(root: str):
+def table_writer(root: str):
+    """The function of a micro-batch and its id that updates the table under ``root``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.filter(F.col("sheet") == F.lit(DE_SHEET)).withColumn(
@@ -73,28 +75,35 @@ def _writer(root: str):
     return write
 
 
-def de_loads_stream(spark: SparkSession, source: str, root: str,
-                    max_files_per_trigger: int | None = None,
-                    file_filter: str | None = None):
-    """Start the stream over the DE-sheet row files in the folder ``source``
-    (only names matching ``file_filter`` when given); returns the running
-    query."""
+def sheet_rows(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+               file_filter: str | None = None) -> DataFrame:
+    """The DE-sheet row files in the folder ``source`` as a stream (only names
+    matching ``file_filter`` when given)."""
     reader = spark.readStream.schema(DE_SHEETS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
+    return reader.parquet(source)
+
+
+def de_loads_stream(spark: SparkSession, source: str, root: str,
+                    max_files_per_trigger: int | None = None,
+                    file_filter: str | None = None):
+    """Start the stream over ``sheet_rows``; returns the running query."""
     return (
-        reader.parquet(source).writeStream
+        sheet_rows(spark, source, max_files_per_trigger, file_filter).writeStream
         .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(_writer(root))
+        .foreachBatch(table_writer(root))
         .trigger(availableNow=True)
         .start()
     )
 
 
 def maintained_de_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current long DE table kept by the stream."""
+    """The current long DE table kept by the stream; empty before any row has come."""
+    if not exists(spark, f"{root}/touched"):
+        return load_de_table(spark.createDataFrame([], DE_SHEETS_SCHEMA))
     touched = spark.read.parquet(f"{root}/touched")
     newest = touched.groupBy("file_path").agg(F.max("stream_batch").alias("stream_batch"))
     table = spark.read.parquet(f"{root}/table")

@@ -6,8 +6,9 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from enrichspark.operators.prerank import RESULT_COLUMNS, Prerank
+from enrichspark.operators.prerank import RESULT_COLUMNS, Prerank, PrerankParams
 from enrichspark.plans import enrichment
 from enrichspark.sources import files, gmt
 from enrichspark.streaming.de_loads import DE_SHEETS_SCHEMA
@@ -24,7 +25,7 @@ def tables(spark, tmp_path_factory):
 
     rng, path = random.Random(3), str(tmp_path_factory.mktemp("tables"))
     rows = []
-    for batch, (book, day) in enumerate([("/x/Donor 1 (é)/de.xlsx", 1), ("/x/Donor 1 (é)/de.xlsx", 2), ("/x/2/de.xlsx", 1)]):
+    for batch, (book, day) in enumerate([("/x/Donor 1 (é)/de.xlsx", 1), ("/x/Donor 1 (é)/de.xlsx", 2), ("/x/3/de.xlsx", 1)]):
         when = dt.datetime(2024, 1, day)
         for i, gene in enumerate(GENES):
             values = [v for _ in range(2) for v in (rng.gauss(0, 1), rng.random() ** 6 if i % 3 else 1.0)]
@@ -141,6 +142,67 @@ def test_resume_computes_only_missing_runs(spark, tables, enriched, tmp_path, mo
     assert asked == [{(2, "Own_sets"), (1, "small = 1"), (2, "small = 1")}]
 
 
+@pytest.mark.parametrize("stop", ["write_rnk", "write_summaries", "write_results"])
+def test_stopped_job_goes_on(spark, tables, enriched, tmp_path, monkeypatch, stop):
+    """The job fails in its first batch, then in its second, and is called again."""
+    out, computed = str(tmp_path / "out"), []
+
+    class Noted(Prerank):
+        def part(self, runs):
+            computed.append({r.sample for r in runs.collect()})
+            return super().part(runs)
+
+    def failing(after):
+        calls, write = [], getattr(files, stop)
+
+        def call(*args, **kwargs):
+            calls.append(1)
+            if len(calls) > after:
+                raise InterruptedError
+            return write(*args, **kwargs)
+        return call
+
+    monkeypatch.setattr(enrichment, "Prerank", Noted)
+    for finished in (0, 1):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(files, stop, failing(finished))
+            enrichment.enrich_clusters(spark, tables, out, rankings_per_batch=1)
+    rows = enrichment.enrich_clusters(spark, tables, out, rankings_per_batch=1)
+    assert canonical_rows(rows.collect()) == canonical_rows(enriched[1])
+    first, again, last = computed[0], computed[1:-1], computed[-1]
+    assert first in again and last != first and len(computed) == 4  # the finished sample is not computed again
+    test_side_files(spark, tables, (out, enriched[1]))
+    enrichment.enrich_clusters(spark, tables, out)
+    assert len(computed) == 4
+    with pytest.raises(ValueError):
+        enrichment.enrich_clusters(spark, tables, out, PrerankParams(seed=1))
+
+
+def test_options(spark, tables, enriched):
+    params = PrerankParams(min_size=20, max_size=30, n_perm=1000)
+    rows = {(r.sample, r.cluster, r.term): r for r in enrichment.enrich_clusters(spark, tables, params=params).collect()}
+    before = {(r.sample, r.cluster, r.term): r for r in enriched[1] if 20 <= r.set_size <= 30}
+    assert rows.keys() == before.keys() and all(rows[k].es == before[k].es for k in rows)
+    assert any(round(r.pval * 100, 9) % 1 for r in rows.values())
+    assert all(abs(rows[k].pval - before[k].pval) < 0.25 for k in rows)
+
+
+def test_resuming_stored_results_twice_adds_nothing(spark, tables, enriched, tmp_path):
+    report = "file_path string, row_no bigint, name string, term string, es double, nes double, nom_pval double, " \
+             "fdr_qval double, fwer_pval double, tag_pct string, gene_pct string, lead_genes string"
+    path, out = "/r/3/gsea_cluster1_Own_sets/prerank.report.csv", str(tmp_path / "out")
+    own = str(tmp_path / "tables")
+    for name in ("de_sheets", "gmt_lines"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{own}/{name}.parquet")
+    spark.createDataFrame([(path, 1, "prerank", "old", 0.5, 1.5, 0.0, 0.1, 0.2, "1/20", "5.00%", "A")], report).write.parquet(
+        f"{own}/report_rows.parquet")
+    want = canonical_rows([r for r in enriched[1] if (r.sample, r.cluster) != ("3", 1)])
+    for _ in range(2):
+        rows = enrichment.resume_missing_runs(spark, own, out)
+        assert [r.term for r in rows.where("origin = 'stored'").collect()] == ["old"]
+        assert canonical_rows(rows.where("origin = 'computed'").drop("origin").collect()) == want
+
+
 def test_heatmap_and_noise_of_fresh_results(spark, tables, enriched):
     significant = {(r.sample, r.cluster, r.term): r for r in enriched[1] if r.pval < 0.05}
     noise = {(r.sample, r.cluster, r.gene) for r in enrichment.ranked_genes(spark, tables).collect() if abs(r.score) <= 1e-6}
@@ -172,3 +234,35 @@ def test_library_files(spark, tmp_path):
     (tmp_path / "Mine.v1.gmt").write_bytes("T\t\tA\tb\t\tA\r\nU\tx\n 7 \td\t1\rK\nT\t\tC\n".encode())
     rows = {(r.library, r.term): (r.description, r.genes) for r in gmt.read_gmt_files(spark, str(tmp_path)).collect()}
     assert rows == {("Mine.v1", "T"): ("", ["C"]), ("Mine.v1", " 7 "): ("d", ["1\rK"])}
+
+
+def test_results_follow_a_stream_of_loads(spark, tables, enriched, tmp_path, monkeypatch):
+    """Loads arrive one by one, the newer one of a workbook before the older; samples
+    whose rows stay the same are not enriched again."""
+    from enrichspark.streaming import enrichment as stream
+
+    rows, incoming, root = spark.read.parquet(f"{tables}/de_sheets.parquet"), str(tmp_path / "in"), str(tmp_path / "state")
+    computed = []
+
+    class Noted(Prerank):
+        def __init__(self, ranking, *args, **kwargs):
+            computed.append({r.sample for r in ranking.select("sample").distinct().collect()})
+            super().__init__(ranking, *args, **kwargs)
+
+    monkeypatch.setattr(stream, "Prerank", Noted)
+    sets = enrichment.libraries(spark, tables)
+    again = rows.where("batch_id = 1").withColumn("batch_id", F.lit(9)).withColumn("modified_at", F.expr("modified_at + interval 1 day"))
+    shrunk = rows.where("batch_id = 2 and row_idx < 10").withColumn("batch_id", F.lit(10)).withColumn(
+        "modified_at", F.expr("modified_at + interval 1 day"))
+    donor, other = "Donor 1 (é)", next(r.sample for r in enriched[1] if r.sample != "Donor 1 (é)")
+    for load, changed in ((rows.where("batch_id = 1"), [{donor}]), (rows.where("batch_id = 0"), []),
+                          (rows.where("batch_id = 2"), [{other}]), (again.union(rows.where("batch_id = 2")), []), (shrunk, [{other}])):
+        computed.clear()
+        load.coalesce(1).write.mode("append").parquet(incoming)
+        stream.enrichment_stream(spark, incoming, root, sets).awaitTermination()
+        assert computed == changed
+        if changed == [{other}] and load is not shrunk:
+            assert canonical_rows(stream.maintained_results(spark, root).collect()) == canonical_rows(enriched[1])
+    # The last version of the other workbook has too few genes for any set.
+    left = stream.maintained_results(spark, root).collect()
+    assert canonical_rows(left) == canonical_rows([r for r in enriched[1] if r.sample == donor])

@@ -34,6 +34,7 @@ CASES = {
     "term_key": (enrichment.term_key, enrichment.TERM_KEY_SQL),
     "run_grid": (enrichment.run_grid, enrichment.RUN_GRID_SQL),
     "match_sets": (enrichment.match_sets, enrichment.MATCH_SETS_SQL),
+    "filter_set_size": (enrichment.filter_set_size, enrichment.FILTER_SET_SIZE_SQL),
     "set_filter_counts": (enrichment.set_filter_counts, enrichment.SET_FILTER_COUNTS_SQL),
     "unmatched_members": (enrichment.unmatched_members, enrichment.UNMATCHED_MEMBERS_SQL),
     "enrichment_score": (enrichment.enrichment_score, enrichment.ENRICHMENT_SCORE_SQL),

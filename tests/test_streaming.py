@@ -6,10 +6,11 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from enrichspark.operators.de_table import load_de_table
 from enrichspark.operators.run_logs import run_log_timings
-from enrichspark.streaming import de_loads, run_status
+from enrichspark.streaming import de_loads, enrichment, run_status, whole_loads
 from tests.support import canonical_rows
 
 
@@ -60,3 +61,30 @@ def test_run_status_stream_equals_batch(spark, sf001):
     want = run_log_timings(spark.read.parquet(src))
     cols = want.columns
     assert canonical_rows(got.select(*cols).collect()) == canonical_rows(want.collect())
+
+
+def test_whole_loads_are_shown_at_once(spark, sf0001):
+    """Rows and notices arrive in shuffled pieces; after each go the table holds
+    the complete loads of what has arrived, and nothing else."""
+    chunks = [split_table(os.path.join(sf0001, f"{name}.parquet"), 3, seed=4) for name in ("de_sheets", "de_load_ends")]
+    folders, root = [tempfile.mkdtemp(prefix="incoming-") for _ in chunks], tempfile.mkdtemp(prefix="state-")
+    sizes = []
+    for go in range(3):
+        for folder, parts in zip(folders, chunks):
+            pq.write_table(parts[go], os.path.join(folder, f"part-{go}.parquet"))
+        whole_loads.whole_loads_stream(spark, *folders, root, max_files_per_trigger=1).awaitTermination()
+        rows, ends = (spark.read.parquet(folder) for folder in folders)
+        held = rows.groupBy("batch_id").agg(F.countDistinct("row_idx").alias("held"))
+        whole = held.join(ends.select("batch_id", "n_rows").distinct(), "batch_id").where("held >= n_rows")
+        want = load_de_table(rows.join(whole, "batch_id", "left_semi"))
+        got = whole_loads.shown_de_table(spark, root).select(*want.columns)
+        assert canonical_rows(got.collect()) == canonical_rows(want.collect())
+        sizes.append(got.count())
+    assert 0 < sizes[-1] < load_de_table(rows).count()
+
+
+def test_streams_without_rows(spark):
+    root = tempfile.mkdtemp(prefix="state-")
+    assert de_loads.maintained_de_table(spark, root).count() == 0
+    assert whole_loads.shown_de_table(spark, root).count() == 0
+    assert enrichment.maintained_results(spark, root).count() == 0
