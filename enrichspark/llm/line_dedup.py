@@ -139,7 +139,9 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, carried: tuple[
             .where(F.struct("doc_id", "at") != F.col("keeper"))
             .groupBy("doc_id").agg(F.collect_set("at").alias("gone")))
     rows = docs.select("doc_id", "text", *carried).join(gone, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
-    kept = F.array_join(F.filter("lines", lambda l, i: ~F.array_contains("gone", i)), "\n")
+    # Both lists go through a hash table, so that a document with many removed lines takes linear time.
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    kept = F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")
     worded = F.size(F.filter("lines", lambda l: l.rlike(r"[^\x20\x09-\x0D]")))
     return rows.select("doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text"),
                        F.when(F.col("text").isNull(), 0).otherwise(worded).alias("n_lines"),

@@ -65,3 +65,11 @@ def test_one_character_more(spark):
     texts = ["\n".join(lines), "\n".join(l + "x" for l in lines), "\n".join("x" + l for l in lines)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert [r.text for r in sorted(drop_repeated_lines(docs).collect())] == [texts[0], "", ""]
+
+
+def test_many_removed_lines_in_one_document(spark):
+    # Made up: 40,000 different lines, all of which stand in an earlier document as well.
+    lines = [f"{i * 7919 % 100003:06d} {i * 104729 % 999983:06d} {i:06d}" for i in range(40_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(["first of all", *lines, "last of all"]))], "doc_id bigint, text string")
+    got = {r.doc_id: r for r in drop_repeated_lines(docs).collect()}
+    assert got[1].n_removed <= 40 and got[2].text == "first of all\nlast of all"
