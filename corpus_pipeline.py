@@ -15,31 +15,51 @@ from enrichspark.llm.tables import few_or_many, staged
 from enrichspark.session import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for those whose ``doc_id`` is in ``rejected``."""
-    return docs.join(few_or_many(staged(rejected.select("doc_id").distinct(), "rejected-documents")), "doc_id", "left_anti")
+#: Fewest words of a document that has lost lines.
+LEAST_WORDS = 20
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, ``_row``: ids may be missing or shared."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _by_number(rows: DataFrame) -> DataFrame:
+    """Numbered rows with their number as ``doc_id``."""
+    return rows.withColumn("doc_id", F.col("_row")).drop("_row")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Numbered rows but for those whose number is in ``rejected``, without their numbers."""
+    numbers = staged(rejected.select(F.col("doc_id").alias("_row")), "rejected-documents")
+    return rows.join(few_or_many(numbers), "_row", "left_anti").drop("_row")
 
 
 def reject_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
-    return _without(docs, quality_rules.judge_quality(docs, read_table(spark, tables_dir, "labels")).where("not kept"))
+    rows = _numbered(docs)
+    labels = rows.select("doc_id", "_row").join(read_table(spark, tables_dir, "labels"), "doc_id")
+    return _without(rows, quality_rules.judge_quality(_by_number(rows), _by_number(labels)).where("not kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep each line once; a document that loses all its lines goes."""
+    """Keep each line once; a document that is left with few words goes."""
     left = line_dedup.drop_repeated_lines(docs, carried=("lang", "source"))
-    return (left.where("n_removed = 0 or n_removed < n_lines")
+    n_words = F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+    return (left.where((F.col("n_removed") == 0) | (n_words >= LEAST_WORDS))
             .select("doc_id", "text", "lang", "source", F.length("text").cast("bigint").alias("n_chars")))
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares most runs of five words."""
-    return _without(docs, near_duplicates.group_near_duplicates(docs, width=5).where("not kept"))
+    """Keep one document of each group that shares most runs of five words."""
+    rows = _numbered(docs)
+    return _without(rows, near_duplicates.group_near_duplicates(_by_number(rows), width=5).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    return _without(docs, benchmark_overlap.find_overlap(docs, read_table(spark, tables_dir, "benchmark")).where("n_hit > 0"))
+    rows = _numbered(docs)
+    return _without(rows, benchmark_overlap.find_overlap(_by_number(rows), read_table(spark, tables_dir, "benchmark")).where("n_hit > 0"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
