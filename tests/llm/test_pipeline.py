@@ -27,3 +27,20 @@ def test_null_and_repeated_ids(spark, sf001):
     for name, stage in corpus_pipeline.STAGES:
         left = stage(spark, docs, sf001).select(docs.columns).collect()
         assert sorted(map(str, left)) == sorted(map(str, docs.collect())), name
+
+
+def test_bad_rows_without_own_ids_go(spark, sf001):
+    # Made up: of each two rows with the same id, or none, one is clean and one is not.
+    item = next(r.text for r in spark.read.parquet(f"{sf001}/benchmark.parquet").collect() if len((r.text or "").split()) > 20)
+    clean = [" ".join(f"{x}{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(60)) for x in "pqrs"]
+    near = clean[0].replace("pab", "new")
+
+    def left(stage, rows):
+        docs = spark.createDataFrame([(d, t, "en", "web", len(t)) for d, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+        return sorted(r.text for r in dict(corpus_pipeline.STAGES)[stage](spark, docs, sf001).collect())
+
+    for stage, bad in (("quality rules", "junk"), ("benchmark decontamination", f"{item} and more")):
+        assert left(stage, [(None, clean[0]), (None, bad), (7, bad), (7, clean[1])]) == clean[:2], stage
+    assert len(left("near duplicates", [(None, clean[0]), (None, near), (7, clean[1]), (7, clean[1])])) == 2
+    short = "only these few words are left\n" + clean[2]
+    assert left("line dedup", [(1, clean[2]), (2, short), (3, clean[3])]) == clean[2:]
