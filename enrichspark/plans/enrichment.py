@@ -19,6 +19,7 @@ from enrichspark.operators.prerank import RESULT_COLUMNS, Prerank, PrerankParams
 from enrichspark.operators.prerank import order_report as order_rows
 from enrichspark.operators.ranking import build_rankings
 from enrichspark.operators.sets import SET_IDS
+from enrichspark.operators.significance import gene_orders, null_scores_grouped, null_statistics
 from enrichspark.plans import ingest
 from enrichspark.plans.ingest import ranked_genes
 from enrichspark.session import cut_lineage, read_table, scratch_path
@@ -361,6 +362,30 @@ def noise_driven_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("noise").alias("n_set_noise"), (F.col("n_lead_noise") / F.col("lead_size")).alias("lead_noise_share"))
 
 
+def refine_pvalues(spark: SparkSession, tables_dir: str, n_perm: int = 1000) -> DataFrame:
+    """Finer p-values of the significant terms, from ``n_perm`` permutations.
+
+    A hundred permutations often leave a p of exactly 0.  Only sets with p < 0.05 are
+    scored again; the first hundred permutations are the same as before.
+    """
+    e = enrichment(spark, tables_dir)
+    chosen = cut_lineage(e.nes().where("perm = 0 and pval < 0.05").select(*SET_IDS, "es", "pval"))
+    e.release()
+    orders = cut_lineage(gene_orders(e.genes, n_perm, e.params.seed))
+    sets = e.tested_sets.join(chosen.select(*SET_IDS), SET_IDS, "left_semi")
+    nulls = null_scores_grouped(sets, e.lists, orders, e.genes.count(), n_perm)
+    up = F.col("es") >= 0
+
+    def same_sign(positive: str, negative: str):
+        return F.when(up, F.col(positive)).otherwise(F.col(negative))
+
+    rows = chosen.join(null_statistics(chosen, nulls), SET_IDS).select(
+        *SET_IDS, "es", "pval", same_sign("n_pos", "n_neg").cast("int").alias("n_same_sign"),
+        same_sign("n_ge", "n_le").cast("int").alias("n_extreme"), F.try_divide("es", same_sign("m_pos", "m_neg")).alias("refined_nes"))
+    return e.named(rows).select(*RUN_KEY, "term", "es", "pval", "n_same_sign", "n_extreme",
+                                (F.col("n_extreme") / F.col("n_same_sign")).alias("refined_pval"), "refined_nes")
+
+
 def reload_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each term's enrichment before and after the newest load of reloaded workbooks.
 

@@ -217,6 +217,25 @@ def test_heatmap_and_noise_of_fresh_results(spark, tables, enriched):
         (s, t, c, "*" if (s, c, t) in significant else "") for s, t in terms if s in shown for c in (1, 2)}
 
 
+def test_refined_pvalues(spark, tables, enriched):
+    significant = {(r.sample, r.cluster, r.term): r for r in enriched[1] if r.pval < 0.05}
+    rows = {(r.sample, r.cluster, r.term): r for r in enrichment.refine_pvalues(spark, tables).collect()}
+    assert significant and rows.keys() == significant.keys()
+    members = {s.term: s.genes for s in enrichment.libraries(spark, tables).collect()}
+    ranked = enrichment.ranked_genes(spark, tables).orderBy("pos").collect()
+    for (sample, cluster, term), r in rows.items():
+        own = [g for g in ranked if (g.sample, g.cluster) == (sample, cluster)]
+        genes, scores, nulls = [g.gene for g in own], [g.score for g in own], []
+        for perm in range(1, 1001):
+            order = sorted(genes, key=lambda g: hashlib.md5(f"42|{perm}|{g}".encode()).hexdigest())
+            held = set(members[term])
+            nulls.append(score([i for i, g in enumerate(order, 1) if g in held], scores)[0])
+        same = [x for x in nulls if (x >= 0) == (r.es >= 0)]
+        assert (r.n_same_sign, r.n_extreme) == (len(same), sum(abs(x) >= abs(r.es) for x in same))
+        assert r.refined_pval == r.n_extreme / r.n_same_sign
+        assert r.refined_nes == pytest.approx(r.es * len(same) / sum(map(abs, same)))
+
+
 def test_members_in_any_case(spark, tables, enriched):
     exact = {(r.sample, r.cluster, r.term): (r.es, r.nes, r.pval) for r in enriched[1]}
     every = {(r.sample, r.cluster, r.term): (r.es, r.nes, r.pval) for r in enrichment.prerank_any_case(spark, tables).collect()}
