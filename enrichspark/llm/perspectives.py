@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Turns that one example adds; a longer dialogue continues in the next part.
-PART_TURNS = 64
-#: Turns before a later part that it repeats as context.
+#: Turns before a later part that it repeats as context, where dialogues are cut.
 CONTEXT_TURNS = 16
 
 
 def rotate_perspectives(turns: DataFrame, instruction_roles: tuple[str, ...] = ("system",),
-                        part_turns: int = PART_TURNS, context_turns: int = CONTEXT_TURNS) -> DataFrame:
+                        part_turns: int | None = None, context_turns: int = CONTEXT_TURNS) -> DataFrame:
     """Render every dialogue once for each participant.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` (who speaks) and ``text``.
@@ -27,9 +25,11 @@ def rotate_perspectives(turns: DataFrame, instruction_roles: tuple[str, ...] = (
     (start inclusive, end exclusive, from 0) that the loss covers: the
     participant's own new words with the closing mark after each turn.
 
-    Turns are counted in their order, whatever their numbers.  After every
-    ``part_turns`` a new part begins.  It opens with each different instruction given
-    so far and the last ``context_turns`` turns, none of which is learned again.
+    A dialogue is rendered whole, as part 0, so a row holds all of its turns.
+    ``part_turns`` cuts dialogues that are too long for that: after so many turns,
+    counted in their order whatever their numbers, a new part begins.  It opens
+    with the dialogue's first instruction, the latest one and the last
+    ``context_turns`` turns, none of which is learned again.
 
     A turn reads ``<|assistant|>``, ``<|user NAME|>`` or ``<|system|>``, a
     newline, its words, ``<|end|>`` and a newline.  ``<|`` inside words or
@@ -48,16 +48,25 @@ def rotate_perspectives(turns: DataFrame, instruction_roles: tuple[str, ...] = (
             .select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"),
                     F.coalesce("text", F.lit("")).alias("text"))
             .distinct())
-    dialogue = Window.partitionBy("conv_id")
-    placed = (rows.withColumn("place", F.row_number().over(dialogue.orderBy("turn", "role", "text")) - 1)
-              .withColumn("last", F.floor((F.count("*").over(dialogue) - 1) / part_turns))
-              .withColumn("time", F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("place")))
-              .withColumn("home", F.floor(F.col("place") / part_turns)))
-    # Instructions go on to all later parts, other turns to those that they closely precede.
-    until = F.when(F.col("role").isin(*instruction_roles) & (F.col("time") == 1), F.col("last")).otherwise(
-        F.least("last", F.floor((F.col("place") + context_turns) / part_turns)))
+    order = Window.partitionBy("conv_id").orderBy("place")
+    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text")) - 1)
+    if part_turns is None:
+        placed = placed.withColumn("home", F.lit(0).cast("bigint")).withColumn("until", F.col("home"))
+    else:
+        instruction = F.when(F.col("role").isin(*instruction_roles), F.struct("place", "role", "text"))
+        placed = (placed.withColumn("home", F.floor(F.col("place") / part_turns))
+                  .withColumn("last", F.max("home").over(Window.partitionBy("conv_id")))
+                  .withColumn("first", F.first(instruction, ignorenulls=True).over(order))
+                  .withColumn("next", F.min(instruction["place"]).over(order.rowsBetween(1, Window.unboundedFollowing))))
+        # The first instruction goes on to all later parts, another one until the next, other turns
+        # to the parts that they closely precede.
+        near = F.floor((F.col("place") + context_turns) / part_turns)
+        current = F.coalesce(F.floor(F.col("next") / part_turns), "last")
+        repeated = (F.col("role") == F.col("first.role")) & (F.col("text") == F.col("first.text"))
+        placed = placed.withColumn("until", F.least("last", F.when(F.col("place") == F.col("first.place"), F.col("last")).when(
+            instruction.isNotNull() & ~repeated, F.greatest(near, current)).otherwise(near)))
     said = F.array_sort(F.collect_list(F.struct("place", "role", "text", (F.col("part") == F.col("home")).alias("new"))))
-    parts = (placed.withColumn("part", F.explode(F.sequence("home", until)))
+    parts = (placed.withColumn("part", F.explode(F.sequence("home", "until")))
              .groupBy("conv_id", "part").agg(said.alias("said")))
     each = parts.withColumn("perspective", F.explode(F.array_distinct(F.transform(F.filter(
         "said", lambda t: t["new"] & ~t["role"].isin(*instruction_roles)), lambda t: t["role"]))))

@@ -50,3 +50,15 @@ def test_long_dialogue(spark):
         new = said[10 * part:10 * part + 10]
         assert read_back(row) == [("assistant" if who == me else who, text, i >= len(opening) and who == me)
                                   for i, (who, text) in enumerate(opening + new)]
+
+
+def test_a_long_dialogue_is_whole_unless_cut(spark):
+    # Made-up dialogue of two speakers whose instructions keep changing.
+    def dialogue(n):
+        return spark.createDataFrame([(1, i, "system" if i % 10 == 0 else ("ann", "bob")[i % 2], f"words {i:04}", "") for i in range(n)], SCHEMA)
+
+    whole = rotate_perspectives(dialogue(200)).collect()
+    assert sorted((r.part, r.perspective) for r in whole) == [(0, "ann"), (0, "bob")]
+    assert all([t[1] for t in read_back(r)] == [f"words {i:04}" for i in range(200)] for r in whole)
+    cut = [sum(len(r.text) for r in rotate_perspectives(dialogue(n), part_turns=20, context_turns=2).collect()) for n in (400, 800)]
+    assert cut[1] < 2.1 * cut[0]
