@@ -20,10 +20,8 @@ from enrichspark.llm.samples import held_out, labelled_sample
 #: rather than the text's own beginning explains each piece.
 PIECE = 1000
 DICTIONARY_BYTES = 110_000
-#: Labelled documents of each kind that the model is fitted on, and pieces of
-#: each that may enter a dictionary.
+#: Most labelled documents of each kind that the model is fitted on.
 SAMPLE_DOCS = 3000
-SAMPLE_PIECES = 6
 
 
 def pieces(text: str | None) -> list[bytes]:
@@ -76,7 +74,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
 
     ``labels`` has ``doc_id`` and ``quality``.  Labels of documents whose
     CRC-32 leaves ``remainder`` are never learned from (``held_out``).  Half of
-    the sample fills the dictionaries, the other half calibrates.  Only the
+    the sample, whole texts of a bounded total size (see ``labelled_sample``), fills the
+    dictionaries, the other half calibrates.  Only the
     text decides a score; null and empty texts get the score of a text that
     both dictionaries explain alike, and without any labels every score is 0.5.
     Returns ``doc_id``, ``held_out``, ``score``, ``predicted`` per input row.
@@ -88,7 +87,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
         for batch in batches:
             for label, text in zip(batch.column("label").to_pylist(), batch.column("text").to_pylist()):
                 parts = pieces(text)
-                parts = parts[::max(1, -(-len(parts) // SAMPLE_PIECES))]
                 yield pa.RecordBatch.from_arrays([pa.array([label] * len(parts), pa.int32()),
                                                   pa.array(parts, pa.binary())], ["label", "piece"])
 
