@@ -28,6 +28,8 @@ N_PERM = 100
 
 #: Permutations folded per grouped task.
 PERM_BLOCK = 50
+#: Value ranges in a unit of |NES| whose rows are ranked apart.
+TAIL_RANGES = 32
 #: Largest table of gene orders, in bytes, that tasks receive at once.
 ORDER_BYTES = 64_000_000
 
@@ -182,30 +184,38 @@ def _for_all_observed(nes: DataFrame, statistic: DataFrame) -> DataFrame:
     return nes.filter(F.col("perm") == 0).select(*RUN_SET).join(statistic, RUN_SET, "left")
 
 
-def fdr_qvalues(nes: DataFrame) -> DataFrame:
+def fdr_qvalues(nes: DataFrame, per_unit: int = TAIL_RANGES) -> DataFrame:
     """False discovery q per observed row: pooled null tail share over
     observed tail share, within one run and sign; capped at 1, not monotone.
 
-    One sort per (run, sign) with a range frame counts, for every |nes|, the
-    null and observed rows at least as extreme (ties included).
+    The null and observed rows at least as extreme as an |nes| (ties included)
+    are those of all higher value ranges, from one count per range, and those
+    that a sort within its own range finds.  ``per_unit`` ranges cover a unit of
+    |nes|, whose nulls average 1, so the rows of a run spread over many tasks.
     """
     rows = nes.filter(F.col("nes").isNotNull()).select(
-        *RUN_SET, "perm", "nes", F.when(F.col("nes") >= 0, 1).otherwise(-1).alias("_sign"))
+        *RUN_SET, "perm", F.abs("nes").alias("_v"), F.when(F.col("nes") >= 0, 1).otherwise(-1).alias("_sign"),
+        F.floor(F.abs("nes") * per_unit).alias("_range"))
     key = RUN_KEY + ["_sign"]
-    tail = Window.partitionBy(*key).orderBy(F.abs("nes").desc()).rangeBetween(
+    is_null, is_obs = F.count_if(F.col("perm") > 0), F.count_if(F.col("perm") == 0)
+    run = Window.partitionBy(*key)
+    above = run.orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (
+        rows.groupBy(*key, "_range").agg(is_null.alias("_n"), is_obs.alias("_o"))
+        .select(*key, "_range", "_o", F.sum("_n").over(run).alias("_n_all"), F.sum("_o").over(run).alias("_o_all"),
+                F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_n_above"),
+                F.coalesce(F.sum("_o").over(above), F.lit(0)).alias("_o_above"))
+        .filter(F.col("_o") > 0).drop("_o")
+    )
+    tail = Window.partitionBy(*key, "_range").orderBy(F.col("_v").desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    is_null = F.when(F.col("perm") > 0, 1).otherwise(0)
-    is_obs = F.when(F.col("perm") == 0, 1).otherwise(0)
-    totals = rows.groupBy(*key).agg(F.sum(is_null).alias("_n_all"),
-                                    F.sum(is_obs).alias("_o_all"))
     df = (
-        rows.withColumn("_n_ge", F.sum(is_null).over(tail))
-        .withColumn("_o_ge", F.sum(is_obs).over(tail))
+        rows.withColumn("_n_ge", is_null.over(tail)).withColumn("_o_ge", is_obs.over(tail))
         .filter(F.col("perm") == 0)
-        .join(totals, key)
+        .join(ranges, key + ["_range"])
     )
-    share_null = F.col("_n_ge") / F.col("_n_all")
-    share_obs = F.col("_o_ge") / F.col("_o_all")
+    share_null = (F.col("_n_above") + F.col("_n_ge")) / F.col("_n_all")
+    share_obs = (F.col("_o_above") + F.col("_o_ge")) / F.col("_o_all")
     fdr = F.when(F.col("_n_all") == 0, F.lit(1.0)).otherwise(
         F.least(F.lit(1.0), share_null / share_obs))
     return _for_all_observed(nes, df.select(*RUN_SET, fdr.alias("fdr")))

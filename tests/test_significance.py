@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from enrichspark.operators.significance import fdr_qvalues, fwer_pvalues, normalized_scores
@@ -53,3 +55,22 @@ def test_fwer(stats):
     assert fwer[SID["UP"]] == pytest.approx(0.5)
     assert fwer[SID["DOWN"]] == pytest.approx(1.0)
     assert fwer[SID["TAIL"]] == 0.0
+
+
+@pytest.mark.parametrize("per_unit", [1, 4, 1000])
+def test_fdr_counts_tails_across_value_ranges(spark, per_unit):
+    rng = random.Random(3)
+    # Rounded scores tie within ranges and fall on their borders; run 1 has no null of negative sign.
+    rows = [(run, 0, sid, perm, round(rng.gauss(0, 1), 1) if run == 0 or perm == 0 else abs(rng.gauss(0, 1)))
+            for run in (0, 1) for sid in range(12) for perm in range(8)]
+    nes = spark.createDataFrame(rows, "rid long, lid long, sid long, perm int, nes double")
+
+    def expected(run, value):
+        same = [(p, abs(v)) for r, _, _, p, v in rows if r == run and (v >= 0) == (value >= 0)]
+        nulls, seen = [v for p, v in same if p], [v for p, v in same if not p]
+        if not nulls:
+            return 1.0
+        return min(1.0, sum(v >= abs(value) for v in nulls) / len(nulls) / (sum(v >= abs(value) for v in seen) / len(seen)))
+
+    got = {(r.rid, r.sid): r.fdr for r in fdr_qvalues(nes, per_unit).collect()}
+    assert got == {(run, sid): pytest.approx(expected(run, v)) for run, _, sid, perm, v in rows if perm == 0}
