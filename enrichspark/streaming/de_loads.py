@@ -1,23 +1,16 @@
 """The long DE table kept current from a stream of workbook loads.
 
 Rows of the DE sheet arrive in any order, and the rows of one load may
-span micro-batches.  Each micro-batch
-
-1. appends its DE-sheet rows to ``<root>/raw``, partitioned by a hash bucket
-   of the workbook path (a replayed batch may append its rows again, which
-   is harmless: rows equal in batch_id and row_idx are copies and count
-   once);
-2. recomputes the current long rows of only the workbooks it touched, from
-   their buckets of the raw store, with the same logic as the batch job -
-   the load with the greatest modified_at wins, so a stale reload that
-   arrives late never replaces a newer version;
-3. writes those rows to ``<root>/table/stream_batch=<id>`` and the touched
-   workbooks to ``<root>/touched/stream_batch=<id>`` (both overwritten when
-   the batch is replayed).
-
-The maintained table is, per workbook, the rows written by the newest batch
-that touched it.  The checkpoint under ``<root>/checkpoint`` records which
-input files were consumed, so a restart neither loses nor repeats loads.
+span micro-batches.  Of every workbook the stream keeps the rows of its current load,
+the one with the greatest modified_at, in a table of hash buckets
+(``versions``).  A micro-batch reads the buckets of the workbooks it touches, adds its rows,
+chooses the current loads anew, with the same logic as the batch job, and
+replaces those buckets.  A stale reload that arrives late is dropped at once.  So what is
+stored and read grows with the workbooks, not with how often they are reloaded.
+
+Rows equal in batch_id and row_idx are copies and count once, so a micro-batch that
+is replayed after a stop changes nothing.  The checkpoint under
+``<root>/checkpoint`` records which input files were consumed.
 """
 
 from __future__ import annotations
@@ -26,11 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichspark.operators.de_table import load_de_table
-from enrichspark.sources.de_sheets import DE_SHEET
-from enrichspark.sources.files import exists
-
-#: Hash buckets of the raw store; a micro-batch reads only its workbooks' buckets.
-RAW_BUCKETS = 256
+from enrichspark.sources.de_sheets import DE_SHEET, current_loads
+from enrichspark.streaming.versions import BucketStore
 
 DE_SHEETS_SCHEMA = (
     "file_path string, sheet string, batch_id bigint, loaded_at timestamp, "
@@ -40,36 +30,28 @@ DE_SHEETS_SCHEMA = (
     "cluster_3_log2_fold_change double, cluster_3_adjusted_p_value double, "
     "cluster_4_log2_fold_change double, cluster_4_adjusted_p_value double"
 )
+#: The columns of that schema.
+DE_COLUMNS = [field.split()[0] for field in DE_SHEETS_SCHEMA.split(", ")]
 
 
-def _bucket(path: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(path), F.lit(RAW_BUCKETS)).cast("int")
+def _store(root: str) -> BucketStore:
+    return BucketStore(root, DE_SHEETS_SCHEMA, "file_path")
 
 
 def table_writer(root: str):
     """The function of a micro-batch and its id that updates the table under ``root``."""
+    store = _store(root)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.filter(F.col("sheet") == F.lit(DE_SHEET)).withColumn(
-            "path_bucket", _bucket(F.col("file_path")))
-        rows = rows.persist()
+        rows = batch.filter(F.col("sheet") == F.lit(DE_SHEET)).persist()
         try:
-            rows.write.mode("append").partitionBy("path_bucket").parquet(f"{root}/raw")
-            touched = rows.select("file_path", "path_bucket").distinct()
-            buckets = [r.path_bucket for r in touched.select("path_bucket").distinct().collect()]
+            buckets = [r.bucket for r in rows.select(store.bucket().alias("bucket")).distinct().collect()]
             if not buckets:
                 return
-            raw = (
-                spark.read.schema(DE_SHEETS_SCHEMA + ", path_bucket int")
-                .parquet(f"{root}/raw")
-                .filter(F.col("path_bucket").isin(buckets))
-                .join(touched.select("file_path"), "file_path", "left_semi")
-                .drop("path_bucket")
-            )
-            current = load_de_table(raw)
-            current.write.mode("overwrite").parquet(f"{root}/table/stream_batch={batch_id}")
-            touched.select("file_path").write.mode("overwrite").parquet(
-                f"{root}/touched/stream_batch={batch_id}")
+            known = store.read(batch.sparkSession, buckets).unionByName(rows.select(*DE_COLUMNS))
+            loads = current_loads(known).select(F.col("file_path").alias("_path"), F.col("batch_id").alias("_load"))
+            current = known.join(loads, F.col("file_path").eqNullSafe(F.col("_path")) & (F.col("batch_id") == F.col("_load")), "left_semi")
+            store.replace(current.dropDuplicates(["batch_id", "row_idx"]), buckets)
         finally:
             rows.unpersist()
     return write
@@ -102,9 +84,4 @@ def de_loads_stream(spark: SparkSession, source: str, root: str,
 
 def maintained_de_table(spark: SparkSession, root: str) -> DataFrame:
     """The current long DE table kept by the stream; empty before any row has come."""
-    if not exists(spark, f"{root}/touched"):
-        return load_de_table(spark.createDataFrame([], DE_SHEETS_SCHEMA))
-    touched = spark.read.parquet(f"{root}/touched")
-    newest = touched.groupBy("file_path").agg(F.max("stream_batch").alias("stream_batch"))
-    table = spark.read.parquet(f"{root}/table")
-    return table.join(newest, ["file_path", "stream_batch"], "left_semi").drop("stream_batch")
+    return load_de_table(_store(root).read(spark))

@@ -88,3 +88,27 @@ def test_streams_without_rows(spark):
     assert de_loads.maintained_de_table(spark, root).count() == 0
     assert whole_loads.shown_de_table(spark, root).count() == 0
     assert enrichment.maintained_results(spark, root).count() == 0
+
+
+def test_reloads_leave_storage_level(spark, sf0001):
+    """Made-up reloads of the same workbooks, every third one stale."""
+    sheets = spark.read.parquet(os.path.join(sf0001, "de_sheets.parquet")).where("batch_id is not null")
+    few = sheets.join(sheets.select("file_path").distinct().orderBy("file_path").limit(3), "file_path", "left_semi").cache()
+    root, seen, files = tempfile.mkdtemp(prefix="state-"), None, []
+    write = de_loads.table_writer(root)
+    for i in range(9):
+        days = -400 if i % 3 == 2 else i
+        load = few.withColumn("batch_id", F.col("batch_id") + 1_000_000 * i).withColumn(
+            "modified_at", F.col("modified_at") + F.expr(f"interval {days} days")).select(*de_loads.DE_COLUMNS)
+        write(load, i)
+        seen = load if seen is None else seen.union(load)
+        files.append(sum(len(names) for _, _, names in os.walk(root)))
+    want = load_de_table(seen)
+    got = de_loads.maintained_de_table(spark, root)
+    assert canonical_rows(got.select(*want.columns).collect()) == canonical_rows(want.collect())
+    assert max(files[3:]) <= max(files[1:3])
+    # Another job goes on from there and leaves alone what it did not write.
+    before = {os.path.join(d, n) for d, _, names in os.walk(root) for n in names}
+    de_loads.table_writer(root)(load, 9)
+    assert before <= {os.path.join(d, n) for d, _, names in os.walk(root) for n in names}
+    assert canonical_rows(de_loads.maintained_de_table(spark, root).select(*want.columns).collect()) == canonical_rows(want.collect())
