@@ -66,3 +66,19 @@ def test_a_cluster_needs_a_shared_checkpoint_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.checkpoint_root(Session())
+
+
+def test_summary_fields_keep_quotes_and_gaps(spark, tmp_path):
+    # A made-up summary with Windows line ends, quoted commas and quotes, and missing and infinite values.
+    genes = ";".join(f'"G{i}' for i in range(3000))
+    folder = tmp_path / "sample=s" / "library=l"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_bytes(
+        ('"Term",NES,"NOM p-val",Cluster,Lead_genes,ES\r\n'
+         '"a ""b"", c",-inf,,3,"' + genes.replace('"', '""') + '",\r\n'
+         ',NaN,0.5,1,"",2\r\n').encode())
+    first, second = files.read_summaries(spark, str(tmp_path)).orderBy("Cluster", ascending=False).collect()
+    assert (first.Term, first.NES, first["NOM p-val"], first.Cluster, first.Lead_genes, first.ES) == (
+        'a "b", c', float("-inf"), None, 3, genes, None)
+    assert (second.Term, str(second.NES), second["NOM p-val"], second.Lead_genes, second.ES) == (None, "nan", 0.5, "", 2.0)
+    assert (first.sample, first.library, first.Name) == ("s", "l", None)
