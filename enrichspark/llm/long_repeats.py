@@ -155,8 +155,9 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK
     """
     size = text_bytes(docs, "text")
     blocks, buckets = size // block_bytes + 1, size // bucket_bytes + 1
-    texts = docs.select(F.pmod(F.coalesce(F.xxhash64("doc_id") * F.col("doc_id").isNotNull().cast("int"), F.lit(0)),
-                               F.lit(blocks)).cast("int").alias("block"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    # Documents without an id are spread by their text.
+    place = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    texts = docs.select(F.pmod(place, F.lit(blocks)).cast("int").alias("block"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
 
     def ask_symbols(key, table):
         (keys, _, _), _, _ = Block(table, window, buckets).symbols()

@@ -25,10 +25,14 @@ SCHEDULES = {5: (0.31, 0.27, 0.23, 0.19), 2: (0.25, 0.25, 0.25, 0.25), 1: (0.13,
 SLOT_ROWS = 5_000
 
 
-def sized(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
-    """``doc_id``, ``source``, ``size`` (the words of the text) and a struct of the ``carried`` columns."""
+def sized(docs: DataFrame, seed: int, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``source``, ``size`` (the words of the text), ``order`` and a struct of the ``carried`` columns.
+
+    The order is a hash of the id, or of the text where there is none, so that
+    such rows spread as well."""
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
     return docs.select("doc_id", "source", F.size(words).cast("bigint").alias("size"),
+                       F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed))).alias("order"),
                        *([F.struct(*carried).alias("carried")] if carried else []))
 
 
@@ -85,10 +89,9 @@ def plan_mix(docs: DataFrame, seed: int = 0, carried: tuple[str, ...] = ()) -> D
     A null source is a source of its own.  Null and empty texts have size 0
     and are never taken.  Reruns on the same rows agree.
     """
-    sizes = staged(sized(docs, carried), "document-sizes")
+    sizes = staged(sized(docs, seed, carried), "document-sizes")
     slots = max(1, sizes.count() // SLOT_ROWS)
-    order = F.xxhash64("doc_id", F.lit(seed))
-    rows = sizes.withColumn("order", order).withColumn("slot", F.pmod(F.shiftright("order", 20), F.lit(slots)))
+    rows = sizes.withColumn("slot", F.pmod(F.shiftright("order", 20), F.lit(slots)))
     # A slot is a share of a source by hash: running sums need no task to see a whole source.
     per_slot = staged(rows.groupBy("source", "slot").agg(F.sum("size").alias("slot_size")), "slot-sizes")
     slot_starts = per_slot.withColumn("slot_start", F.sum("slot_size").over(

@@ -47,6 +47,14 @@ def test_runs_and_periods(spark):
     check(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), block_bytes=50, bucket_bytes=100)
 
 
+def test_documents_without_an_id(spark):
+    # Made up: of ten texts that share a passage, the one with an id keeps it.
+    shared = " ".join(f"w{i}" for i in range(25))
+    rows = [(None, f"{i} {shared}") for i in range(9)] + [(5, shared)]
+    got = drop_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"), block_bytes=100, bucket_bytes=300).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, str(i)) for i in range(9)] + [(5, shared)]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 3), min_size=3, max_size=30), st.lists(st.integers(1, 3), max_size=6), st.lists(st.integers(1, 3), max_size=6))
 def test_a_symbol_depends_on_its_range_alone(core, before, after):
