@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichspark.session import scratch_path
+from enrichspark.session import staged
+
+__all__ = ["few_or_many", "staged", "text_bytes"]
 
 #: Most rows of an id table that is sent to every executor.  A row holds at
 #: most a few numbers, so this stays under 64 MB.
 BROADCAST_IDS = 1_000_000
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared checkpoint folder and
-    read it back: later jobs start from files that outlive any executor."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def few_or_many(ids: DataFrame) -> DataFrame:
     """Mark a staged table of ids and numbers for broadcast when its row count
     allows; a larger one is left to a shuffled join."""

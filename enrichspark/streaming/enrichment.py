@@ -66,7 +66,6 @@ def _writer(root: str, sets: DataFrame, params: PrerankParams):
         rows = table.join(changed.select("sample"), "sample", "left_semi")
         enriched = Prerank(build_rankings(rows, params.seed, params.eps), sets, params)
         enriched.results().write.parquet(f"{root}/results/version={version}")
-        enriched.release()
         notes = changed.withColumn("stream_batch", F.lit(batch_id).cast("bigint")).withColumn("version", F.lit(version))
         notes.coalesce(1).write.mode("append").parquet(f"{root}/notes")
     return write

@@ -3,6 +3,7 @@ rankings, and the hit-only walk against a full walk computed naively."""
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -129,3 +130,35 @@ def test_null_kernel_equals_dataframe_nulls(spark):
                        PrerankParams(min_size=3, n_perm=13))
     c = {(r.term, r.perm): r.es for r in shuffled.named(shuffled.nulls()).collect()}
     assert c == a
+
+
+def _random_job(spark, n_sets, **params):
+    rng = random.Random(5)
+    genes = sorted(((f"G{i}", rng.uniform(-3, 3)) for i in range(60)), key=lambda g: -g[1])
+    genes[20:30] = [(g, 0.0) for g, _ in genes[20:30]]
+    sets = [(f"T{t}", rng.sample([g for g, _ in genes], rng.randint(3, 15))) for t in range(n_sets)]
+    # One set without weight has no score.
+    return Prerank(ranking_df(spark, genes), sets_df(spark, [*sets, ("NONE", [g for g, _ in genes[20:24]])]), PrerankParams(min_size=3, **params))
+
+
+def test_statistics_equal_dataframe_statistics(spark):
+    columns = ["es", "nes", "pval", "fdr", "fwer", "lead_size", "report_rank"]
+    made, plain = ({r.term: r for r in _random_job(spark, 12, n_perm=13, null_method=method).results().collect()}
+                   for method in ("grouped", "dataframe"))
+    assert made.keys() == plain.keys() and len(made) == 13 and made["NONE"].nes is None
+    for term, row in made.items():
+        assert row.lead_genes == plain[term].lead_genes
+        assert [row[c] for c in columns] == [v if v is None else pytest.approx(v, abs=1e-12) for v in (plain[term][c] for c in columns)]
+
+
+def test_hits_and_null_scores_are_not_stored(spark):
+    def stored():
+        root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, found in os.walk(os.path.dirname(root)) for f in found)
+
+    job = _random_job(spark, 600, n_perm=100)
+    job.sent_orders
+    before = stored()
+    assert job.results().count() == job.hits.select("lid", "sid").distinct().count() == 601
+    assert job.nulls().count() == 60_100
+    assert stored() - before < 100_000  # the null scores alone take 480,000 bytes
