@@ -154,7 +154,7 @@ def shards(docs: DataFrame) -> DataFrame:
 
     found = (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
              .mapInArrow(gather, "lang string, n_words bigint, words string, keys binary, text binary"))
-    return staged(found, "phrase-shards")
+    return staged(found, "phrase-shards", rows_per_file=1)  # a shard has some megabytes
 
 
 def _lower(data: np.ndarray) -> bytes:

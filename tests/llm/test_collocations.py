@@ -80,3 +80,10 @@ def test_crowded_pair_memory(spark, monkeypatch, sf001):
     # With few bits, most rare pairs pass for frequent ones; the result stays the same.
     monkeypatch.setattr(collocations, "PAIR_BITS", 64)
     check(spark.read.parquet(f"{sf001}/documents.parquet").limit(200), 20, 100)
+
+
+def test_a_file_holds_one_shard(spark):
+    # Tasks read many rows of a file at once, and a full shard has megabytes.
+    docs = spark.createDataFrame([("a b", lang) for lang in ("de", "en", "fr")], "text string, lang string").coalesce(1)
+    found = collocations.shards(docs)
+    assert found.count() == len(found.inputFiles()) == 3
