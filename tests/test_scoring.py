@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from enrichspark.operators import scoring
+from enrichspark.operators import significance
 from enrichspark.operators.prerank import Prerank, PrerankParams
 
 RANKING = [("A", 4.0), ("B", 3.0), ("C", 1.0), ("D", -1.0), ("E", -2.0), ("F", -5.0)]
@@ -162,3 +163,14 @@ def test_hits_and_null_scores_are_not_stored(spark):
     assert job.results().count() == job.hits.select("lid", "sid").distinct().count() == 601
     assert job.nulls().count() == 60_100
     assert stored() - before < 100_000  # the null scores alone take 480,000 bytes
+
+
+def test_counts_of_many_permutations_add_up(spark, monkeypatch):
+    monkeypatch.setattr(significance, "ORDER_BYTES", 4 * 60 * 5)  # orders of 60 genes, five at a time
+    job = _random_job(spark, 12, n_perm=13)
+    assert len(job.sent_orders) == 3
+    columns = ["es", "nes", "n_same_sign", "n_extreme"]
+    whole, added = ({r.sid: [r[c] for c in columns] for r in rows.collect()} for rows in (job.statistics(), job.refined()))
+    assert whole.keys() == added.keys() and len(whole) == 13
+    for sid, values in whole.items():
+        assert added[sid] == [v if v is None else pytest.approx(v, abs=1e-12) for v in values]
