@@ -34,6 +34,8 @@ RUN_IDS = ["rid", "lid"]
 SET_IDS = ["rid", "lid", "sid"]
 #: Largest table, in bytes of its values, broadcast to every task.
 BROADCAST_BYTES = 64_000_000
+#: Rankings whose matched members one task handles.
+RANKINGS_PER_PARTITION = 2
 #: Rankings in one file, each with all its genes.
 RANKINGS_PER_FILE = 16
 MIN_SIZE = 15
@@ -69,6 +71,12 @@ def gene_numbers(lists: DataFrame) -> DataFrame:
     return cut_lineage(numbered.select("gene", (F.col("_before") + within).cast("int").alias("gid")))
 
 
+def ranking_partitions(n_rankings: int) -> int:
+    """Partitions for per-ranking work: they grow with the rankings, so that
+    the work of one stays the same at any scale."""
+    return max(1, -(-n_rankings // RANKINGS_PER_PARTITION))
+
+
 def ranking_lists(ranking: DataFrame, key=RANKING_KEY) -> DataFrame:
     """The ranking key columns, ``rid``, a stable integer id, and the arrays ``genes`` and
     ``scores`` in position order: one row per ranking.
