@@ -12,12 +12,12 @@ from pyspark.sql.types import StructType
 from enrichspark.functions import terms as term_fns
 from enrichspark.functions.paths import sample_from_path
 from enrichspark.functions.scores import DEFAULT_EPS
-from enrichspark.operators import clustering, de_table, matrix
+from enrichspark.operators import clustering, matrix
 from enrichspark.operators import reports as report_ops
 from enrichspark.operators import scoring, sets as set_ops
 from enrichspark.operators.prerank import RESULT_COLUMNS, Prerank, PrerankParams
 from enrichspark.operators.prerank import order_report as order_rows
-from enrichspark.operators.ranking import build_rankings
+from enrichspark.operators.ranking import rank_sheets
 from enrichspark.operators.sets import SET_IDS
 from enrichspark.plans import ingest
 from enrichspark.plans.ingest import ranked_genes
@@ -381,8 +381,7 @@ def reload_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     before = touched.join(newest, ["file_path", "batch_id"], "left_anti")
 
     def ranked(version: str, loads: DataFrame) -> DataFrame:
-        ranking = build_rankings(de_table.load_de_table(loads)).select(*ingest.RANKING_COLUMNS)
-        return ranking.withColumn("version", F.lit(version))
+        return rank_sheets(sheets.current_rows(loads, keep_copies=True)).withColumn("version", F.lit(version))
 
     both = ranked("old", before).union(ranked("new", touched))
     results = Prerank(both, libraries(spark, tables_dir), key=("version", "sample", "cluster")).results()
