@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichspark.functions.scores import DEFAULT_EPS, DEFAULT_SEED
+from enrichspark.operators.ranking import gene_rows
 from enrichspark.operators.scoring import observed_scores, with_leading_edge
 from enrichspark.operators.sets import (
     BROADCAST_BYTES,
@@ -67,7 +68,8 @@ class PrerankParams:
 class Prerank:
     """The stages of one pre-ranked enrichment, built lazily.
 
-    ``ranking``: ``sample, cluster, gene, score, pos, n_genes``, or what ``sets.ranking_lists`` made of it;
+    ``ranking``: ``sample, cluster, gene, score, pos, n_genes``, or the same as arrays (``ranking.sheet_lists``),
+    or what ``sets.ranking_lists`` made of either;
     ``sets``: parsed libraries ``library, term, description, genes``.
 
     Each ranking becomes one row of arrays.  These rows are all that is stored:
@@ -108,10 +110,7 @@ class Prerank:
     @property
     def named_ranking(self) -> DataFrame:
         """All rankings, a row for each gene: the ranking key, ``gene, score, pos, n_genes``."""
-        rows = self.rankings.select(*self.key, F.size("genes").cast("bigint").alias("n_genes"),
-                                    F.posexplode(F.arrays_zip("genes", "scores")).alias("at", "entry"))
-        return rows.select(*self.key, F.col("entry.genes").alias("gene"), F.col("entry.scores").alias("score"),
-                           (F.col("at") + 1).alias("pos"), "n_genes")
+        return gene_rows(self.rankings, self.key)
 
     def part(self, runs: DataFrame) -> "Prerank":
         """The same job for some ``runs`` (ranking key plus ``library``) only.  Ids and

@@ -76,27 +76,67 @@ def build_rankings(de: DataFrame, seed: int = DEFAULT_SEED, eps: float = DEFAULT
     return ranked.select(*cols)
 
 
-def rank_sheets(wide: DataFrame, seed: int = DEFAULT_SEED, eps: float = DEFAULT_EPS,
+def sheet_lists(wide: DataFrame, seed: int = DEFAULT_SEED, eps: float = DEFAULT_EPS,
                 floor: float = P_FLOOR) -> DataFrame:
-    """The rankings that ``build_rankings`` makes, straight from wide sheet rows.
+    """The rankings that ``build_rankings`` makes, straight from wide sheet rows: one row for each,
+    ``sample, cluster`` and the arrays ``genes`` and ``scores`` in position order.
 
     ``wide``: ``sample``, ``feature_name`` and the values of each cluster; copies of a
     row change nothing, since a gene keeps its best score only.  Rows move once, by sample
-    and with no more than a score for each cluster, so little is written on the way.
+    and with no more than a score for each cluster.  A task then sorts the genes of one
+    sample at a time in memory, so nothing else is written on the way.
     """
-    scores = [F.when(has_values(fc_col(c), p_col(c)), signed_score(fc_col(c), p_col(c), floor)).alias(f"score_{c}")
-              for c in CLUSTERS]
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
     names = [f"score_{c}" for c in CLUSTERS]
+    scores = [F.when(has_values(fc_col(c), p_col(c)), signed_score(fc_col(c), p_col(c), floor)).alias(name)
+              for c, name in zip(CLUSTERS, names)]
     rows = (wide.select("sample", normalize_gene("feature_name").alias("gene"), *scores)
             .where((F.col("gene") != "") & F.coalesce(*names).isNotNull()).repartition("sample"))
-    entries = [F.struct(F.lit(c).cast("int").alias("cluster"), F.col(name).alias("score0")) for c, name in zip(CLUSTERS, names)]
-    scored = (rows.withColumn("noise", jitter_noise("gene", seed, eps))
-              .select("sample", "gene", "noise", F.inline(F.array(*entries))).where("score0 is not null")
-              .withColumn("score", F.col("score0") + F.col("noise")))
-    # The largest |score|, then the larger score.
-    best = scored.groupBy("sample", "cluster", "gene").agg(F.max("score").alias("high"), F.min("score").alias("low"))
-    best = best.withColumn("score", F.when(F.abs("high") >= F.abs("low"), F.col("high")).otherwise(F.col("low")))
-    return rank_genes(best).select("sample", "cluster", "gene", "score", "pos", "n_genes")
+    noise = F.lit(0.0) if eps == 0 else jitter_noise("gene", seed, eps)
+    clusters = dict(zip(CLUSTERS, names))
+
+    def ranked(rows: pa.Table) -> pa.Table:
+        genes = rows.column("gene").combine_chunks().dictionary_encode()
+        by_name = pc.sort_indices(genes.dictionary)
+        place = np.empty(len(by_name), np.int64)
+        place[by_name.to_numpy()] = np.arange(len(by_name))
+        gene, noise = place[genes.indices.to_numpy()], rows.column("noise").to_numpy()
+        found = {"cluster": [], "genes": [], "scores": []}
+        for cluster, name in clusters.items():
+            held = rows.column(name).is_valid().to_numpy()
+            own, score = gene[held], rows.column(name).drop_null().to_numpy() + noise[held]
+            # The last of a gene has its largest |score|, then the larger score; NaN is above all.
+            order = np.lexsort((score, np.abs(score), own))
+            order = order[np.diff(own[order], append=-1) != 0]
+            order = order[np.lexsort((-own[order], score[order]))[::-1]]
+            if len(order):
+                found["cluster"].append(cluster)
+                found["genes"].append(genes.dictionary.take(by_name.take(pa.array(own[order]))))
+                found["scores"].append(score[order])
+        ends = pa.array(np.cumsum([0, *map(len, found["scores"])]), pa.int32())
+        lists = {c: pa.ListArray.from_arrays(ends, pa.concat_arrays([pa.array(part) for part in found[c]])) for c in ("genes", "scores")}
+        sample = rows.column("sample").take(pa.array([0] * len(found["cluster"])))
+        return pa.table({"sample": sample, "cluster": pa.array(found["cluster"], pa.int32()), **lists})
+
+    return rows.withColumn("noise", noise).groupBy("sample").applyInArrow(
+        ranked, "sample string, cluster int, genes array<string>, scores array<double>")
+
+
+def gene_rows(lists: DataFrame, key=RANK_KEY) -> DataFrame:
+    """Rankings held as arrays, a row for each gene: the ranking key, ``gene, score, pos, n_genes``."""
+    rows = lists.select(*key, F.size("genes").cast("bigint").alias("n_genes"),
+                        F.posexplode(F.arrays_zip("genes", "scores")).alias("at", "entry"))
+    return rows.select(*key, F.col("entry.genes").alias("gene"), F.col("entry.scores").alias("score"),
+                       (F.col("at") + 1).alias("pos"), "n_genes")
+
+
+def rank_sheets(wide: DataFrame, seed: int = DEFAULT_SEED, eps: float = DEFAULT_EPS,
+                floor: float = P_FLOOR) -> DataFrame:
+    """The rankings that ``build_rankings`` makes, straight from wide sheet rows (see ``sheet_lists``)."""
+    return gene_rows(sheet_lists(wide, seed, eps, floor))
 
 
 def top_genes(ranking: DataFrame, k: int = 20) -> DataFrame:

@@ -77,14 +77,22 @@ def ranking_partitions(n_rankings: int) -> int:
     return max(1, -(-n_rankings // RANKINGS_PER_PARTITION))
 
 
+def _stored_lists(lists: DataFrame) -> DataFrame:
+    return staged(lists.withColumn("rid", F.monotonically_increasing_id()), "ranking-lists", RANKINGS_PER_FILE)
+
+
 def ranking_lists(ranking: DataFrame, key=RANKING_KEY) -> DataFrame:
     """The ranking key columns, ``rid``, a stable integer id, and the arrays ``genes`` and
     ``scores`` in position order: one row per ranking.
 
-    Tasks hold one ranking at a time.  One that is partitioned by its key is not shuffled again.
+    ``ranking`` has a row for each gene, or these arrays already.  Tasks hold one ranking at a
+    time.  One that is partitioned by its key is not shuffled again.
     """
     import pyarrow as pa
 
+    if "genes" in ranking.columns:
+        return _stored_lists(ranking)
+
     def listed(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("pos")
         lists = {c: pa.array([rows.column(c).to_numpy()], pa.list_(rows.schema.field(c).type)) for c in ("genes", "scores")}
@@ -93,7 +101,7 @@ def ranking_lists(ranking: DataFrame, key=RANKING_KEY) -> DataFrame:
     rows = ranking.select(*key, "pos", F.col("gene").alias("genes"), F.col("score").alias("scores"))
     keys = ", ".join(f"`{k}` {kind}" for k, kind in rows.select(*key).dtypes)
     lists = rows.groupBy(*key).applyInArrow(listed, f"{keys}, genes array<string>, scores array<double>")
-    return staged(lists.withColumn("rid", F.monotonically_increasing_id()), "ranking-lists", RANKINGS_PER_FILE)
+    return _stored_lists(lists)
 
 
 def sent_names(genes: DataFrame):

@@ -17,10 +17,10 @@ from enrichspark.operators import reports as report_ops
 from enrichspark.operators import scoring, sets as set_ops
 from enrichspark.operators.prerank import RESULT_COLUMNS, Prerank, PrerankParams
 from enrichspark.operators.prerank import order_report as order_rows
-from enrichspark.operators.ranking import rank_sheets
+from enrichspark.operators.ranking import sheet_lists
 from enrichspark.operators.sets import SET_IDS
 from enrichspark.plans import ingest
-from enrichspark.plans.ingest import ranked_genes
+from enrichspark.plans.ingest import ranked_genes, ranked_lists
 from enrichspark.session import cut_lineage, read_table, scratch_path, staged
 from enrichspark.sources import de_sheets as sheets
 from enrichspark.sources import files, gmt
@@ -69,13 +69,13 @@ def term_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrichment(spark: SparkSession, tables_dir: str, params: PrerankParams | None = None) -> Prerank:
     """The enrichment stages of every ranking against every library."""
     params = params or PrerankParams()
-    ranking = ranked_genes(spark, tables_dir, seed=params.seed, eps=params.eps)
+    ranking = ranked_lists(spark, tables_dir, seed=params.seed, eps=params.eps)
     return Prerank(ranking, libraries(spark, tables_dir), params)
 
 
 def run_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (sample, cluster) ranking crossed with every library."""
-    return set_ops.run_grid(ranked_genes(spark, tables_dir), libraries(spark, tables_dir))
+    return set_ops.run_grid(ranked_lists(spark, tables_dir), libraries(spark, tables_dir))
 
 
 def match_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,7 +214,7 @@ def resume_missing_runs(spark: SparkSession, tables_dir: str,
         stored = report_src.read_reports(read_table(spark, tables_dir, "report_rows"))
         stored.withColumn("origin", F.lit("stored")).select(*schema.names).write.mode("append").parquet(path)
     kept = spark.read.schema(schema).parquet(path)
-    ranking = set_ops.ranking_lists(ranked_genes(spark, tables_dir))
+    ranking = set_ops.ranking_lists(ranked_lists(spark, tables_dir))
     sets = libraries(spark, tables_dir)
     todo = cut_lineage(report_ops.missing_runs(set_ops.run_grid(ranking, sets), kept))
     if not todo.isEmpty():
@@ -231,7 +231,7 @@ def resume_from_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     to do.  Runs without any tested set are noted in ``runs_without_results``.
     """
     reports, empty = f"{out_dir}/reports", f"{out_dir}/runs_without_results"
-    ranking = set_ops.ranking_lists(ranked_genes(spark, tables_dir))
+    ranking = set_ops.ranking_lists(ranked_lists(spark, tables_dir))
     sets = libraries(spark, tables_dir)
     done = spark.createDataFrame([], "sample string, cluster int, library string")
     if files.exists(spark, reports):
@@ -301,7 +301,7 @@ def enrich_clusters(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     root, params = (out_dir or scratch_path(spark, "enrich_clusters")).rstrip("/"), params or PrerankParams()
     _check_settings(spark, root, params)
-    ranking = set_ops.ranking_lists(ranked_genes(spark, tables_dir, seed=params.seed, eps=params.eps))
+    ranking = set_ops.ranking_lists(ranked_lists(spark, tables_dir, seed=params.seed, eps=params.eps))
     sets = libraries(spark, tables_dir)
     todo = set_ops.run_grid(ranking, sets)
     for folder in ("results", "runs_without_results"):
@@ -324,7 +324,7 @@ def enrich_clusters(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def prerank_any_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full enrichment with library members matched regardless of case."""
-    return Prerank(ranked_genes(spark, tables_dir), gmt.any_case(libraries(spark, tables_dir))).results()
+    return Prerank(ranked_lists(spark, tables_dir), gmt.any_case(libraries(spark, tables_dir))).results()
 
 
 def enrich_heatmap(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -381,7 +381,7 @@ def reload_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     before = touched.join(newest, ["file_path", "batch_id"], "left_anti")
 
     def ranked(version: str, loads: DataFrame) -> DataFrame:
-        return rank_sheets(sheets.current_rows(loads, keep_copies=True)).withColumn("version", F.lit(version))
+        return sheet_lists(sheets.current_rows(loads, keep_copies=True)).withColumn("version", F.lit(version))
 
     both = ranked("old", before).union(ranked("new", touched))
     results = Prerank(both, libraries(spark, tables_dir), key=("version", "sample", "cluster")).results()

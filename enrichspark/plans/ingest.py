@@ -142,10 +142,15 @@ def rank_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rankings(spark, tables_dir).select(*RANKING_COLUMNS)
 
 
-def ranked_genes(spark: SparkSession, tables_dir: str, **noise) -> DataFrame:
-    """One ranked gene list per sample and cluster.
+def ranked_lists(spark: SparkSession, tables_dir: str, **noise) -> DataFrame:
+    """One row per sample and cluster with its ranked ``genes`` and their ``scores``.
     ``noise`` may set the ``seed`` and ``eps`` of the tie-breaking noise."""
-    return rk.rank_sheets(sheets.current_rows(_de(spark, tables_dir), keep_copies=True), **noise)
+    return rk.sheet_lists(sheets.current_rows(_de(spark, tables_dir), keep_copies=True), **noise)
+
+
+def ranked_genes(spark: SparkSession, tables_dir: str, **noise) -> DataFrame:
+    """The same rankings, a row for each gene."""
+    return rk.gene_rows(ranked_lists(spark, tables_dir, **noise))
 
 
 def build_rankings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 
 from enrichspark.operators.de_table import clean_de_table, unpivot_clusters
-from enrichspark.operators.ranking import build_rankings, rank_sheets
+from enrichspark.operators.ranking import build_rankings, rank_sheets, sheet_lists
 from enrichspark.sources.de_sheets import CLUSTERS, fc_col, p_col
 
 VALUES = [None, float("nan"), float("inf"), 0.0, 1.0, -2.5, 1e-310, 0.03]
@@ -30,3 +30,11 @@ def test_rankings_of_sheets_equal_those_of_the_long_table(spark):
 def test_sheet_rows_move_once(spark):
     plan = rank_sheets(sheet_rows(spark))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_ranking_needs_no_rows_per_cluster(spark):
+    # Rows multiplied by cluster and sorted again are what fills a disk on large tables.
+    lists = sheet_lists(sheet_rows(spark))
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Generate", "Window", "Aggregate"))
+    assert lists.count() == 2 * len(CLUSTERS)
