@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichspark.operators.de_table import load_de_table
-from enrichspark.sources.de_sheets import DE_SHEET, current_loads
+from enrichspark.operators.de_table import clean_de_table, unpivot_clusters
+from enrichspark.sources.de_sheets import DE_SHEET, current_loads, current_rows
 from enrichspark.streaming.versions import BucketStore
 
 DE_SHEETS_SCHEMA = (
@@ -84,4 +84,10 @@ def de_loads_stream(spark: SparkSession, source: str, root: str,
 
 def maintained_de_table(spark: SparkSession, root: str) -> DataFrame:
     """The current long DE table kept by the stream; empty before any row has come."""
-    return load_de_table(_store(root).read(spark))
+    wide = current_rows(_store(root).read(spark), keep_load_columns=True, keep_copies=True)  # the store has none
+    return clean_de_table(unpivot_clusters(wide))
+
+
+def maintained_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """The current sheet rows of every workbook kept by the stream, wide."""
+    return current_rows(_store(root).read(spark), keep_copies=True)

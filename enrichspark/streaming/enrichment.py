@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from enrichspark.functions.paths import sample_from_path
 from enrichspark.operators.prerank import RESULT_COLUMNS, Prerank, PrerankParams
-from enrichspark.operators.ranking import build_rankings
+from enrichspark.operators.ranking import sheet_lists
 from enrichspark.session import cut_lineage
 from enrichspark.sources.de_sheets import DE_SHEET
 from enrichspark.sources.files import exists
@@ -63,8 +63,8 @@ def _writer(root: str, sets: DataFrame, params: PrerankParams):
         if changed.isEmpty():
             return
         version = uuid.uuid4().hex
-        rows = table.join(changed.select("sample"), "sample", "left_semi")
-        enriched = Prerank(build_rankings(rows, params.seed, params.eps), sets, params)
+        rows = de_loads.maintained_sheets(spark, f"{root}/loads").join(changed.select("sample"), "sample", "left_semi")
+        enriched = Prerank(sheet_lists(rows, params.seed, params.eps), sets, params)
         enriched.results().write.parquet(f"{root}/results/version={version}")
         notes = changed.withColumn("stream_batch", F.lit(batch_id).cast("bigint")).withColumn("version", F.lit(version))
         notes.coalesce(1).write.mode("append").parquet(f"{root}/notes")
