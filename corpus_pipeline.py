@@ -7,21 +7,41 @@ stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from enrichspark.llm import benchmark_overlap, line_dedup, mixing, near_duplicates, quality_rules
 from enrichspark.llm.tables import few_or_many, staged
-from enrichspark.session import read_table
+from enrichspark.session import cut_lineage, read_table
 
 
 #: Fewest words of a document that has lost lines.
 LEAST_WORDS = 20
 
 
+def _placed(docs: DataFrame) -> DataFrame | None:
+    """``docs`` with the ``_file`` and ``_index`` each row is read from, or None if that does not tell rows apart."""
+    try:
+        rows = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    except AnalysisException:  # not read from Parquet files
+        return None
+    # A join may have repeated rows.
+    n_rows, n_places = rows.agg(F.count(F.lit(1)), F.count_distinct("_file", "_index")).first()
+    return rows if n_rows == n_places else None
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, ``_row``: ids may be missing or shared."""
-    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    """``docs`` with a number for each row, ``_row``: ids may be missing or shared.
+
+    Rows of a stored table are numbered by their place in its files, so that
+    no stage writes the texts again; other rows are stored first."""
+    rows = _placed(docs)
+    if rows is None:
+        return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    names = rows.select("_file").distinct()
+    files = cut_lineage(names.withColumn("_first", F.shiftleft((F.row_number().over(Window.orderBy("_file")) - 1).cast("bigint"), 33)))
+    return rows.join(F.broadcast(files), "_file").withColumn("_row", F.col("_first") + F.col("_index")).drop("_file", "_index", "_first")
 
 
 def _by_number(rows: DataFrame) -> DataFrame:
@@ -64,9 +84,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents to train on, with the words taken and the moments they are due, in order of the first."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "source"))
-    plan = mixing.plan_mix(docs, carried=others).where("taken > 0")
-    return plan.select(*docs.columns, "size", "taken", "positions").orderBy(F.get("positions", F.lit(0)), "doc_id")
+    rows = _numbered(docs)
+    # Only numbers are planned with; the texts move once, to be put in order.
+    plan = mixing.plan_mix(rows, carried=("_row",)).where("taken > 0").select("_row", "size", "taken", "positions")
+    return (rows.join(few_or_many(staged(plan, "mix-plan")), "_row").select(*docs.columns, "size", "taken", "positions")
+            .orderBy(F.get("positions", F.lit(0)), "doc_id"))
 
 
 STAGES = [
